@@ -1,0 +1,60 @@
+"""Profiling, pruning and re-keying of embedding tables."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordloom.functions.text import line_token, line_token_id
+from wordloom.operators.lexicon import Lexicon
+from wordloom.operators.vocabulary import token_counts
+from wordloom.sources.embedding_files import valid_lines
+
+
+def key_conflicts(parsed: DataFrame) -> DataFrame:
+    """The keys with several valid lines: how many different vectors they have, and which is kept."""
+    by_vector = (
+        valid_lines(parsed)
+        .groupBy("token", "vector")
+        .agg(F.count("*").alias("n"), F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+    )
+    by_key = by_vector.groupBy("token").agg(
+        F.sum("n").alias("n_lines"),
+        F.count("*").alias("n_vectors"),
+        F.min("first").alias("first_line_id"),
+        F.max("last").alias("kept_line_id"),
+        F.max_by(F.size("vector"), "last").alias("kept_width"),
+    )
+    return by_key.where(F.col("n_lines") > 1)
+
+
+def width_profile(lines: DataFrame, embeddings: DataFrame, dim: int) -> DataFrame:
+    """Per vector width: its keys, the corpus lines that use them, and how it fits ``dim``."""
+    keys = embeddings.select("token", F.size("vector").alias("width"))
+    width = F.col("width")
+    return (
+        keys.join(token_counts(lines), "token", "left")
+        .groupBy("width")
+        .agg(F.count("*").alias("n_keys"), F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"))
+        .withColumn("fit", F.when(width < dim, "narrow").when(width > dim, "wide").otherwise("exact"))
+    )
+
+
+def prune(lines: DataFrame, lexicon: Lexicon, dim: int) -> DataFrame:
+    """``(token, vector, n_lines)`` for the keys that the corpus uses, cut to ``dim`` values."""
+    used = lexicon.attach(token_counts(lines), "inner", dim, vector=F.slice("vector", 1, dim))
+    return used.select("token", "vector", "n_lines")
+
+
+def vectors_by_token_id(token_lines: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Pair the tokens of ``token [id]`` lines with the vectors that are keyed by their ids.
+
+    ``known_by_word`` tells whether the token is a key as well.
+    """
+    line = F.col("line")
+    lines = token_lines.select(
+        "seq_id", "pos", line_token(line).alias("word"), line_token_id(line).alias("token")
+    )
+    pairs = lines.distinct().groupBy("word", "token").agg(F.count("*").alias("n_lines"))
+    by_id = lexicon.attach(pairs, "inner", lexicon.mean_width, vector=F.col("vector")).select(
+        F.col("word").alias("token"), F.col("token").alias("token_id"), "n_lines", "vector"
+    )
+    return lexicon.attach(by_id, "left", known_by_word=F.lit(True)).fillna(False)
