@@ -32,6 +32,8 @@ def _totals_table(spark: SparkSession, path: str, *keys: str) -> UpsertTable:
 class WindowStream(StreamJob):
     """Appends each complete window to a table as soon as all its lines have arrived."""
 
+    source_table = "token_lines"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -58,6 +60,8 @@ class WindowStream(StreamJob):
 class CoverageStream(StreamJob):
     """Counts all, known and empty tokens by the hour in which their lines were written."""
 
+    source_table = "token_lines"
+
     def __init__(self, spark: SparkSession, output_dir: str, lexicon: Lexicon):
         super().__init__(spark, output_dir)
         self._lexicon = lexicon.checkpointed()
@@ -84,6 +88,8 @@ class CoverageStream(StreamJob):
 class LossStream(StreamJob):
     """Scores each example once it is whole, and keeps loss and accuracy by the day of its last line."""
 
+    source_table = "token_lines"
+
     def __init__(self, spark: SparkSession, output_dir: str, model: Model, feed: VectorFeed):
         super().__init__(spark, output_dir)
         self._model, self._feed = model, feed
@@ -117,6 +123,8 @@ class TrainingStream(StreamJob):
     the last save. ``model`` is only the starting point of a folder that has none yet.
     """
 
+    source_table = "token_lines"
+
     def __init__(
         self,
         spark: SparkSession,

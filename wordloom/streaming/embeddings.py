@@ -21,6 +21,8 @@ class EmbeddingStream(StreamJob):
     ``embeddings``, as ``(token, vector)``, start the table of a folder that has none yet.
     """
 
+    source_table = "embedding_updates"
+
     def __init__(self, spark: SparkSession, output_dir: str, embeddings: DataFrame):
         super().__init__(spark, output_dir)
         self._table = UpsertTable(spark, f"{output_dir}/embeddings", _newest_per_key)

@@ -16,6 +16,8 @@ class StreamJob(ABC):
     No job has a watermark: no row is ever too late.
     """
 
+    source_table: str
+
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir

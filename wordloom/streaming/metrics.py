@@ -38,6 +38,8 @@ def _last_per_round(rows: DataFrame) -> DataFrame:
 class MetricsStream(StreamJob):
     """Upserts the ``round_status`` of every training round that a batch brings a report for."""
 
+    source_table = "worker_reports"
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self._table = UpsertTable(spark, f"{output_dir}/rounds", _last_per_round)

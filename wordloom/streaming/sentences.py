@@ -12,6 +12,8 @@ from wordloom.streaming.job import StreamJob
 class SentenceStream(StreamJob):
     """Continues each prompt id once, however often it arrives, and appends the answer to a table."""
 
+    source_table = "prompts"
+
     def __init__(
         self,
         spark: SparkSession,
