@@ -1,9 +1,12 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
 from tests import awkward
 from wordloom.session import build_session
+from wordloom.sources.storage import Location
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +50,23 @@ def empty_dir(tmp_path_factory, spark) -> str:
         folder, {name: rows if name.startswith("model") else [] for name, rows in tables.items()}
     )
     return str(folder)
+
+
+@pytest.fixture
+def failing_commit(monkeypatch):
+    """A block that must fail: after ``after`` commits, the next has its data written but no marker."""
+
+    @contextmanager
+    def block(after: int = 0):
+        write_text, n_commits = Location.write_text, count()
+
+        def write_or_fail(location: Location, text: str) -> None:
+            if text == "" and next(n_commits) >= after:
+                raise OSError("stopped for the test")
+            write_text(location, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Location, "write_text", write_or_fail)
+            yield
+
+    return block

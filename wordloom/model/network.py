@@ -43,31 +43,35 @@ class Network:
     def __init__(self, layout: Layout, weights: np.ndarray):
         self.layout = layout
         self.weights = weights
-        self.w_in, self.w_rec, self.bias, self.w_out, self.b_out = layout.split(weights)
-
-    def step(self, gates: np.ndarray, h: np.ndarray | None, c: np.ndarray | float):
-        """The next ``(h, c)``; pass None and 0 for the zero state.
-
-        ``gates`` comes in as ``x @ w_in + bias`` and is left holding the gates' activations.
-        """
+        w_in, self.w_rec, bias, self.w_out, self.b_out = layout.split(weights)
+        # sigmoid(z) = 1 / (1 + exp(-z)) and tanh(z) = 2 * sigmoid(2z) - 1. With these factors in the
+        # weights, one contiguous exp serves all four gates.
+        factors = np.repeat([-1.0, -1.0, -1.0, -2.0], layout.hidden)
+        self._w_in, self._w_rec, self._bias = w_in * factors, self.w_rec * factors, bias * factors
+
+    def drive(self, inputs: np.ndarray, with_bias: bool = True) -> np.ndarray:
+        """What inputs contribute to the gates. It is linear, so parts of an input may be added."""
+        drive = inputs @ self._w_in
+        if with_bias:
+            drive += self._bias
+        return drive
+
+    def step(self, drive: np.ndarray, h: np.ndarray | None, c: np.ndarray | float):
+        """The next ``(h, c)``; None and 0 are the zero state. ``drive`` becomes the gates' values."""
         if h is not None:
-            gates += h @ self.w_rec
-        admit, forget, emit, candidate = self._blocks(gates)
-        # tanh(z) = 2 * sigmoid(2z) - 1, so one contiguous pass serves all four gates.
-        candidate *= 2
+            drive += h @ self._w_rec
         with np.errstate(over="ignore"):
-            np.exp(np.negative(gates, out=gates), out=gates)
-        gates += 1
-        np.reciprocal(gates, out=gates)
-        candidate *= 2
-        candidate -= 1
+            np.exp(drive, out=drive)
+        drive += 1
+        admit, forget, emit, candidate = self._blocks(np.reciprocal(drive, out=drive))
+        candidate[:] = 2 * candidate - 1
         c = forget * c + admit * candidate
         return emit * np.tanh(c), c
 
-    def log_probabilities(self, h: np.ndarray) -> np.ndarray:
+    def logits(self, h: np.ndarray) -> np.ndarray:
         logits = h @ self.w_out
         logits += self.b_out
-        return log_softmax(logits)
+        return logits
 
     def gradient(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float, int]:
         """The gradient of the summed loss of the scored labels, that sum, and their number.
@@ -77,47 +81,55 @@ class Network:
         n_slots, n, dim = inputs.shape
         hidden = self.layout.hidden
         inputs = inputs.reshape(-1, dim)
-        gates = (inputs @ self.w_in + self.bias).reshape(n_slots, n, -1)
+        gates = self.drive(inputs).reshape(n_slots, n, -1)
         h, c = np.zeros((2, n_slots + 1, n, hidden))
         for t in range(n_slots):
             h[t + 1], c[t + 1] = self.step(gates[t], h[t] if t else None, c[t])
 
         scored = labels != NO_LABEL
         outputs = h[1:][scored]
-        log_probabilities = self.log_probabilities(outputs)
-        targets = (np.arange(len(outputs)), labels[scored])
-        d_logits = np.exp(log_probabilities)
-        d_logits[targets] -= 1
+        d_logits, loss = cross_entropy(self.logits(outputs), labels[scored])
         d_h = np.zeros((n_slots, n, hidden))
         d_h[scored] = d_logits @ self.w_out.T
 
-        d_gates, d_c, squashed = np.empty_like(gates), 0.0, np.tanh(c[1:])
+        d_c = 0.0
         for t in reversed(range(n_slots)):
-            admit, forget, emit, candidate = self._blocks(gates[t])
-            d_admit, d_forget, d_emit, d_candidate = self._blocks(d_gates[t])
-            d_c = d_c + d_h[t] * emit * (1 - squashed[t] ** 2)
-            np.multiply(gates[t], 1 - gates[t], out=d_gates[t])
-            d_admit *= d_c * candidate
-            d_forget *= d_c * c[t]
-            d_emit *= d_h[t] * squashed[t]
-            np.multiply(d_c * admit, 1 - candidate**2, out=d_candidate)
+            blocks, squashed = self._blocks(gates[t]), np.tanh(c[t + 1])
+            admit, forget, emit, candidate = blocks.copy()
+            d_c = d_c + d_h[t] * (emit - h[t + 1] * squashed)
+            d_admitted, d_c = d_c * admit, d_c * forget
+            # The gates' values are not needed again, so their gradients take their place.
+            np.multiply(d_admitted * candidate, 1 - admit, out=blocks[0])
+            np.multiply(d_c * c[t], 1 - forget, out=blocks[1])
+            np.multiply(d_h[t] * h[t + 1], 1 - emit, out=blocks[2])
+            np.multiply(d_admitted, 1 - candidate**2, out=blocks[3])
             if t:
-                d_c = d_c * forget
-                d_h[t - 1] += d_gates[t] @ self.w_rec.T
+                d_h[t - 1] += gates[t] @ self.w_rec.T
 
         gradient = np.zeros_like(self.weights)
         d_in, d_rec, d_bias, d_out, d_out_bias = self.layout.split(gradient)
-        d_gates = d_gates.reshape(n_slots * n, -1)
+        d_gates = gates.reshape(n_slots * n, -1)
         np.matmul(inputs.T, d_gates, out=d_in)
         np.matmul(h[1:-1].reshape(-1, hidden).T, d_gates[n:], out=d_rec)
         np.matmul(outputs.T, d_logits, out=d_out)
         d_bias[0], d_out_bias[0] = d_gates.sum(axis=0), d_logits.sum(axis=0)
-        return gradient, -log_probabilities[targets].sum(), len(outputs)
+        return gradient, loss, len(outputs)
 
     def _blocks(self, gates: np.ndarray) -> np.ndarray:
         return gates.reshape(len(gates), 4, self.layout.hidden).swapaxes(0, 1)
 
 
+def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """The gradient of the rows' summed loss, which replaces the logits, and that sum."""
+    targets = (np.arange(len(logits)), labels)
+    logits -= logits.max(axis=1, keepdims=True)
+    of_labels = logits[targets].sum()
+    totals = np.exp(logits, out=logits).sum(axis=1, keepdims=True)
+    logits *= 1 / totals
+    logits[targets] -= 1
+    return logits, np.log(totals).sum() - of_labels
+
+
 def log_softmax(logits: np.ndarray) -> np.ndarray:
     """Turn each row of logits into log probabilities, in place."""
     logits -= logits.max(axis=1, keepdims=True)
@@ -130,9 +142,21 @@ def adam_rate(learning_rate: np.ndarray | float, t: np.ndarray | int) -> np.ndar
     return learning_rate * np.sqrt(1 - BETA_2**t) / (1 - BETA_1**t)
 
 
-def adam_step(state, gradient: np.ndarray, rate: np.ndarray | float) -> tuple[np.ndarray, ...]:
-    """The next ``(weights, m, v)``, given the ``adam_rate`` of this step."""
-    weights, m, v = state
-    m = BETA_1 * m + (1 - BETA_1) * gradient
-    v = BETA_2 * v + (1 - BETA_2) * gradient**2
-    return weights - rate * m / (np.sqrt(v) + EPSILON), m, v
+def adam_step(state, gradient: np.ndarray, rate: np.ndarray | float) -> np.ndarray:
+    """The next weights, m and v as three rows, given the ``adam_rate`` of this step."""
+    # The arrays are as large as the model, so all steps work in place.
+    stepped = np.empty((3, *gradient.shape))
+    weights, m, v = stepped
+    for moment, before, value, decay in (
+        (m, state[1], gradient, BETA_1),
+        (v, state[2], np.square(gradient, out=v), BETA_2),
+    ):
+        np.subtract(value, before, out=moment)
+        moment *= 1 - decay
+        moment += before
+    np.sqrt(v, out=weights)
+    weights += EPSILON
+    np.divide(m, weights, out=weights)
+    weights *= -rate
+    weights += state[0]
+    return stepped

@@ -24,31 +24,38 @@ def hidden_states(
 
     The input layer is linear, so it is applied once per distinct vector and once per slot.
     """
-    of_vector, of_slot = vectors @ network.w_in, encodings @ network.w_in + network.bias
+    of_vector, of_slot = network.drive(vectors, with_bias=False), network.drive(encodings)
     for first in range(0, rows.shape[1], _CHUNK):
         chunk, h, c = slice(first, first + _CHUNK), None, 0.0
         for slot, offset in enumerate(of_slot):
-            gates = of_vector[rows[slot, chunk]]
-            gates += offset
-            h, c = network.step(gates, h, c)
+            drive = of_vector[rows[slot, chunk]]
+            drive += offset
+            h, c = network.step(drive, h, c)
             yield slot, chunk, h
 
 
+def _outcomes(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row: the prediction, the rank of its label, and the label's loss."""
+    rows, predictions = np.arange(len(logits)), logits.argmax(axis=1)
+    own, best = logits[rows, labels], logits[rows, predictions]
+    ahead, level = logits > own[:, None], logits == own[:, None]
+    if np.count_nonzero(level) > len(rows):
+        ahead |= level & (np.arange(logits.shape[1]) < labels[:, None])
+    logits -= best[:, None]
+    losses = np.log(np.exp(logits, out=logits).sum(axis=1)) + (best - own)
+    return predictions, ahead.sum(axis=1, dtype=np.int32), losses
+
+
 def _scored_slots(
     network: Network, vectors: np.ndarray, rows: np.ndarray, labels: np.ndarray, encodings: np.ndarray
 ) -> pa.ListArray:
     scored = labels != NO_LABEL
     predictions, ranks = np.zeros((2, *labels.shape), np.int32)
     losses = np.zeros(labels.shape)
-    classes = np.arange(network.layout.n_classes, dtype=labels.dtype)
     for slot, chunk, h in hidden_states(network, vectors, rows, encodings):
         wanted = np.flatnonzero(scored[slot, chunk])
         at = (slot, chunk.start + wanted)
-        label = labels[at][:, None]
-        log_p = network.log_probabilities(h[wanted])
-        own = np.take_along_axis(log_p, label, axis=1)
-        predictions[at], losses[at] = log_p.argmax(axis=1), -own[:, 0]
-        ranks[at] = ((log_p > own) | ((log_p == own) & (classes < label))).sum(axis=1, dtype=np.int32)
+        predictions[at], ranks[at], losses[at] = _outcomes(network.logits(h[wanted]), labels[at])
 
     examples, slots = np.nonzero(scored.T)
     fields = {"label": labels, "prediction": predictions, "rank": ranks, "loss": losses}
