@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, broadcast_limit, rows_of, session_settings
 from wordloom.jobs import corpus, embeddings, examples, generation, monitoring, windows
 from wordloom.operators.blocks import gather_blocks, with_blocks
-from wordloom.plans.joins import lookup
+from wordloom.plans.joins import LookupTable
 from wordloom.plans.lineage import shared_folder
 from wordloom.plans.numbering import number_rows
 from wordloom.plans.reduce import partial_sum, tree_sum
@@ -69,7 +69,7 @@ def test_a_shuffled_lookup_spreads_hot_keys_and_loses_no_row(spark, how):
     rows = spark.range(9000).withColumn("key", key)
     table = spark.range(0, 9000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     with broadcast_limit(spark, 0), session_settings(spark, STATIC_PLAN):
-        joined = lookup(rows, table, "key", 1, how)
+        joined = LookupTable(table, "key", max_bytes=1).attach(rows, how)
         assert largest_task_share(joined) < 0.17
         assert_same_rows(joined, rows.join(table, "key", how))
 

@@ -28,14 +28,20 @@ def slot_encodings(shape: WindowShape) -> list[list[float]]:
     return [[waves[i % 2](slot / divisor) for i, divisor in divisors] for slot in range(shape.size)]
 
 
-def positional_encoding(position: Column, shape: WindowShape = WindowShape()) -> Column:
-    """The ``dim`` values that encode any position."""
+def encoding_value(position: Column, i: Column, shape: WindowShape = WindowShape()) -> Column:
+    """Value ``i`` of the encoding of any position."""
+    angle = position / constant(_divisors(shape), "array<double>")[i]
+    return F.when(i % 2 == 0, F.sin(angle)).otherwise(F.cos(angle))
+
 
-    def value(divisor: Column, i: Column) -> Column:
-        angle = position / divisor
-        return F.when(i % 2 == 0, F.sin(angle)).otherwise(F.cos(angle))
+def dimensions(shape: WindowShape) -> Column:
+    """The indexes from 0 to ``dim`` - 1."""
+    return F.sequence(F.lit(0), F.lit(shape.dim - 1))
 
-    return F.transform(constant(_divisors(shape), "array<double>"), value)
+
+def positional_encoding(position: Column, shape: WindowShape = WindowShape()) -> Column:
+    """The ``dim`` values that encode any position."""
+    return F.transform(dimensions(shape), lambda i: encoding_value(position, i, shape))
 
 
 def _slot_matrix(shape: WindowShape) -> Column:
@@ -53,7 +59,9 @@ def add_positions(vectors: Column, shape: WindowShape = WindowShape()) -> Column
     def encode(vector: Column, index: Column) -> Column:
         encoding = F.coalesce(F.get(known, index), positional_encoding(index, shape))
         summed = F.zip_with(vector, encoding, lambda value, offset: value + offset)
-        return F.slice(summed, 1, F.least(F.array_size(vector), F.lit(shape.dim)))
+        width = F.array_size(vector)
+        cut = F.slice(summed, 1, F.least(width, F.lit(shape.dim)))
+        return F.when(width == shape.dim, summed).otherwise(cut)
 
     return F.transform(vectors, encode)
 

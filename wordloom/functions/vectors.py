@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 FEATURE_LAYOUTS = ("transpose", "reshape")
 
+# A decimal number, and one whose digits and exponent are too few to overflow a double. The
+# quantifiers are possessive, so a list of any length is matched without recursion.
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_MODEST_DECIMAL = r"-?+[0-9]{1,99}+(?:\.[0-9]++)?+(?:[eE]-[0-9]++)?+"
+
 
 def constant(values: list, data_type: str) -> Column:
     """A nested list as one literal, which is far quicker to plan than an expression per value."""
@@ -26,12 +31,21 @@ def all_finite(numbers: Column) -> Column:
     return F.coalesce(finite, F.lit(False))
 
 
-def all_finite_decimals(text: Column, numbers: Column) -> Column:
-    """Whether ``numbers``, parsed from ``text``, were all written as finite decimal numbers.
+def is_number_list(text: Column) -> Column:
+    """Whether ``text`` is one or more comma-separated finite decimal numbers.
 
-    The alphabet rules out the other spellings that a cast accepts, such as NaN, ``1f`` and hex.
+    Only text with a number that might overflow is parsed, so checking is much cheaper than parsing.
     """
-    return all_finite(numbers) & text.rlike(r"\A[0-9eE+\-., ]*+\z")
+
+    def lists(number: str) -> Column:
+        return text.rlike(rf"\A *+{number} *+(?:, *+{number} *+)*+\z")
+
+    return lists(_MODEST_DECIMAL) | (lists(_DECIMAL) & all_finite(parse_numbers(text)))
+
+
+def count_items(text: Column) -> Column:
+    """The number of comma-separated items in ``text``."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1
 
 
 def format_numbers(vector: Column) -> Column:
@@ -91,16 +105,12 @@ def window_features(vectors: Column, size: int, dim: int, layout: str = "transpo
     """
     if layout not in FEATURE_LAYOUTS:
         raise ValueError(f"layout must be one of {FEATURE_LAYOUTS}")
-
-    def cell(d: Column, vector: Column, t: Column) -> Column:
-        if layout == "transpose":
-            return vector[d]
-        place = d * size + t
-        return vectors[(place / dim).cast("int")][place % dim]
-
-    return F.transform(
-        vectors[0], lambda _, d: F.transform(vectors, lambda vector, t: cell(d, vector, t))
-    )
+    if layout == "reshape":
+        copies = F.array_repeat(F.flatten(vectors), dim)
+        return F.transform(copies, lambda flat, row: F.slice(flat, row * size + 1, size))
+    steps = [str(t) for t in range(size)]
+    by_dimension = F.arrays_zip(*(vectors[int(t)].alias(t) for t in steps))
+    return F.transform(by_dimension, lambda values: F.array(*(values[t] for t in steps)))
 
 
 def argmax(scores: Column) -> Column:

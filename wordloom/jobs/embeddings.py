@@ -14,12 +14,12 @@ from wordloom.sources.tables import read_table
 
 def validate_embedding_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding line that a strict load would fail on, with the reason."""
-    return invalid_lines(inputs.parsed_embedding_lines(spark, data_dir)).drop("line")
+    return invalid_lines(read_table(spark, data_dir, "embedding_lines")).drop("line")
 
 
 def embedding_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that have several valid lines, whether their vectors differ, and which line wins."""
-    return embedding_care.key_conflicts(inputs.parsed_embedding_lines(spark, data_dir))
+    return embedding_care.key_conflicts(read_table(spark, data_dir, "embedding_lines"))
 
 
 def embedding_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,7 @@ def embedding_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable id for every key: its place in code point order."""
-    keys = checkpoint(inputs.embeddings(spark, data_dir).select("token"))
-    return vocabulary.index_vocabulary(keys).rows
+    return vocabulary.index_vocabulary(inputs.embeddings(spark, data_dir).select("token")).rows
 
 
 def lookup_embeddings(spark: SparkSession, data_dir: str, with_vectors: bool = False) -> DataFrame:
@@ -52,7 +51,7 @@ def convert_spaced_embeddings(
     converted = parse_spaced_lines(read_table(spark, data_dir, "embedding_lines"), WindowShape.dim)
     converted = checkpoint(converted.drop("line"))
     write_embeddings(converted, output_dir or fresh_path(spark, "converted"), ("line_id",))
-    marked = inputs.lexicon(spark, data_dir).attach(converted, "left", is_new=F.lit(False))
+    marked = inputs.lexicon(spark, data_dir).lookup(is_new=F.lit(False)).attach(converted, "left")
     return marked.select("line_id", "token", "vector", "is_new").fillna(True)
 
 

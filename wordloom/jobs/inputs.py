@@ -7,9 +7,9 @@ from wordloom.model.feed import VectorFeed
 from wordloom.model.parameters import Model
 from wordloom.operators.lexicon import Lexicon
 from wordloom.operators.prompts import distinct_prompts
-from wordloom.plans.parallelism import concurrently, spread
+from wordloom.plans.parallelism import concurrently
 from wordloom.settings import WindowShape
-from wordloom.sources.embedding_files import dedupe_embeddings, parse_embedding_lines
+from wordloom.sources.embedding_files import dedupe_embeddings
 from wordloom.sources.tables import read_table
 from wordloom.sources.token_files import parse_token_lines
 
@@ -20,12 +20,8 @@ def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_token_lines(read_table(spark, data_dir, "token_lines"))
 
 
-def parsed_embedding_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_embedding_lines(spread(read_table(spark, data_dir, "embedding_lines")))
-
-
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe_embeddings(parsed_embedding_lines(spark, data_dir))
+    return dedupe_embeddings(read_table(spark, data_dir, "embedding_lines"))
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:

@@ -73,8 +73,8 @@ class VectorFeed:
             table = table.join(frequent, F.xxhash64("token") == F.col("key_hash"), "left")
             is_shared = F.isnotnull("key_hash")
         key_id = F.when(is_shared & self._is_wide(), F.monotonically_increasing_id())
-        table = checkpoint(table.select("token", "vector", key_id.alias("key_id")))
-        self.lexicon = replace(lexicon, table=table, is_checkpointed=True)
+        table = checkpoint(table.select("token", "vector", "width", key_id.alias("key_id")))
+        self.lexicon = replace(lexicon, table=table)
 
         shared = table.where(F.isnotnull("key_id")).select("key_id", F.slice("vector", 1, dim))
         key_ids, vectors = (column.combine_chunks() for column in shared.toArrow().sort_by("key_id"))
@@ -92,7 +92,7 @@ class VectorFeed:
     def attach_wide(self, rows: DataFrame) -> DataFrame:
         """Keep the rows with a wide ``token`` and give them the feed's columns."""
         wide = replace(self.lexicon, table=self.lexicon.table.where(self._is_wide()))
-        return wide.attach(rows, "inner", self._values_per_key(), **self._inputs())
+        return wide.lookup(self._values_per_key(), **self._inputs()).attach(rows)
 
     def examples(self, lines: DataFrame, labels: DataFrame, shape: WindowShape) -> DataFrame:
         """Every example as ``seq_id``, ``start_pos``, ``labels`` and the feed's columns.
@@ -106,15 +106,14 @@ class VectorFeed:
         """``examples`` of lines that are already in blocks; further columns become arrays."""
         table = self.lexicon.table.join(labels.select("token", "label"), "token", "left")
         found = {"wide": self._is_wide(), "labels": F.coalesce("label", F.lit(NO_LABEL))}
-        known = replace(self.lexicon, table=table).attach(
-            blocks, "inner", self._values_per_key(), **found, **self._inputs()
-        )
+        labelled = replace(self.lexicon, table=table)
+        known = labelled.lookup(self._values_per_key(), **found, **self._inputs()).attach(blocks)
         inputs = {name: F.slice(name, 1, shape.size) for name in self.columns}
         examples = cut_examples(known.drop("token"), shape)
         return examples.withColumns(inputs | {"labels": F.slice("labels", 2, shape.size)})
 
     def _is_wide(self) -> Column:
-        return F.size("vector") >= self._dim
+        return F.col("width") >= self._dim
 
     def _values_per_key(self) -> int:
         return 0 if self._all_shared else self._dim

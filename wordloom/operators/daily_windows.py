@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import line_token
 from wordloom.operators.blocks import BLOCK_KEY, gather_blocks, with_blocks
 from wordloom.operators.lexicon import Lexicon
-from wordloom.operators.windows import embed_blocks
+from wordloom.operators.windows import embed_blocks, window_parts
+from wordloom.plans.joins import LookupTable
 from wordloom.plans.lineage import scratch_folder
-from wordloom.plans.parallelism import concurrently
+from wordloom.plans.parallelism import concurrently, task_count
 from wordloom.settings import WindowShape
 from wordloom.sources.versions import VersionedFolder
 
@@ -53,15 +54,15 @@ class DailyWindows:
         blocks = self._mark_edges(gather_blocks(with_blocks(lines, self._shape.size)))
         with scratch_folder(self._spark, "days") as staging:
             # One pass sorts the backlog into days, so that each day reads only its own lines.
-            lexicon, _ = concurrently(
+            parts, _ = concurrently(
                 self._spark,
-                lexicon.checkpointed,
+                window_parts(lexicon, self._shape, self._with_vectors).checkpointed,
                 lambda: blocks.write.partitionBy("day").parquet(staging),
             )
             staged = self._spark.read.schema(blocks.schema).parquet(staging)
             pending = sorted(row.day for row in staged.select("day").distinct().collect())
             for today in pending:
-                self._add_day(today, staged.where(F.col("day") == today).drop("day"), lexicon)
+                self._add_day(today, staged.where(F.col("day") == today).drop("day"), parts)
         return pending
 
     def read(self) -> DataFrame:
@@ -75,16 +76,16 @@ class DailyWindows:
         around = F.lead(pos, reach).over(same_day) - F.lag(pos, reach).over(same_day)
         return blocks.withColumn("is_edge", ~around.eqNullSafe(2 * reach))
 
-    def _add_day(self, today: date, blocks: DataFrame, lexicon: Lexicon) -> None:
+    def _add_day(self, today: date, blocks: DataFrame, parts: LookupTable) -> None:
         edges = blocks.where("is_edge").drop("is_edge")
         earlier = self._read("edges", _BLOCKED_SCHEMA).join(edges, list(BLOCK_KEY), "left_semi")
         lines = (
             blocks.drop("is_edge")
             .withColumn("is_new", F.lit(True))
             .unionByName(earlier.withColumn("is_new", F.lit(False)))
-            .repartition(*BLOCK_KEY)
+            .repartition(task_count(self._spark), *BLOCK_KEY)
         )
-        windows = embed_blocks(lines, lexicon, self._shape, self._with_vectors)
+        windows = embed_blocks(lines, parts, self._shape)
         added = windows.where(F.array_contains("is_new", True)).drop("is_new")
         with self._folder.publish(today.toordinal()) as version:
             concurrently(

@@ -9,10 +9,10 @@ from wordloom.operators.vocabulary import token_counts
 from wordloom.sources.embedding_files import valid_lines
 
 
-def key_conflicts(parsed: DataFrame) -> DataFrame:
+def key_conflicts(embedding_lines: DataFrame) -> DataFrame:
     """The keys with several valid lines: how many different vectors they have, and which is kept."""
     by_vector = (
-        valid_lines(parsed)
+        valid_lines(embedding_lines)
         .groupBy("token", "vector")
         .agg(F.count("*").alias("n"), F.min("line_id").alias("first"), F.max("line_id").alias("last"))
     )
@@ -40,7 +40,7 @@ def width_profile(lines: DataFrame, embeddings: DataFrame, dim: int) -> DataFram
 
 def prune(lines: DataFrame, lexicon: Lexicon, dim: int) -> DataFrame:
     """``(token, vector, n_lines)`` for the keys that the corpus uses, cut to ``dim`` values."""
-    used = lexicon.attach(token_counts(lines), "inner", dim, vector=F.slice("vector", 1, dim))
+    used = lexicon.lookup(dim, vector=F.slice("vector", 1, dim)).attach(token_counts(lines))
     return used.select("token", "vector", "n_lines")
 
 
@@ -50,11 +50,11 @@ def vectors_by_token_id(token_lines: DataFrame, lexicon: Lexicon) -> DataFrame:
     ``known_by_word`` tells whether the token is a key as well.
     """
     line = F.col("line")
-    lines = token_lines.select(
-        "seq_id", "pos", line_token(line).alias("word"), line_token_id(line).alias("token")
-    )
-    pairs = lines.distinct().groupBy("word", "token").agg(F.count("*").alias("n_lines"))
-    by_id = lexicon.attach(pairs, "inner", lexicon.mean_width, vector=F.col("vector")).select(
+    # The different lines are about as few as the words, so they are counted before they are parsed.
+    counted = token_lines.select("seq_id", "pos", line).distinct().groupBy(line).count()
+    pairs = counted.groupBy(line_token(line).alias("word"), line_token_id(line).alias("token"))
+    vectors = lexicon.lookup(lexicon.mean_width, vector=F.col("vector"))
+    by_id = vectors.attach(pairs.agg(F.sum("count").alias("n_lines"))).select(
         F.col("word").alias("token"), F.col("token").alias("token_id"), "n_lines", "vector"
     )
-    return lexicon.attach(by_id, "left", known_by_word=F.lit(True)).fillna(False)
+    return lexicon.lookup(known_by_word=F.lit(True)).attach(by_id, "left").fillna(False)

@@ -33,7 +33,7 @@ def example_tokens(
     lines: DataFrame, lexicon: Lexicon, shape: WindowShape = WindowShape()
 ) -> DataFrame:
     """Every example as ``(seq_id, start_pos, tokens)``, with ``size + 1`` tokens."""
-    known = lexicon.attach(example_blocks(lines, shape), wide=F.size("vector") >= shape.dim)
+    known = lexicon.lookup(wide=F.col("width") >= shape.dim).attach(example_blocks(lines, shape))
     return cut_examples(known, shape).withColumnRenamed("token", "tokens")
 
 
@@ -52,7 +52,7 @@ def next_token_examples(
     size, vector = shape.size, F.col("vector")
     found = {
         "ids": F.col("token_id"),
-        "wide": F.size(vector) >= shape.dim,
+        "wide": F.col("width") >= shape.dim,
         "shares": checksum_shares(vector, shape, transposed=True),
     }
     result = [
@@ -66,7 +66,7 @@ def next_token_examples(
 
     indexed = replace(lexicon, table=index_vocabulary(lexicon.table).rows)
     blocks = example_blocks(lines, shape)
-    known = indexed.attach(blocks, "inner", size + with_features * shape.dim, **found)
+    known = indexed.lookup(size + with_features * shape.dim, **found).attach(blocks)
     examples = cut_examples(known.drop("token"), shape).select("seq_id", "start_pos", *result)
     if with_features:
         return examples.withColumn("features", window_features(F.col("features"), size, shape.dim))

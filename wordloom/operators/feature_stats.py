@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.positions import slot_encodings
 from wordloom.functions.vectors import constant
-from wordloom.operators.blocks import cut_windows, gather_blocks, with_blocks
 from wordloom.operators.lexicon import Lexicon
+from wordloom.operators.windows import complete_windows
 from wordloom.settings import WindowShape
 
 
@@ -17,10 +17,9 @@ def feature_stats(lines: DataFrame, lexicon: Lexicon, shape: WindowShape = Windo
     token and slot, and each vector is weighted by it. The deviation takes a second pass around the
     mean, which unlike a sum of squares stays accurate for large values.
     """
-    blocks = gather_blocks(with_blocks(lines, shape.size))
-    windows = cut_windows(lexicon.attach(blocks, "left_semi"), shape.size, shape.step)
-    uses = windows.select(F.posexplode("token").alias("slot", "token")).groupBy("token", "slot").count()
-    weighted = lexicon.attach(uses, "inner", shape.dim, vector=F.slice("vector", 1, shape.dim))
+    slots = complete_windows(lines, lexicon, shape).select(F.posexplode("tokens").alias("slot", "token"))
+    uses = slots.groupBy("token", "slot").count()
+    weighted = lexicon.lookup(shape.dim, vector=F.slice("vector", 1, shape.dim)).attach(uses)
     values = weighted.select("slot", "count", F.posexplode("vector").alias("dim", "value"))
 
     count, value, mean = F.col("count"), F.col("value"), F.col("mean")

@@ -1,21 +1,20 @@
 """The embedding table, and the lookups of tokens in it."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.vectors import vector_checksum
-from wordloom.plans.joins import ROW_BYTES, lookup
+from wordloom.functions.vectors import count_items, vector_checksum
+from wordloom.plans.joins import ROW_BYTES, LookupTable
 from wordloom.plans.lineage import checkpoint
-from wordloom.plans.parallelism import spread
-from wordloom.sources.embedding_files import dedupe_embeddings, parse_embedding_lines
+from wordloom.sources.embedding_files import dedupe_embeddings
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A table with one ``vector`` per ``token``, and measured upper bounds on its size.
+    """A table with one ``vector`` and its ``width`` per ``token``, and measured bounds on its size.
 
     The table grows with the vocabulary, so each lookup works out from the bounds whether the
     columns that it needs may be broadcast.
@@ -25,13 +24,12 @@ class Lexicon:
     max_keys: int
     max_key_bytes: int
     max_values: int
-    is_checkpointed: bool = False
 
     @classmethod
     def of(cls, embeddings: DataFrame) -> "Lexicon":
         """The lexicon of any ``(token, vector)`` table with unique tokens; its bounds are exact."""
-        table = checkpoint(embeddings)
-        return cls(table, *_measure(table, F.col("token"), F.size("vector")), is_checkpointed=True)
+        table = checkpoint(embeddings.withColumn("width", F.size("vector")))
+        return cls(table, *_measure(table, F.col("token"), F.col("width")))
 
     @classmethod
     def from_lines(cls, embedding_lines: DataFrame) -> "Lexicon":
@@ -40,15 +38,8 @@ class Lexicon:
         The bounds come from the raw text. Parsing stays lazy, so it runs beside the corpus scan.
         """
         line = F.col("line")
-        n_items = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
-        bounds = _measure(embedding_lines, F.substring_index(line, "\t", 1), n_items)
-        return cls(dedupe_embeddings(parse_embedding_lines(spread(embedding_lines))), *bounds)
-
-    def checkpointed(self) -> "Lexicon":
-        """The same lexicon computed once, for jobs that use it many times."""
-        if self.is_checkpointed:
-            return self
-        return replace(self, table=checkpoint(self.table), is_checkpointed=True)
+        bounds = _measure(embedding_lines, F.substring_index(line, "\t", 1), count_items(line))
+        return cls(dedupe_embeddings(embedding_lines), *bounds)
 
     @property
     def mean_width(self) -> int:
@@ -59,15 +50,13 @@ class Lexicon:
         """A bound on the size of a table with a row for each key and that many values in a row."""
         return 2 * self.max_key_bytes + self.max_keys * (ROW_BYTES + 8 * values_per_key)
 
-    def attach(
-        self, rows: DataFrame, how: str = "inner", values_per_key: int = 0, **columns: Column
-    ) -> DataFrame:
-        """Join ``rows`` on ``token`` to ``columns``, which are computed once per key.
+    def lookup(self, values_per_key: int = 0, **columns: Column) -> LookupTable:
+        """``columns``, computed once per key, for joining on ``token``.
 
         ``values_per_key`` is the mean number of array elements in those columns.
         """
         table = self.table.select("token", *(value.alias(name) for name, value in columns.items()))
-        return lookup(rows, table, "token", self.max_bytes(values_per_key), how)
+        return LookupTable(table, "token", self.max_bytes(values_per_key))
 
 
 def _measure(rows: DataFrame, key: Column, width: Column) -> list[int]:
@@ -78,8 +67,8 @@ def _measure(rows: DataFrame, key: Column, width: Column) -> list[int]:
 def lookup_embeddings(lines: DataFrame, lexicon: Lexicon, with_vectors: bool = True) -> DataFrame:
     """One row per line with the ``width``, ``checksum`` and uncut ``vector``; null if unknown."""
     vector = F.col("vector")
-    found = {"width": F.size(vector), "checksum": vector_checksum(vector)}
+    found = {"width": F.col("width"), "checksum": vector_checksum(vector)}
     if with_vectors:
         found["vector"] = vector
-    attached = lexicon.attach(lines.distinct(), "left", with_vectors * lexicon.mean_width, **found)
+    attached = lexicon.lookup(with_vectors * lexicon.mean_width, **found).attach(lines.distinct(), "left")
     return attached.select(*lines.columns, *found)

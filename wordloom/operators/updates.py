@@ -15,7 +15,7 @@ from wordloom.plans.joins import ROW_BYTES, can_broadcast
 from wordloom.plans.lineage import checkpoint
 from wordloom.plans.parallelism import concurrently
 from wordloom.settings import WindowShape
-from wordloom.sources.embedding_files import invalid_lines, parse_embedding_lines, valid_lines
+from wordloom.sources.embedding_files import invalid_lines, valid_lines
 from wordloom.sources.versions import VersionedFolder
 
 
@@ -38,13 +38,13 @@ def never_updated(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def apply_updates(table: DataFrame, parsed_updates: DataFrame) -> DataFrame:
+def apply_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge updates into ``(token, vector, update_id, issued_at)``, inserting new keys.
 
     The result, which may be passed in again, also has ``replaced``: the vector of the first load,
     for the keys whose vector has since come from an update.
     """
-    rows = table.unionByName(valid_lines(parsed_updates), allowMissingColumns=True)
+    rows = table.unionByName(valid_lines(updates), allowMissingColumns=True)
     loaded = F.when(F.isnull("update_id"), F.col("vector"))
     if "replaced" in table.columns:
         loaded = loaded.otherwise(F.col("replaced"))
@@ -70,13 +70,12 @@ class EmbeddingTable:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge ``(update_id, line, issued_at)`` rows, setting the invalid ones aside."""
-        parsed = parse_embedding_lines(updates)
-        merged = apply_updates(self._part("vectors"), parsed)
+        merged = apply_updates(self._part("vectors"), updates)
         with self._folder.publish() as version:
             concurrently(
                 self._folder.spark,
                 lambda: merged.write.parquet(f"{version}/vectors"),
-                lambda: invalid_lines(parsed).distinct().write.parquet(f"{version}/quarantine"),
+                lambda: invalid_lines(updates).distinct().write.parquet(f"{version}/quarantine"),
             )
 
     def read(self) -> DataFrame:
@@ -104,7 +103,7 @@ def affected_windows(
     shape: WindowShape = WindowShape(),
 ) -> DataFrame:
     """The complete windows that ``updates`` add or change, with their old and new checksums."""
-    merged = apply_updates(never_updated(embeddings), parse_embedding_lines(updates))
+    merged = apply_updates(never_updated(embeddings), updates)
     before = F.when(F.isnull("update_id"), F.col("vector")).otherwise(F.col("replaced"))
     old, new = F.slice(before, 1, shape.dim), F.slice("vector", 1, shape.dim)
     lexicon = Lexicon.of(
@@ -121,7 +120,7 @@ def affected_windows(
         "old": F.col("old"),
         "new": checksum_shares(F.col("vector"), shape),
     }
-    known = lexicon.attach(blocks, "inner", 2 * shape.size, **found).drop("token")
+    known = lexicon.lookup(2 * shape.size, **found).attach(blocks).drop("token")
     windows = cut_windows(known, shape.size, shape.step).where(F.array_contains("touched", True))
     is_added = F.exists("old", F.isnull)
     return windows.select(

@@ -1,8 +1,11 @@
 """Lookups into a table with unique keys, from rows whose keys may be heavily skewed."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.plans.lineage import checkpoint
 from wordloom.plans.parallelism import task_count
 
 BROADCAST_LIMIT_SETTING = "spark.wordloom.broadcastLimitBytes"
@@ -32,26 +35,35 @@ def frequent_keys(rows: DataFrame, key: str, n_shares: int) -> DataFrame:
     return counts.select("key_hash", F.ceil(shares).alias("n_shares")).where("n_shares > 1")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int, how: str) -> DataFrame:
-    """Join ``rows`` to ``table``, which has one row per key and at most ``table_bytes`` bytes.
+class LookupTable(NamedTuple):
+    """A table with one row per ``key``, and an upper bound on its size."""
 
-    A table within the broadcast limit is broadcast. A larger one is joined by a shuffle in which
-    each key that would overfill a task is spread over as many tasks as it needs. Copies of one
-    row stay together, so callers collapse them first.
+    table: DataFrame
+    key: str
+    max_bytes: int
 
-    ``how`` is "inner", "left", "left_semi" or "left_anti".
-    """
-    spark = rows.sparkSession
-    if can_broadcast(spark, table_bytes):
-        return rows.join(F.broadcast(table), key, how)
+    def checkpointed(self) -> "LookupTable":
+        """The same table computed once, for jobs that join to it many times."""
+        return self._replace(table=checkpoint(self.table))
+
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is "inner", "left", "left_semi" or "left_anti".
+
+        A table within the broadcast limit is broadcast. A larger one is joined by a shuffle in
+        which each key that would overfill a task is spread over as many tasks as it needs. Copies
+        of one row stay together, so callers collapse them first.
+        """
+        spark, key = rows.sparkSession, self.key
+        if can_broadcast(spark, self.max_bytes):
+            return rows.join(F.broadcast(self.table), key, how)
 
-    hot = F.broadcast(frequent_keys(rows, key, task_count(spark)))
-    n_salts = F.coalesce("n_shares", F.lit(1))
+        hot = F.broadcast(frequent_keys(rows, key, task_count(spark)))
+        n_salts = F.coalesce("n_shares", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("key_hash", F.xxhash64(key)).join(hot, "key_hash", "left")
-        return marked.select(*side.columns, salt.alias("salt"))
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.withColumn("key_hash", F.xxhash64(key)).join(hot, "key_hash", "left")
+            return marked.select(*side.columns, salt.alias("salt"))
 
-    probes = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
-    copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return probes.join(copies, [key, "salt"], how).drop("salt")
+        probes = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+        copies = salted(self.table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return probes.join(copies, [key, "salt"], how).drop("salt")

@@ -2,10 +2,15 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wordloom.sources.storage import Location
+
+_SMALL_BYTES_PER_CORE = 32 << 20
+
 
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to fill the cluster, and no fewer than a shuffle has."""
@@ -14,9 +19,16 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with few splits; leave a larger scan unshuffled."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+    """Give every core a share of a small input, and leave a large one unshuffled.
+
+    A Parquet row group is read by a single task, and a small input has fewer than there are cores.
+    """
+    spark, files = scanned.sparkSession, scanned.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return scanned
+    n_bytes = sum(Location(spark, unquote(file)).size() for file in files)
+    return scanned.repartition(cores) if n_bytes < cores * _SMALL_BYTES_PER_CORE else scanned
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:

@@ -3,60 +3,54 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.vectors import all_finite_decimals, format_numbers, parse_numbers
-from wordloom.plans.lineage import checkpoint
+from wordloom.functions.vectors import count_items, format_numbers, is_number_list, parse_numbers
 from wordloom.sources.text_files import read_lines, write_lines
 from wordloom.sources.versions import replace_table
 
 
-def parse_embedding_lines(lines: DataFrame) -> DataFrame:
-    """Add ``token``, ``vector`` and ``reason`` to a table or stream with a ``line`` column.
-
-    A valid line has a key, a tab and one or more finite decimal numbers; trailing commas and
-    further tab fields are ignored. An invalid line has a null vector, and as its reason the first
-    that applies of "empty_line", "no_tab", "no_values" and "bad_number".
-    """
-    line, items, numbers = F.col("line"), F.col("_items"), F.col("_numbers")
-    reason = (
-        F.when(line.isNull() | (line == ""), "empty_line")
-        .when(~line.contains("\t"), "no_tab")
-        .when(items == "", "no_values")
-        .when(~all_finite_decimals(items, numbers), "bad_number")
-    )
-    return (
-        lines.withColumn("_items", _items(line))
-        # A generator's output is not inlined, so later filters don't parse the numbers again.
-        .withColumn("_numbers", F.explode(F.array(parse_numbers(items))))
-        .withColumns({"token": F.substring_index(line, "\t", 1), "reason": reason})
-        .withColumn("vector", F.when(F.col("reason").isNull(), numbers))
-        .drop("_items", "_numbers")
-    )
+def _items() -> Column:
+    """A line's second tab field without its trailing commas; null if it has no tab."""
+    second_field = F.substring_index(F.substring_index("line", "\t", 2), "\t", -1)
+    return F.when(F.col("line").contains("\t"), F.rtrim(second_field, F.lit(",")))
 
 
-def _items(line: Column) -> Column:
-    second_field = F.substring_index(F.substring_index(line, "\t", 2), "\t", -1)
-    return F.when(line.contains("\t"), F.rtrim(second_field, F.lit(",")))
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """The rows whose ``line`` is valid, with its ``token``, ``vector`` and ``width`` instead.
 
+    A valid line has a key, a tab and one or more finite decimal numbers; trailing commas and
+    further tab fields are ignored. A query that doesn't use ``vector`` parses no number.
+    """
+    parts = {
+        "token": F.substring_index("line", "\t", 1),
+        "vector": parse_numbers(_items()),
+        "width": count_items(_items()),
+    }
+    return lines.where(is_number_list(_items())).withColumns(parts).drop("line")
 
-def valid_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that hold a vector."""
-    return parsed.where(F.col("reason").isNull()).drop("line", "reason")
 
+def invalid_lines(lines: DataFrame) -> DataFrame:
+    """The other rows, with a ``reason`` and the index of the first ``bad_item``.
 
-def invalid_lines(parsed: DataFrame) -> DataFrame:
-    """The other parsed lines. ``bad_item`` is the index of the first item that is a bad number."""
-    verdicts = F.transform(
-        F.split(_items(F.col("line")), ","),
-        lambda item: all_finite_decimals(item, parse_numbers(item)),
+    The reason is the first that applies of "empty_line", "no_tab", "no_values" and "bad_number".
+    """
+    items = _items()
+    reason = (
+        F.when(F.coalesce("line", F.lit("")) == "", "empty_line")
+        .when(items.isNull(), "no_tab")
+        .when(items == "", "no_values")
+        .otherwise("bad_number")
+    )
+    first_bad = F.array_position(F.transform(F.split(items, ","), is_number_list), False) - 1
+    invalid = lines.where(items.isNull() | ~is_number_list(items))
+    return invalid.withColumns(
+        {"reason": reason, "bad_item": F.when(items != "", first_bad).cast("int")}
     )
-    first_bad = F.when(F.col("reason") == "bad_number", F.array_position(verdicts, False) - 1)
-    invalid = parsed.where(F.col("reason").isNotNull()).drop("token", "vector")
-    return invalid.withColumn("bad_item", first_bad.cast("int"))
 
 
-def dedupe_embeddings(parsed: DataFrame, order: str = "line_id") -> DataFrame:
-    """``(token, vector)`` of each key's valid line with the highest ``order``."""
-    return valid_lines(parsed).groupBy("token").agg(F.max_by("vector", order).alias("vector"))
+def dedupe_embeddings(lines: DataFrame, order: str = "line_id") -> DataFrame:
+    """``(token, vector, width)`` of each key's valid line with the highest ``order``."""
+    last = [F.max_by(name, order).alias(name) for name in ("vector", "width")]
+    return valid_lines(lines).groupBy("token").agg(*last)
 
 
 def parse_spaced_lines(lines: DataFrame, dim: int) -> DataFrame:
@@ -69,29 +63,24 @@ def parse_spaced_lines(lines: DataFrame, dim: int) -> DataFrame:
     key = F.substring_index(line, " ", 1)
     rest = F.substr(line, F.length(key) + 1)
     items = F.array_join(F.array_remove(F.split(rest, "[ ,]"), ""), ",")
-    candidates = lines.where(~line.contains("\t") & (key != ""))
-    parsed = candidates.select(
-        "*", key.alias("token"), F.explode(F.array(parse_numbers(items))).alias("vector")
-    )
-    return parsed.where((F.size("vector") == dim) & all_finite_decimals(items, F.col("vector")))
+    converts = ~line.contains("\t") & (key != "") & (count_items(items) == dim) & is_number_list(items)
+    return lines.where(converts).withColumns({"token": key, "vector": parse_numbers(items)})
 
 
 def read_embeddings(
     spark: SparkSession, path: str, quarantine_path: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Read embedding files into ``(token, vector)``, one row per key.
+    """Read embedding files into ``(token, vector, width)``, one row per key.
 
     Invalid lines never replace a vector. With ``quarantine_path`` they are stored there with their
     file, line number and reason, and with ``strict`` the first of them raises ``ValueError``.
     """
-    parsed = parse_embedding_lines(read_lines(spark, path))
-    if quarantine_path or strict:
-        parsed = checkpoint(parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+    lines = read_lines(spark, path)
     if quarantine_path:
-        replace_table(invalid_lines(parsed), quarantine_path)
-    if strict and (bad := invalid_lines(parsed).orderBy("position").first()):
+        replace_table(invalid_lines(lines), quarantine_path)
+    if strict and (bad := invalid_lines(lines).orderBy("position").first()):
         raise ValueError(f"invalid embedding line ({bad.reason}): {bad.file}, line {bad.line_no}")
-    return dedupe_embeddings(parsed, "position")
+    return dedupe_embeddings(lines, "position")
 
 
 def write_embeddings(embeddings: DataFrame, path: str, order: tuple[str, ...] = ()) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordloom.functions.text import line_token
 from wordloom.operators.blocks import BLOCK_KEY, BLOCK_SIZE, with_blocks
+from wordloom.streaming.job import thin_out
 
 _STATE = "seen binary, offsets array<int>, tokens array<string>, hours array<bigint>"
 _OUTPUT = "seq_id bigint, block bigint, tokens array<string>, hours array<bigint>"
@@ -57,7 +58,7 @@ def finished_runs(token_lines: DataFrame, span: int) -> DataFrame:
             rows = [(seq_id, first_pos + part.start, tokens[part], hours[part]) for part in stretches]
             yield pd.DataFrame(rows, columns=[*BLOCK_KEY, "tokens", "hours"])
 
-    by_block = with_blocks(lines, span).groupBy(*BLOCK_KEY)
+    by_block = with_blocks(thin_out(lines, ["seq_id", "pos"]), span).groupBy(*BLOCK_KEY)
     return by_block.applyInPandasWithState(advance, _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
 
 

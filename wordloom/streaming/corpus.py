@@ -9,7 +9,7 @@ from wordloom.model.persistence import restore, save_model
 from wordloom.model.scoring import example_sums, measure, score_windows
 from wordloom.model.training import train_model
 from wordloom.operators.lexicon import Lexicon
-from wordloom.operators.windows import embed_blocks
+from wordloom.operators.windows import embed_blocks, window_parts
 from wordloom.plans.parallelism import task_count
 from wordloom.settings import Schedule, WindowShape
 from wordloom.sources.model_store import ModelStore
@@ -43,7 +43,8 @@ class WindowStream(StreamJob):
         with_vectors: bool = False,
     ):
         super().__init__(spark, output_dir)
-        self._lexicon, self._shape, self._with_vectors = lexicon.checkpointed(), shape, with_vectors
+        self._shape = shape
+        self._parts = window_parts(lexicon, shape, with_vectors).checkpointed()
         self._table = BatchTable(spark, f"{output_dir}/windows")
 
     def track(self, rows: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ class WindowStream(StreamJob):
 
     def apply(self, news: DataFrame, batch_id: int) -> None:
         blocks = stretch_lines(news, task_count(self.spark)).drop("hour_no")
-        self._table.add(embed_blocks(blocks, self._lexicon, self._shape, self._with_vectors), batch_id)
+        self._table.add(embed_blocks(blocks, self._parts, self._shape), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -64,14 +65,14 @@ class CoverageStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, lexicon: Lexicon):
         super().__init__(spark, output_dir)
-        self._lexicon = lexicon.checkpointed()
+        self._keys = lexicon.lookup(known=F.lit(1)).checkpointed()
         self._table = _totals_table(spark, f"{output_dir}/hours", "written_on", "written_hour")
 
     def track(self, rows: DataFrame) -> DataFrame:
         return finished_runs(rows, span=1)
 
     def apply(self, news: DataFrame, batch_id: int) -> None:
-        lines = self._lexicon.attach(stretch_lines(news), "left", known=F.lit(1))
+        lines = self._keys.attach(stretch_lines(news), "left")
         counts = lines.select(
             date_of_hour(F.col("hour_no")).alias("written_on"),
             F.pmod("hour_no", F.lit(24)).cast("int").alias("written_hour"),

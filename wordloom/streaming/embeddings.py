@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.updates import never_updated, newest_vector
 from wordloom.plans.parallelism import concurrently
-from wordloom.sources.embedding_files import invalid_lines, parse_embedding_lines, valid_lines
+from wordloom.sources.embedding_files import invalid_lines, valid_lines
 from wordloom.sources.versions import BatchTable, UpsertTable
-from wordloom.streaming.job import StreamJob
+from wordloom.streaming.job import StreamJob, thin_out
 
 
 def _newest_per_key(rows: DataFrame) -> DataFrame:
@@ -31,10 +31,10 @@ class EmbeddingStream(StreamJob):
             self._table.add(never_updated(embeddings).withColumn("n_updates", F.lit(0)), 0)
 
     def track(self, rows: DataFrame) -> DataFrame:
-        return parse_embedding_lines(rows.dropDuplicates(["update_id"]))
+        return thin_out(rows, ["update_id"]).dropDuplicates(["update_id"])
 
     def apply(self, news: DataFrame, batch_id: int) -> None:
-        updates = valid_lines(news).withColumn("n_updates", F.lit(1))
+        updates = valid_lines(news).drop("width").withColumn("n_updates", F.lit(1))
         concurrently(
             self.spark,
             lambda: self._table.add(updates, batch_id + 1),

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wordloom.operators.reports import ROUND_KEY, round_status
+from wordloom.operators.reports import REPORT_KEY, ROUND_KEY, round_status
 from wordloom.sources.versions import UpsertTable
-from wordloom.streaming.job import StreamJob
+from wordloom.streaming.job import StreamJob, thin_out
 
 # 2^6 consecutive iterations of a run share one state entry.
 _STRETCH_BITS = 6
@@ -47,8 +47,9 @@ class MetricsStream(StreamJob):
     def track(self, rows: DataFrame) -> DataFrame:
         # pandas can't tell NaN from null, and an infinite score means the same as NaN here.
         score = F.nanvl("score", F.lit(float("inf"))).alias("score")
-        reports = rows.select(*ROUND_KEY, "worker_no", "report_id", "n_examples", score, "reported_at")
-        stretches = reports.withColumn("stretch", F.shiftright("iteration", _STRETCH_BITS))
+        reports = rows.select(*REPORT_KEY, "report_id", "n_examples", score, "reported_at")
+        last = thin_out(reports, list(REPORT_KEY), highest="report_id")
+        stretches = last.withColumn("stretch", F.shiftright("iteration", _STRETCH_BITS))
         return stretches.groupBy("run_id", "stretch").applyInPandasWithState(
             _changed_rounds, stretches.schema, "reports binary", "append", GroupStateTimeout.NoTimeout
         )

@@ -6,7 +6,7 @@ from wordloom.model.generation import Generator
 from wordloom.operators.prompts import distinct_prompts
 from wordloom.settings import Decoding
 from wordloom.sources.versions import BatchTable
-from wordloom.streaming.job import StreamJob
+from wordloom.streaming.job import StreamJob, thin_out
 
 
 class SentenceStream(StreamJob):
@@ -26,7 +26,7 @@ class SentenceStream(StreamJob):
         self._table = BatchTable(spark, f"{output_dir}/sentences")
 
     def track(self, rows: DataFrame) -> DataFrame:
-        return distinct_prompts(rows)
+        return distinct_prompts(thin_out(rows.select("prompt_id", "prompt"), ["prompt_id"]))
 
     def apply(self, news: DataFrame, batch_id: int) -> None:
         sentences = self._generator.generate_sentences(news, self._decoding)
