@@ -1,4 +1,4 @@
-"""Small input tables that are dense with odd rows. All of it is made up and corrupted on purpose."""
+"""Small input tables that are dense with odd rows, all made up and corrupted for the tests."""
 
 import math
 import random
@@ -18,10 +18,12 @@ NAN, INF = math.nan, math.inf
 # The tables' times run over the night in which New York's clocks go forward.
 START = datetime(2025, 3, 8, 20)
 
-WIDE = [".", "END", "end", "a", "A", "007", "7", "null", "NaN", '"', "é", "é", "ｋ", "𐐨", "a\xa0b", ""]
+WIDE = [".", "END", "end", "a", "A", "007", "7", "null", "NaN", '"']
+WIDE += ["\xe9", "é", "ｋ", "𐐨", "a\xa0b", ""]
 NARROW = {"half": 25, "other": 25, "tiny": 1, "almost": 49}
 UNKNOWN = ["nobody", "Nobody", "late", "broken"]
-CLASSES = [".", "END", "end", "a", "007", "7", '"', "é", "𐐨", "half", "tiny", "almost", "nobody", "long"]
+CLASSES = [".", "END", "end", "a", "007", "7", '"', "\xe9", "𐐨"]
+CLASSES += ["half", "tiny", "almost", "nobody", "long"]
 
 
 def tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -49,7 +51,8 @@ def write_tables(folder: Path, rows_by_name: dict[str, list[tuple]]) -> None:
 
 def write_rows(path: Path, name: str, rows: list[tuple]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def _with_copies(chance: random.Random, rows: list[tuple]) -> list[tuple]:
@@ -80,7 +83,8 @@ def _token_lines(chance: random.Random) -> list[tuple]:
         4: [5, *range(far - 12, far + 12), 3 * far, 3 * far + 64],
         2**40: range(60, 200),
     }
-    forms = ["{} [11]"] * 9 + ["{}", "{}\t[12]", "{}  [11] 3", "{} [11, 12]", "{}\x0b[007]", "{}\r\n[7]x"]
+    forms = ["{} [11]"] * 9
+    forms += ["{}", "{}\t[12]", "{}  [11] 3", "{} [11, 12]", "{}\x0b[007]", "{}\r\n[7]x"]
     rows = []
     for seq_id, places in positions.items():
         is_clean = seq_id in (2**40, 3, 4, 19)
@@ -98,15 +102,18 @@ def _token_lines(chance: random.Random) -> list[tuple]:
 def _invalid_lines() -> list[str | None]:
     fields = ["", ",,", "\t1,2", "1,,2", ",1", "1,NaN", "-Infinity", "inf", "1,2,1e999", "1f", "1d"]
     fields += ["0x1p3", "1 2", " ", "1, ", "-", ".", "1e", "1_0", "[1,2]", "１", "1,\xa02", "+-1"]
-    return [None, "", " ", "a", "a 1,2", *(f"{key}\t{field}" for field in fields for key in ("a", "broken"))]
+    with_tab = [f"{key}\t{field}" for field in fields for key in ("a", "broken")]
+    return [None, "", " ", "a", "a 1,2", *with_tab]
 
 
 def _embedding_lines(chance: random.Random) -> list[tuple]:
     widths = {**dict.fromkeys([*WIDE, "11", " a", "unused"], 50), **NARROW, "long": 300}
     lines = [f"{key}\t{_numbers(chance, 3)}" for key in ("a", "tiny")]
     lines += [f"{key}\t{_numbers(chance, width)}" for key, width in widths.items()]
-    lines += ["same\t1,0,.5", "same\t1.0,-0,0.50,,", "same\t 1E0 , +0. ,5e-1\tmore\tfields", "12\t1e-400"]
-    lines += [f"{key} {_numbers(chance, 50, gap)} " for key in ("a", "x,y", "") for gap in (" ", " , ")]
+    lines += ["same\t1,0,.5", "same\t1.0,-0,0.50,,", "same\t 1E0 , +0. ,5e-1\tmore\tfields"]
+    lines += ["12\t1e-400"]
+    for key in ("a", "x,y", ""):
+        lines += [f"{key} {_numbers(chance, 50, gap)} " for gap in (" ", " , ")]
     lines += [f"short {_numbers(chance, 49, ' ')}", f"bad {_numbers(chance, 49, ' ')} NaN"]
     rows = [(3 * number, line) for number, line in enumerate(lines + _invalid_lines())]
     chance.shuffle(rows)
@@ -134,16 +141,19 @@ def _vector_rows(chance: random.Random) -> list[tuple]:
 
 
 def _prompts(chance: random.Random) -> list[tuple]:
-    texts = [None, "", " ", "   ", "a", "a ", " a  7 ", "a" + " " * 60, "a\t7", "a\n", "END", "nobody"]
-    texts += ["nobody a nobody", "half other", "half", "half nobody half", "tiny almost", "tiny", "almost"]
+    texts = [None, "", " ", "   ", "a", "a ", " a  7 ", "a" + " " * 60, "a\t7", "a\n", "END"]
+    texts += ["nobody", "nobody a nobody", "half other", "half", "half nobody half"]
+    texts += ["tiny almost", "tiny", "almost"]
     texts += ["long", "a a", "nobody ", "a " + "nobody " * 300 + "half"]
     words = [*WIDE, *NARROW, *UNKNOWN, "long"]
-    texts += [" ".join(chance.choices(words, k=chance.randint(1, 25))) for _ in range(30)] + ["a 7"] * 5
+    texts += [" ".join(chance.choices(words, k=chance.randint(1, 25))) for _ in range(30)]
+    texts += ["a 7"] * 5
     return [(number, text, START + timedelta(minutes=number)) for number, text in enumerate(texts)]
 
 
 def _step_scores(chance: random.Random) -> list[tuple]:
-    odd = [None, [], [None], [NAN, None], [NAN, -1.0, None, -1.0], [-0.0, 0.0], [-INF], [1.0, INF, INF]]
+    odd = [None, [], [None], [NAN, None]]
+    odd += [[NAN, -1.0, None, -1.0], [-0.0, 0.0], [-INF], [1.0, INF, INF]]
     rows = [(5, step, scores) for step, scores in enumerate(odd)]
     for prompt_id in [0, 1, 4, *range(10, 24), 999]:
         for step in chance.sample(range(-2, 30), chance.choice([3, 10, 11, 20])):
@@ -164,7 +174,8 @@ def _worker_reports(chance: random.Random) -> list[tuple]:
                 shape = chance.choice([[50, 400], [50, None, 8], []])
                 delay = chance.choice([0, 0, chance.randrange(10**7)])
                 time = START + timedelta(hours=iteration % 12, microseconds=delay)
-                key = (len(rows), run_id, (iteration + chance.randrange(2)) // 25, iteration, worker_no)
+                epoch = (iteration + chance.randrange(2)) // 25
+                key = (len(rows), run_id, epoch, iteration, worker_no)
                 rows.append((*key, chance.choice([0, 7, 32]), score, chance.random(), shape, time))
     return rows
 
@@ -177,35 +188,39 @@ def _worker_replicas(chance: random.Random) -> list[tuple]:
             for row_no, col_no in chance.sample(list(np.ndindex(3, 3)), chance.randint(2, 9)):
                 weight = chance.choice([chance.random()] * 12 + [NAN, INF])
                 moments = chance.choices([chance.random(), chance.random(), None], k=2)
-                rows.append((run_id, iteration, worker_no, tensor, row_no, col_no, weight, *moments, n_examples))
+                key = (run_id, iteration, worker_no, tensor, row_no, col_no)
+                rows.append((*key, weight, *moments, n_examples))
     return rows
 
 
 def _model_weights(name: str, seed: int) -> list[tuple]:
-    """Most cells are absent, some lie outside their tensors, and step counts differ between cells."""
+    """Most cells are absent, some lie outside their tensors, and their step counts differ."""
     chance = random.Random(seed)
     n_columns = 2 * len(CLASSES) + 3
     sizes = {"w_in": (51, 401), "w_rec": (101, 400), "bias": (2, 400), "spare": (3, 9)}
     sizes |= {"w_out": (101, n_columns), "b_out": (1, n_columns)}
     return [
-        (name, tensor, row_no, col_no, chance.gauss(0, 0.6), chance.gauss(0, 0.01), 1e-4, 5 + row_no % 3)
+        (name, tensor, row, col, chance.gauss(0, 0.6), chance.gauss(0, 0.01), 1e-4, 5 + row % 3)
         for tensor, (n_rows, n_columns) in sizes.items()
-        for row_no in range(-1, n_rows)
-        for col_no in range(n_columns)
+        for row in range(-1, n_rows)
+        for col in range(n_columns)
         if chance.random() < (0.8 if "out" in tensor else 0.1)
     ]
 
 
 def _documents(chance: random.Random) -> list[tuple]:
-    words, weights = ["a", "b", "c\xa0d", "é", "𐐨", "ｋ", "f", "g", "h"], [60, 40, 25, 15, 8, 4, 1, 1, 1]
+    words = ["a", "b", "c\xa0d", "é", "𐐨", "ｋ", "f", "g", "h"]
 
     def text(n_words: int) -> str:
-        return "".join(word + chance.choice(" \t\n\x0b\f\r") for word in chance.choices(words, weights, k=n_words))
+        drawn = chance.choices(words, [60, 40, 25, 15, 8, 4, 1, 1, 1], k=n_words)
+        return "".join(word + chance.choice(" \t\n\x0b\f\r") for word in drawn)
 
     repeated = text(30)
-    return list(enumerate([None, "", " \n", text(9), "  " + text(10), repeated, repeated, text(1200)]))
+    texts = [None, "", " \n", text(9), "  " + text(10), repeated, repeated, text(1200)]
+    return list(enumerate(texts))
 
 
 def _ranked_embeddings(chance: random.Random) -> list[tuple]:
-    vectors = [_vector(chance, 64), _vector(chance, 70), [None, *_vector(chance, 63)], _vector(chance, 5)]
-    return [*enumerate([*vectors, [], [INF, *_vector(chance, 63)], None]), (8, [NAN] * 64), (-1, [1.0])]
+    vectors = [_vector(chance, 64), _vector(chance, 70), [None, *_vector(chance, 63)]]
+    vectors += [_vector(chance, 5), [], [INF, *_vector(chance, 63)], None]
+    return [*enumerate(vectors), (8, [NAN] * 64), (-1, [1.0])]

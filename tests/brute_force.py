@@ -7,15 +7,14 @@ import numpy as np
 
 from tests.helpers import select
 
-ENCODINGS = np.array(
-    [
-        [
-            math.cos(t / 10000 ** (2 * (i - 1) / 50)) if i % 2 else math.sin(t / 10000 ** (2 * i / 50))
-            for i in range(50)
-        ]
-        for t in range(10)
-    ]
-)
+
+def encoding(t: int, i: int) -> float:
+    if i % 2:
+        return math.cos(t / 10000 ** (2 * (i - 1) / 50))
+    return math.sin(t / 10000 ** (2 * i / 50))
+
+
+ENCODINGS = np.array([[encoding(t, i) for i in range(50)] for t in range(10)])
 
 
 def sigmoid(z):

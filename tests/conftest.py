@@ -54,7 +54,7 @@ def empty_dir(tmp_path_factory, spark) -> str:
 
 @pytest.fixture
 def failing_commit(monkeypatch):
-    """A block that must fail: after ``after`` commits, the next has its data written but no marker."""
+    """A block in which the commit that follows ``after`` others fails, with its data written."""
 
     @contextmanager
     def block(after: int = 0):

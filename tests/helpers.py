@@ -104,7 +104,8 @@ def lines_of(spark: SparkSession, *sequences: str) -> DataFrame:
 
 
 def lexicon_of(spark: SparkSession, vectors: dict[str, list[float]]) -> Lexicon:
-    return Lexicon.of(small_table(spark, list(vectors.items()), "token string, vector array<double>"))
+    table = small_table(spark, list(vectors.items()), "token string, vector array<double>")
+    return Lexicon.of(table)
 
 
 def prompts_of(spark: SparkSession, *texts: str | None) -> DataFrame:

@@ -38,7 +38,8 @@ learning_rate = 0.03
 def config(spark, tmp_path, monkeypatch) -> str:
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     (tmp_path / "tokens.txt").write_text("".join(f"{word} [1]\n" for word in [*WORDS * 128, "?"]))
-    vectors = [f"{word}\t{','.join('3' if other == word else '0' for other in WORDS)}\n" for word in WORDS]
+    numbers = [",".join("3" if other == word else "0" for other in WORDS) for word in WORDS]
+    vectors = [f"{word}\t{values}\n" for word, values in zip(WORDS, numbers)]
     (tmp_path / "embeddings.txt").write_text("".join(vectors) + "not a vector\n")
     (tmp_path / "settings.toml").write_text(SETTINGS.format(folder=tmp_path))
     return str(tmp_path / "settings.toml")
@@ -46,12 +47,12 @@ def config(spark, tmp_path, monkeypatch) -> str:
 
 def test_train_then_generate(spark, config, tmp_path, caplog, capsys):
     with caplog.at_level(logging.INFO, "wordloom"):
-        cli.main(["train", config, "--local", "--prompt", "a", "--result", str(tmp_path / "result")])
+        cli.main(["train", config, "--local", "--prompt", "a", "--result", f"{tmp_path}/result"])
     expected = [(0, "a", "a b c d .", 4, "stop_word", 5, 641, 637, 636)]
     assert_same_rows(read_stored_table(spark, str(tmp_path / "result")), expected)
     assert "5 embeddings and 641 tokens give 637 complete windows" in caplog.text
     assert len((tmp_path / "model" / "training_metrics.txt").read_text().splitlines()) == 4
-    assert read_stored_table(spark, str(tmp_path / "model" / "quarantine")).first().reason == "no_tab"
+    assert read_stored_table(spark, f"{tmp_path}/model/quarantine").first().reason == "no_tab"
 
     cli.main(["generate", config, "--prompt", "b c"])
     assert "b c d ." in capsys.readouterr().out
@@ -98,5 +99,6 @@ def test_run_a_stream_once(config, awkward_dir, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     awkward.write_rows(inbox / "0.parquet", "worker_reports", awkward.tables()["worker_reports"])
-    cli.main(["stream", "stream_training_metrics", awkward_dir, str(inbox), str(tmp_path), "--once"])
+    folders = [awkward_dir, str(inbox), str(tmp_path)]
+    cli.main(["stream", "stream_training_metrics", *folders, "--once"])
     assert "slowest_worker" in capsys.readouterr().out

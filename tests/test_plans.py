@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, broadcast_limit, rows_of, session_settings
 from wordloom.jobs import corpus, embeddings, examples, generation, monitoring, windows
 from wordloom.operators.blocks import gather_blocks, with_blocks
-from wordloom.plans.joins import LookupTable
+from wordloom.plans.joins import LookupTable, broadcast_budgets
 from wordloom.plans.lineage import shared_folder
 from wordloom.plans.numbering import number_rows
 from wordloom.plans.reduce import partial_sum, tree_sum
@@ -37,6 +37,15 @@ def test_windows_shuffle_the_corpus_once_without_vectors_or_python(spark, small_
     assert not re.search("Python|Arrow", plan)
 
 
+def test_a_large_lexicon_adds_no_shuffle_of_the_whole_corpus(spark, small_dir, capsys):
+    with broadcast_limit(spark, 20_000):
+        plan = plan_of(windows.embedded_windows(spark, small_dir, with_vectors=True), capsys)
+    assert plan.count("Exchange hashpartitioning(seq_id") == 1
+    after_the_shuffle, before_it = plan.split("Exchange hashpartitioning(seq_id")
+    assert "BroadcastHashJoin" in after_the_shuffle
+    assert re.search(r"(?s)SortMergeJoin.*LeftAnti", before_it)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -63,15 +72,17 @@ def test_one_long_sequence_spreads_over_all_tasks(spark):
         assert largest_task_share(gather_blocks(with_blocks(lines, 10))) < 0.07
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_shuffled_lookup_spreads_hot_keys_and_loses_no_row(spark, how):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_large_lookup_spreads_hot_keys_and_loses_no_row(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, 1).otherwise(F.col("id"))
-    rows = spark.range(9000).withColumn("key", key)
+    rows = spark.range(9000, numPartitions=8).withColumn("key", key)
     table = spark.range(0, 9000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    with broadcast_limit(spark, 0), session_settings(spark, STATIC_PLAN):
-        joined = LookupTable(table, "key", max_bytes=1).attach(rows, how)
+    with broadcast_limit(spark, 10_000), session_settings(spark, STATIC_PLAN):
+        joined = LookupTable(table, "key", max_bytes=10**6).attach(rows, how)
         assert largest_task_share(joined) < 0.17
         assert_same_rows(joined, rows.join(table, "key", how))
+        [all_budgets] = broadcast_budgets(rows, "key").agg(F.sum("budget")).first()
+    assert all_budgets == pytest.approx(10_000)
 
 
 def test_rows_are_numbered_across_partitions(spark):

@@ -79,7 +79,8 @@ def test_embedding_updates_merge_in_any_order_and_all_or_nothing(
 def test_daily_windows_resume_and_leave_earlier_days_untouched(
     spark, awkward_dir, tmp_path, failing_commit
 ):
-    token_lines, lexicon = read_table(spark, awkward_dir, "token_lines"), inputs.lexicon(spark, awkward_dir)
+    token_lines = read_table(spark, awkward_dir, "token_lines")
+    lexicon = inputs.lexicon(spark, awkward_dir)
     days = [date(2025, 3, day) for day in (8, 9, 10, 11)]
     with failing_commit(after=2):
         DailyWindows(spark, str(tmp_path)).catch_up(token_lines, lexicon)

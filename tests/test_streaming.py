@@ -62,11 +62,13 @@ def test_coverage(follow, awkward_dir):
 
 def test_model_loss(follow, awkward_dir):
     days, expected = defaultdict(list), []
-    for *key, day in select(awkward_dir, "SELECT seq_id, start_pos, written_at::DATE FROM examples"):
+    dated = select(awkward_dir, "SELECT seq_id, start_pos, written_at::DATE FROM examples")
+    for *key, day in dated:
         days[day].append(slow_scores(awkward_dir)[tuple(key)])
     for day, examples in days.items():
         slots = [slot for example in examples for slot in example]
-        expected.append((day, len(examples), len(slots), mean_of(slots, "loss"), mean_of(slots, "hit")))
+        loss, accuracy = mean_of(slots, "loss"), mean_of(slots, "hit")
+        expected.append((day, len(examples), len(slots), loss, accuracy))
     assert_same_rows(follow(streams.stream_model_loss).result(), expected)
 
 
@@ -82,7 +84,8 @@ def test_online_training_uses_each_example_once_and_ignores_the_crash(follow, aw
 
 def test_embedding_upserts(follow, awkward_dir):
     job = follow(streams.stream_embedding_upserts, crash_after=2)
-    table = {row[0]: (*row, None, 0) for row in select(awkward_dir, "SELECT token, vector FROM lexicon")}
+    loaded = select(awkward_dir, "SELECT token, vector FROM lexicon")
+    table = {token: (token, vector, None, 0) for token, vector in loaded}
     table |= {row[0]: row for row in select(awkward_dir, "SELECT * FROM winning_updates")}
     assert_same_rows(job.result(), list(table.values()), 0)
     invalid = "SELECT update_id FROM embedding_updates EXCEPT SELECT update_id FROM valid"
@@ -103,7 +106,8 @@ def test_training_metrics(spark, follow, awkward_dir):
         "SELECT run_id, iteration, first(worker_no ORDER BY reported_at DESC, worker_no)"
         " FROM counted_reports GROUP BY ALL"
     )
-    assert_same_rows(result.select("run_id", "iteration", "slowest_worker"), select(awkward_dir, slowest))
+    expected = select(awkward_dir, slowest)
+    assert_same_rows(result.select("run_id", "iteration", "slowest_worker"), expected)
 
 
 def test_state_keeps_only_the_tokens_that_still_wait_for_a_neighbour(spark, awkward_dir, tmp_path):

@@ -10,7 +10,7 @@ from tests.helpers import assert_same_rows, lexicon_of, lines_of, rows_of, selec
 from wordloom import WindowShape
 from wordloom.functions.positions import positional_encoding, slot_encodings
 from wordloom.functions.vectors import matrix_checksum, window_features
-from wordloom.jobs import corpus, embeddings, examples, windows
+from wordloom.jobs import corpus, embeddings, windows
 from wordloom.operators.blocks import BLOCK_SIZE
 from wordloom.operators.coverage import count_complete_windows
 from wordloom.operators.examples import next_token_examples
@@ -121,7 +121,8 @@ def test_an_example_is_labelled_with_the_next_tokens(spark, letters):
 
 def test_lookups_hand_over_uncut_vectors(spark, awkward_dir):
     found = embeddings.lookup_embeddings(spark, awkward_dir, with_vectors=True)
-    expected = select(awkward_dir, "SELECT seq_id, pos, vector FROM lines LEFT JOIN lexicon USING (token)")
+    query = "SELECT seq_id, pos, vector FROM lines LEFT JOIN lexicon USING (token)"
+    expected = select(awkward_dir, query)
     assert_same_rows(found.select("seq_id", "pos", "vector"), expected, 0)
 
 
@@ -134,7 +135,7 @@ def test_samples_widths_and_layouts(spark):
         (0, 0, [[1, 2], [3, 4]]),
         (0, 1, [[3, 4], [5, 6]]),
     ]
-    layouts = [window_features(F.col("vectors"), 3, 2, layout) for layout in ("transpose", "reshape")]
+    layouts = [window_features(F.col("vectors"), 3, 2, name) for name in ("transpose", "reshape")]
     assert rows_of(regular.select(*layouts)) == [([[1, 3, 5], [2, 4, 6]], [[1, 2, 3], [4, 5, 6]])]
 
 
@@ -144,7 +145,8 @@ def test_distinct_counts_are_estimated_within_five_percent(spark, request, table
     exact = select(
         data_dir,
         """SELECT 'tokens', count(DISTINCT token) FROM lines
-        UNION SELECT 'unknown_tokens', count(DISTINCT token) FROM lines ANTI JOIN lexicon USING (token)
+        UNION SELECT 'unknown_tokens', count(DISTINCT token)
+              FROM lines ANTI JOIN lexicon USING (token)
         UNION SELECT 'windows', count(DISTINCT tokens) FROM windows
         UNION SELECT 'complete_windows', count(DISTINCT tokens) FROM windows WHERE is_complete""",
     )

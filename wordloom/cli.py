@@ -1,4 +1,4 @@
-"""The command line: ``python -m wordloom``, or ``spark-submit wordloom/__main__.py`` on a cluster."""
+"""The command line: ``python -m wordloom``, or ``spark-submit wordloom/__main__.py``."""
 
 import argparse
 import inspect
@@ -36,7 +36,9 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-BATCH_JOBS = _jobs_in(corpus, embeddings, windows, examples, training, scoring, generation, monitoring)
+BATCH_JOBS = _jobs_in(
+    corpus, embeddings, windows, examples, training, scoring, generation, monitoring
+)
 STREAM_JOBS = _jobs_in(streams)
 
 
@@ -56,7 +58,8 @@ def _from_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
     if arguments.prompts:
         prompts = spark.read.parquet(arguments.prompts)
     else:
-        prompts = small_table(spark, list(enumerate(arguments.prompt)), "prompt_id bigint, prompt string")
+        numbered = list(enumerate(arguments.prompt))
+        prompts = small_table(spark, numbered, "prompt_id bigint, prompt string")
     return arguments.job(spark, config, prompts)
 
 
@@ -77,16 +80,20 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _listing(jobs: dict[str, Callable]) -> str:
+    purposes = (f"  {name:32}{job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+    return "\n".join(["jobs:", *purposes]).replace("``", "")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wordloom")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, purpose: str, jobs: dict | None = None, **defaults):
-        listing = [f"  {name:32}{job.__doc__.splitlines()[0]}" for name, job in (jobs or {}).items()]
         added = commands.add_parser(
             name,
             help=purpose,
-            epilog="\n".join(["jobs:", *listing]) if jobs else None,
+            epilog=_listing(jobs) if jobs else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         added.add_argument("--result", help="store the result table here instead of showing it")
@@ -104,9 +111,8 @@ def _parser() -> argparse.ArgumentParser:
         from_files.add_argument("config", type=Path, help="a TOML file like conf/wordloom.toml")
         modes = from_files.add_mutually_exclusive_group()
         for mode in MODES:
-            modes.add_argument(
-                f"--{mode}", dest="mode", action="store_const", const=mode, help=f"use [paths.{mode}]"
-            )
+            choice = {"dest": "mode", "action": "store_const", "const": mode}
+            modes.add_argument(f"--{mode}", help=f"use [paths.{mode}]", **choice)
         prompts = from_files.add_mutually_exclusive_group()
         prompts.add_argument("--prompt", action="append", default=[], help="a text to continue")
         prompts.add_argument("--prompts", help="a Parquet table of (prompt_id, prompt)")

@@ -1,6 +1,6 @@
-"""Ready-made jobs over a folder of input tables. Each takes ``(spark, data_dir)`` and returns a table.
+"""Ready-made jobs over a folder of input tables.
 
-A job that stores something also takes an ``output_dir``; without one it writes to a new folder
-below ``spark.checkpoint.dir``. The folder ``sql`` states most results a second time, in plain
-DuckDB SQL, and the tests compare the two.
+Each takes ``(spark, data_dir)`` and returns a table. A job that stores something also takes an
+``output_dir``; without one it writes to a new folder below ``spark.checkpoint.dir``. The folder
+``sql`` states most results a second time, in plain DuckDB SQL, and the tests compare the two.
 """

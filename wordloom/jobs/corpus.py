@@ -14,7 +14,7 @@ def audit_token_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the embeddings, tokens, sequences, windows and examples that a run would have."""
+    """One row with the embeddings, tokens, sequences, windows and examples of a training run."""
     return coverage.corpus_counts(*inputs.corpus(spark, data_dir))
 
 

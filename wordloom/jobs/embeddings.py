@@ -23,7 +23,7 @@ def embedding_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and corpus lines of each vector width, to see mixed widths before sizing a network."""
+    """The keys and corpus lines of each vector width, which shows up mixed widths."""
     lines, embeddings = inputs.corpus_lines(spark, data_dir), inputs.embeddings(spark, data_dir)
     return embedding_care.width_profile(lines, embeddings, WindowShape.dim)
 
@@ -55,15 +55,19 @@ def convert_spaced_embeddings(
     return marked.select("line_id", "token", "vector", "is_new").fillna(True)
 
 
-def prune_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write embedding files with only the vectors that the corpus uses, cut to the network's width."""
+def prune_embeddings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write embedding files with only the vectors that the corpus uses, cut to 50 values."""
     kept = checkpoint(embedding_care.prune(*inputs.corpus(spark, data_dir), WindowShape.dim))
     write_embeddings(kept, output_dir or fresh_path(spark, "pruned"))
     return kept
 
 
-def upsert_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the lexicon as a table, merge ``embedding_updates`` into it, and say what each key got."""
+def upsert_embeddings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the lexicon as a table, merge the updates into it, and say what each key got."""
     table = EmbeddingTable(spark, output_dir or fresh_path(spark, "embeddings"))
     if not table.exists():
         table.create(inputs.embeddings(spark, data_dir))

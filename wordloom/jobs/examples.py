@@ -18,9 +18,12 @@ from wordloom.sources.versions import replace_table
 _SIZE, _DIM = WindowShape.size, WindowShape.dim
 
 
-def next_token_examples(spark: SparkSession, data_dir: str, with_features: bool = False) -> DataFrame:
+def next_token_examples(
+    spark: SparkSession, data_dir: str, with_features: bool = False
+) -> DataFrame:
     """Every example with its input and label ids, and its feature matrix or only the checksum."""
-    return examples.next_token_examples(*inputs.corpus(spark, data_dir), WindowShape(), with_features)
+    lines, lexicon = inputs.corpus(spark, data_dir)
+    return examples.next_token_examples(lines, lexicon, WindowShape(), with_features)
 
 
 def shard_examples(
@@ -33,7 +36,7 @@ def shard_examples(
     schedule = Schedule()
     tokens = checkpoint(examples.example_tokens(*inputs.corpus(spark, data_dir)))
     shuffled = examples.shuffle_examples(tokens, schedule.seed).rows
-    dealt = examples.deal_examples(shuffled, n_workers, schedule.batch_size)
+    dealt = examples.deal_examples(shuffled, n_workers, schedule)
     in_order = dealt.sortWithinPartitions("worker_no", "example_no")
     return replace_table(in_order, output_dir or fresh_path(spark, "shards"), ("worker_no",))
 
@@ -61,7 +64,7 @@ def add_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_samples(spark: SparkSession, data_dir: str, with_vectors: bool = False) -> DataFrame:
-    """The 10-vector samples of the rows that start at the right width; ``regular`` if all have it."""
+    """The 10-vector samples of rows that start at the right width; ``regular`` if all are so."""
     vectors = F.col("vectors")
     described = _samples(spark, data_dir).withColumns(
         {

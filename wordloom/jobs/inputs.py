@@ -1,5 +1,7 @@
 """The input tables in the forms that the operators take."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +53,16 @@ def saved_model(spark: SparkSession, data_dir: str, name: str = CURRENT) -> Mode
     return Model.from_tables(checkpoint_weights(spark, data_dir, name), classes)
 
 
+def feed(spark: SparkSession, data_dir: str, usage: DataFrame | None = None) -> VectorFeed:
+    return VectorFeed(lexicon(spark, data_dir), WindowShape.dim, usage)
+
+
 def feed_and_models(
     spark: SparkSession, data_dir: str, *names: str, usage: DataFrame | None = None
 ) -> list:
     """The ``VectorFeed`` of the lexicon and then each named checkpoint, loaded side by side."""
     return concurrently(
         spark,
-        lambda: VectorFeed(lexicon(spark, data_dir), WindowShape.dim, usage),
-        *(lambda name=name: saved_model(spark, data_dir, name) for name in names),
+        partial(feed, spark, data_dir, usage),
+        *(partial(saved_model, spark, data_dir, name) for name in names),
     )

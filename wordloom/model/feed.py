@@ -1,6 +1,7 @@
 """How the vectors of tokens reach the tasks that run the network."""
 
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.positions import slot_encodings
 from wordloom.model.network import NO_LABEL
+from wordloom.operators.blocks import gather_blocks
 from wordloom.operators.examples import cut_examples, example_blocks
 from wordloom.operators.lexicon import Lexicon
-from wordloom.plans.joins import broadcast_limit, frequent_keys
+from wordloom.plans.joins import broadcast_budgets, can_broadcast
 from wordloom.plans.lineage import checkpoint
-from wordloom.plans.parallelism import task_count
 from wordloom.settings import WindowShape
 
 _NOT_SHARED = -1
@@ -63,22 +64,21 @@ class VectorFeed:
 
     def __init__(self, lexicon: Lexicon, dim: int, usage: DataFrame | None = None):
         spark = lexicon.table.sparkSession
-        capacity = broadcast_limit(spark) // (8 * (dim + 1))
+        bytes_per_key = 8 * (dim + 1)
         self._dim = dim
-        self._all_shared = lexicon.max_keys <= capacity
+        self._all_shared = can_broadcast(spark, lexicon.max_keys * bytes_per_key)
 
         table, is_shared = lexicon.table, F.lit(self._all_shared)
         if not self._all_shared and usage is not None:
-            frequent = frequent_keys(usage, "token", capacity)
-            table = table.join(frequent, F.xxhash64("token") == F.col("key_hash"), "left")
-            is_shared = F.isnotnull("key_hash")
+            table = table.join(broadcast_budgets(usage, "token"), "token", "left")
+            is_shared = F.col("budget") >= bytes_per_key
         key_id = F.when(is_shared & self._is_wide(), F.monotonically_increasing_id())
         table = checkpoint(table.select("token", "vector", "width", key_id.alias("key_id")))
         self.lexicon = replace(lexicon, table=table)
 
         shared = table.where(F.isnotnull("key_id")).select("key_id", F.slice("vector", 1, dim))
-        key_ids, vectors = (column.combine_chunks() for column in shared.toArrow().sort_by("key_id"))
-        matrix = vectors.flatten().to_numpy().reshape(-1, dim)
+        key_ids, vectors = shared.toArrow().sort_by("key_id").columns
+        matrix = vectors.combine_chunks().flatten().to_numpy().reshape(-1, dim)
         self._shared = spark.sparkContext.broadcast((key_ids.to_numpy(), matrix))
 
     @property
@@ -99,15 +99,17 @@ class VectorFeed:
 
         ``labels`` maps each ``token`` that is a class to its ``label``; others get ``NO_LABEL``.
         """
-        blocks = example_blocks(lines, shape, task_count(lines.sparkSession))
-        return self.examples_of_blocks(blocks, labels, shape)
+        return self.examples_of_blocks(example_blocks(lines, shape), labels, shape)
 
-    def examples_of_blocks(self, blocks: DataFrame, labels: DataFrame, shape: WindowShape) -> DataFrame:
-        """``examples`` of lines that are already in blocks; further columns become arrays."""
+    def examples_of_blocks(
+        self, blocked: DataFrame, labels: DataFrame, shape: WindowShape
+    ) -> DataFrame:
+        """``examples`` of lines that already have a ``block``; further columns become arrays."""
         table = self.lexicon.table.join(labels.select("token", "label"), "token", "left")
         found = {"wide": self._is_wide(), "labels": F.coalesce("label", F.lit(NO_LABEL))}
         labelled = replace(self.lexicon, table=table)
-        known = labelled.lookup(self._values_per_key(), **found, **self._inputs()).attach(blocks)
+        parts = labelled.lookup(self._values_per_key(), **found, **self._inputs())
+        known = parts.attach(blocked, arrange=partial(gather_blocks, for_heavy_work=True))
         inputs = {name: F.slice(name, 1, shape.size) for name in self.columns}
         examples = cut_examples(known.drop("token"), shape)
         return examples.withColumns(inputs | {"labels": F.slice("labels", 2, shape.size)})

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The decay rates of Adam's two moments and its guard against division by zero (Kingma and Ba, 2015).
+# The decay rates of Adam's moments and its guard against division by zero (Kingma and Ba, 2015).
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 
 NO_LABEL = -1
@@ -38,14 +38,14 @@ class Layout(NamedTuple):
 
 
 class Network:
-    """The network with given weights. Its gates lie in the order input, forget, output, candidate."""
+    """The network with given weights. Its gates are, in order: input, forget, output, candidate."""
 
     def __init__(self, layout: Layout, weights: np.ndarray):
         self.layout = layout
         self.weights = weights
         w_in, self.w_rec, bias, self.w_out, self.b_out = layout.split(weights)
-        # sigmoid(z) = 1 / (1 + exp(-z)) and tanh(z) = 2 * sigmoid(2z) - 1. With these factors in the
-        # weights, one contiguous exp serves all four gates.
+        # sigmoid(z) = 1 / (1 + exp(-z)) and tanh(z) = 2 * sigmoid(2z) - 1. With these factors in
+        # the weights, one contiguous exp serves all four gates.
         factors = np.repeat([-1.0, -1.0, -1.0, -2.0], layout.hidden)
         self._w_in, self._w_rec, self._bias = w_in * factors, self.w_rec * factors, bias * factors
 
@@ -57,7 +57,7 @@ class Network:
         return drive
 
     def step(self, drive: np.ndarray, h: np.ndarray | None, c: np.ndarray | float):
-        """The next ``(h, c)``; None and 0 are the zero state. ``drive`` becomes the gates' values."""
+        """The next ``(h, c)``; None and 0 are the zero state. ``drive`` becomes the gates."""
         if h is not None:
             drive += h @ self._w_rec
         with np.errstate(over="ignore"):

@@ -101,7 +101,7 @@ class Model:
         return spark.sparkContext.broadcast(self.state[0])
 
     def step_rates(self, learning_rate: float, n_steps: int) -> list[np.ndarray | float]:
-        """Adam's bias-corrected rate for each of the next steps; per cell only where cells differ."""
+        """Adam's bias-corrected rate for each of the next steps; an array only if cells differ."""
         steps = self.steps if self.steps.min() < self.steps.max() else self.steps[0]
         coming = (np.maximum(steps, 0) + ahead for ahead in range(1, n_steps + 1))
         rate = np.where(steps == _ABSENT, 0.0, learning_rate)
@@ -127,7 +127,9 @@ def _collect_at_most(rows: DataFrame, max_rows: int) -> pa.Table:
     return table
 
 
-def _collect_classes(classes: DataFrame, shape: WindowShape, hidden: int) -> tuple[pa.Table, Layout]:
+def _collect_classes(
+    classes: DataFrame, shape: WindowShape, hidden: int
+) -> tuple[pa.Table, Layout]:
     room = _max_cells(classes.sparkSession) - Layout(shape.dim, hidden, 0).n_params()
     table = _collect_at_most(classes.select("token", "class_no"), room // (hidden + 1))
     if len(table) == 0 or len(table["class_no"].unique()) < len(table):
@@ -151,8 +153,8 @@ def _places(cells: pa.Table, layout: Layout, class_nos: pa.ChunkedArray) -> np.n
     places = np.full(len(cells), _ABSENT)
     for name, grid in zip(layout.shapes(), layout.split(np.arange(layout.n_params()))):
         columns = labels if name in OUTPUT_TENSORS else numbers.to_numpy()
-        inside = pc.equal(cells["tensor"], name).to_numpy()
-        inside = inside & (0 <= rows) & (rows < len(grid)) & (0 <= columns) & (columns < grid.shape[1])
+        inside = (0 <= rows) & (rows < grid.shape[0]) & (0 <= columns) & (columns < grid.shape[1])
+        inside &= pc.equal(cells["tensor"], name).to_numpy()
         places[inside] = grid[rows[inside], columns[inside]]
     outside = places == _ABSENT
     places[outside] = layout.n_params() + np.arange(outside.sum())

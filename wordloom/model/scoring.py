@@ -1,4 +1,4 @@
-"""Loss and accuracy of models on examples. A label is *scored* if it is one of the model's classes."""
+"""Loss and accuracy of models on examples. A label is *scored* if it is a class of the model."""
 
 from collections.abc import Iterator
 
@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wordloom.model.feed import VectorFeed
+from wordloom.model.feed import VectorFeed, VectorReader
 from wordloom.model.network import NO_LABEL, Network
 from wordloom.model.parameters import Model
 
@@ -46,13 +46,12 @@ def _outcomes(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     return predictions, ahead.sum(axis=1, dtype=np.int32), losses
 
 
-def _scored_slots(
-    network: Network, vectors: np.ndarray, rows: np.ndarray, labels: np.ndarray, encodings: np.ndarray
-) -> pa.ListArray:
+def _scored_slots(network: Network, reader: VectorReader, batch: pa.RecordBatch) -> pa.ListArray:
+    vectors, rows, labels = reader.read_examples(batch)
     scored = labels != NO_LABEL
     predictions, ranks = np.zeros((2, *labels.shape), np.int32)
     losses = np.zeros(labels.shape)
-    for slot, chunk, h in hidden_states(network, vectors, rows, encodings):
+    for slot, chunk, h in hidden_states(network, vectors, rows, reader.encodings):
         wanted = np.flatnonzero(scored[slot, chunk])
         at = (slot, chunk.start + wanted)
         predictions[at], ranks[at], losses[at] = _outcomes(network.logits(h[wanted]), labels[at])
@@ -82,7 +81,7 @@ def score_windows(examples: DataFrame, feed: VectorFeed, **models: Model) -> Dat
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = [
-                _scored_slots(Network(layout, weights.value), *reader.read_examples(batch), reader.encodings)
+                _scored_slots(Network(layout, weights.value), reader, batch)
                 for layout, weights, reader in shared
             ]
             yield pa.record_batch([*(batch[name] for name in kept_names), *results], names=names)
@@ -176,7 +175,7 @@ def word_accuracy(scored: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def compare_by_sequence(scored: DataFrame) -> DataFrame:
-    """Per sequence: the losses in the ``previous`` and ``current`` columns, and where they differ."""
+    """Per sequence: the losses in the columns ``previous`` and ``current``, and their changes."""
     slots = scored.select("seq_id", F.inline(F.arrays_zip("previous", "current")))
     was_hit, is_hit = F.col("previous.rank") == 0, F.col("current.rank") == 0
     return slots.groupBy("seq_id").agg(

@@ -5,8 +5,8 @@ Terms used throughout:
 * A **line** is one ``(seq_id, pos, token)`` of the corpus. Repeated rows are one line.
 * The **lexicon** has one vector per key. A token is **known** if it is a key, and **wide** if its
   vector has at least ``dim`` values.
-* A **window** is ``size`` lines of one sequence at consecutive positions, in **slots** from 0. It is
-  **complete** if all its tokens are known.
+* A **window** is ``size`` lines of one sequence at consecutive positions, in **slots** from 0. It
+  is **complete** if all its tokens are known.
 * An **example** is a window of wide tokens whose next line exists and is known. The **label** of a
   slot is the token that follows it.
 """

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.plans.parallelism import spread
+
 _BLOCK_BITS = 10
 BLOCK_SIZE = 1 << _BLOCK_BITS
 BLOCK_KEY = ("seq_id", "block")
@@ -26,15 +28,12 @@ def with_blocks(lines: DataFrame, span: int) -> DataFrame:
     return lines.withColumn("block", F.explode(F.sequence(own, own + reach)))
 
 
-def gather_blocks(blocked: DataFrame, n_tasks: int | None = None) -> DataFrame:
-    """Bring the rows of each block together in one partition, and drop their copies.
-
-    ``n_tasks`` fixes the number of partitions, for work that is heavy in proportion to its bytes.
-    """
+def gather_blocks(blocked: DataFrame, for_heavy_work: bool = False) -> DataFrame:
+    """Bring the rows of each block together in one partition, and drop their copies."""
     packed = _pack(blocked, F.collect_set)
-    if n_tasks:
+    if for_heavy_work:
         # Under the same key order Spark would skip this step and merge partitions by size.
-        packed = packed.repartition(n_tasks, *reversed(BLOCK_KEY))
+        packed = spread(packed, *reversed(BLOCK_KEY))
     return packed.select(*BLOCK_KEY, F.inline("lines"))
 
 

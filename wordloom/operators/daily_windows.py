@@ -11,11 +11,14 @@ from wordloom.operators.lexicon import Lexicon
 from wordloom.operators.windows import embed_blocks, window_parts
 from wordloom.plans.joins import LookupTable
 from wordloom.plans.lineage import scratch_folder
-from wordloom.plans.parallelism import concurrently, task_count
+from wordloom.plans.parallelism import concurrently
 from wordloom.settings import WindowShape
 from wordloom.sources.versions import VersionedFolder
 
 _BLOCKED_SCHEMA = "seq_id bigint, block bigint, pos bigint, token string"
+_WINDOW_SCHEMA = (
+    "seq_id bigint, start_pos bigint, added_on date, tokens array<string>, checksum double"
+)
 
 
 class DailyWindows:
@@ -67,8 +70,8 @@ class DailyWindows:
 
     def read(self) -> DataFrame:
         """``(seq_id, start_pos, added_on, tokens, checksum)``, and ``vectors`` if they are kept."""
-        schema = "seq_id bigint, start_pos bigint, added_on date, tokens array<string>, checksum double"
-        return self._read("windows", schema + self._with_vectors * ", vectors array<array<double>>")
+        vectors = ", vectors array<array<double>>" if self._with_vectors else ""
+        return self._read("windows", _WINDOW_SCHEMA + vectors)
 
     def _mark_edges(self, blocks: DataFrame) -> DataFrame:
         reach, pos = self._shape.size - 1, F.col("pos")
@@ -79,18 +82,15 @@ class DailyWindows:
     def _add_day(self, today: date, blocks: DataFrame, parts: LookupTable) -> None:
         edges = blocks.where("is_edge").drop("is_edge")
         earlier = self._read("edges", _BLOCKED_SCHEMA).join(edges, list(BLOCK_KEY), "left_semi")
-        lines = (
-            blocks.drop("is_edge")
-            .withColumn("is_new", F.lit(True))
-            .unionByName(earlier.withColumn("is_new", F.lit(False)))
-            .repartition(task_count(self._spark), *BLOCK_KEY)
-        )
+        new = blocks.drop("is_edge").withColumn("is_new", F.lit(True))
+        lines = new.unionByName(earlier.withColumn("is_new", F.lit(False)))
         windows = embed_blocks(lines, parts, self._shape)
         added = windows.where(F.array_contains("is_new", True)).drop("is_new")
+        dated = added.withColumn("added_on", F.lit(today))
         with self._folder.publish(today.toordinal()) as version:
             concurrently(
                 self._spark,
-                lambda: added.withColumn("added_on", F.lit(today)).write.parquet(f"{version}/windows"),
+                lambda: dated.write.parquet(f"{version}/windows"),
                 lambda: edges.write.parquet(f"{version}/edges"),
             )
 

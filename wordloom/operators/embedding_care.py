@@ -10,11 +10,10 @@ from wordloom.sources.embedding_files import valid_lines
 
 
 def key_conflicts(embedding_lines: DataFrame) -> DataFrame:
-    """The keys with several valid lines: how many different vectors they have, and which is kept."""
-    by_vector = (
-        valid_lines(embedding_lines)
-        .groupBy("token", "vector")
-        .agg(F.count("*").alias("n"), F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+    """The keys with several valid lines: their different vectors, and which line is kept."""
+    vectors = valid_lines(embedding_lines).groupBy("token", "vector")
+    by_vector = vectors.agg(
+        F.count("*").alias("n"), F.min("line_id").alias("first"), F.max("line_id").alias("last")
     )
     by_key = by_vector.groupBy("token").agg(
         F.sum("n").alias("n_lines"),
@@ -28,13 +27,14 @@ def key_conflicts(embedding_lines: DataFrame) -> DataFrame:
 
 def width_profile(lines: DataFrame, embeddings: DataFrame, dim: int) -> DataFrame:
     """Per vector width: its keys, the corpus lines that use them, and how it fits ``dim``."""
-    keys = embeddings.select("token", F.size("vector").alias("width"))
+    keys = embeddings.select("token", "width")
     width = F.col("width")
+    fit = F.when(width < dim, "narrow").when(width > dim, "wide").otherwise("exact")
     return (
         keys.join(token_counts(lines), "token", "left")
         .groupBy("width")
         .agg(F.count("*").alias("n_keys"), F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"))
-        .withColumn("fit", F.when(width < dim, "narrow").when(width > dim, "wide").otherwise("exact"))
+        .withColumn("fit", fit)
     )
 
 

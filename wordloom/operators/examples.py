@@ -12,12 +12,12 @@ from wordloom.operators.lexicon import Lexicon
 from wordloom.operators.vocabulary import index_vocabulary
 from wordloom.operators.windows import sum_of_shares
 from wordloom.plans.numbering import Numbered, number_rows
-from wordloom.settings import WindowShape
+from wordloom.settings import Schedule, WindowShape
 
 
-def example_blocks(lines: DataFrame, shape: WindowShape, n_tasks: int | None = None) -> DataFrame:
-    """Gather lines into blocks that hold whole examples: a window and the line after it."""
-    return gather_blocks(with_blocks(lines, shape.size + 1), n_tasks)
+def example_blocks(lines: DataFrame, shape: WindowShape) -> DataFrame:
+    """Assign lines to blocks that hold whole examples: a window and the line after it."""
+    return with_blocks(lines.select("seq_id", "pos", "token"), shape.size + 1)
 
 
 def cut_examples(known: DataFrame, shape: WindowShape) -> DataFrame:
@@ -33,7 +33,8 @@ def example_tokens(
     lines: DataFrame, lexicon: Lexicon, shape: WindowShape = WindowShape()
 ) -> DataFrame:
     """Every example as ``(seq_id, start_pos, tokens)``, with ``size + 1`` tokens."""
-    known = lexicon.lookup(wide=F.col("width") >= shape.dim).attach(example_blocks(lines, shape))
+    widths = lexicon.lookup(wide=F.col("width") >= shape.dim)
+    known = widths.attach(example_blocks(lines, shape), arrange=gather_blocks)
     return cut_examples(known, shape).withColumnRenamed("token", "tokens")
 
 
@@ -65,8 +66,8 @@ def next_token_examples(
         result.append(add_positions(F.slice("vectors", 1, size), shape).alias("features"))
 
     indexed = replace(lexicon, table=index_vocabulary(lexicon.table).rows)
-    blocks = example_blocks(lines, shape)
-    known = indexed.lookup(size + with_features * shape.dim, **found).attach(blocks)
+    parts = indexed.lookup(size + with_features * shape.dim, **found)
+    known = parts.attach(example_blocks(lines, shape), arrange=gather_blocks)
     examples = cut_examples(known.drop("token"), shape).select("seq_id", "start_pos", *result)
     if with_features:
         return examples.withColumn("features", window_features(F.col("features"), size, shape.dim))
@@ -83,13 +84,13 @@ def shuffle_examples(examples: DataFrame, seed: int, epoch: int = 0) -> Numbered
     return number_rows(examples, [random_key(seed, epoch), "seq_id", "start_pos"], "example_no")
 
 
-def deal_examples(shuffled: DataFrame, n_workers: int, per_worker: int) -> DataFrame:
-    """Add ``round_no`` and ``worker_no``, dealing ``per_worker`` examples to each worker in turn."""
-    hand = F.expr(f"example_no div {per_worker}")
+def deal_examples(shuffled: DataFrame, n_workers: int, schedule: Schedule) -> DataFrame:
+    """Add ``round_no`` and ``worker_no``, dealing one batch to each worker in turn."""
+    batch_no = F.expr(f"example_no div {schedule.batch_size}")
     return shuffled.withColumns(
         {
-            "round_no": F.expr(f"example_no div {per_worker * n_workers}"),
-            "worker_no": (hand % n_workers).cast("int"),
+            "round_no": F.expr(f"example_no div {n_workers * schedule.examples_per_worker}"),
+            "worker_no": (batch_no % n_workers).cast("int"),
         }
     )
 

@@ -10,19 +10,23 @@ from wordloom.operators.windows import complete_windows
 from wordloom.settings import WindowShape
 
 
-def feature_stats(lines: DataFrame, lexicon: Lexicon, shape: WindowShape = WindowShape()) -> DataFrame:
-    """Per ``(slot, dim)``: count, mean, population deviation and range of the values, and their offset.
+def feature_stats(
+    lines: DataFrame, lexicon: Lexicon, shape: WindowShape = WindowShape()
+) -> DataFrame:
+    """Per ``(slot, dim)``: the values' count, mean, population deviation, range and encoding.
 
     A value depends only on its token and slot. The windows are therefore reduced to a count per
     token and slot, and each vector is weighted by it. The deviation takes a second pass around the
     mean, which unlike a sum of squares stays accurate for large values.
     """
-    slots = complete_windows(lines, lexicon, shape).select(F.posexplode("tokens").alias("slot", "token"))
+    windows = complete_windows(lines, lexicon, shape)
+    slots = windows.select(F.posexplode("tokens").alias("slot", "token"))
     uses = slots.groupBy("token", "slot").count()
     weighted = lexicon.lookup(shape.dim, vector=F.slice("vector", 1, shape.dim)).attach(uses)
     values = weighted.select("slot", "count", F.posexplode("vector").alias("dim", "value"))
 
     count, value, mean = F.col("count"), F.col("value"), F.col("mean")
+    deviation = value - mean
     means = values.groupBy("slot", "dim").agg((F.sum(count * value) / F.sum(count)).alias("mean"))
     offset = constant(slot_encodings(shape), "array<array<double>>")[F.col("slot")][F.col("dim")]
     return (
@@ -32,7 +36,7 @@ def feature_stats(lines: DataFrame, lexicon: Lexicon, shape: WindowShape = Windo
         .agg(
             F.sum(count).alias("n_values"),
             (mean + offset).alias("mean_value"),
-            F.sqrt(F.sum(count * (value - mean) * (value - mean)) / F.sum(count)).alias("stddev_value"),
+            F.sqrt(F.sum(count * deviation * deviation) / F.sum(count)).alias("stddev_value"),
             (F.min(value) + offset).alias("min_value"),
             (F.max(value) + offset).alias("max_value"),
             offset.alias("position_value"),

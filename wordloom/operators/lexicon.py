@@ -70,5 +70,6 @@ def lookup_embeddings(lines: DataFrame, lexicon: Lexicon, with_vectors: bool = T
     found = {"width": F.col("width"), "checksum": vector_checksum(vector)}
     if with_vectors:
         found["vector"] = vector
-    attached = lexicon.lookup(with_vectors * lexicon.mean_width, **found).attach(lines.distinct(), "left")
+    table = lexicon.lookup(with_vectors * lexicon.mean_width, **found)
+    attached = table.attach(lines, "left", arrange=lambda rows: rows.distinct())
     return attached.select(*lines.columns, *found)

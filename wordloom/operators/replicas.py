@@ -32,10 +32,10 @@ def average_parameters(replicas: DataFrame) -> DataFrame:
 
 
 def replica_drift(replicas: DataFrame) -> DataFrame:
-    """Per worker and round: its missing and broken cells, and its distance from the cells' means."""
+    """Per worker and round: its missing and broken cells, and its distance from the mean."""
     cells = _distinct_cells(replicas.select(*_CELL, "worker_no", "weight"))
     finite = F.when(is_finite(F.col("weight")), F.col("weight"))
-    # A cell has one row per worker. Its lowest worker stands for it when a round's cells are counted.
+    # A cell has one row per worker. That of its lowest worker stands for it in the count of cells.
     cell = Window.partitionBy(*_CELL)
     compared = cells.select(
         *_ROUND,

@@ -76,7 +76,7 @@ def epoch_summary(counted: DataFrame) -> DataFrame:
 
 
 def loss_curve(counted: DataFrame, block_size: int = 10) -> DataFrame:
-    """Each run's score per block of iterations, with the previous score, the best, and examples seen.
+    """Each run's score per block of iterations, its previous and best score, and examples seen.
 
     One run may hold most reports, so no window spans a run's blocks. Running values are taken
     within stretches of the run, and what earlier stretches carry over is joined to them.

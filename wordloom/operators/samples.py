@@ -18,7 +18,7 @@ def filter_width(rows: DataFrame, dim: int, check: str = "all") -> DataFrame:
 
 
 def slice_windows(rows: DataFrame, shape: WindowShape = WindowShape()) -> DataFrame:
-    """Replace each row by its runs of ``size`` consecutive ``vectors``, with their ``start_pos``."""
+    """Replace each row by its runs of ``size`` consecutive ``vectors``, with a ``start_pos``."""
     last_start = F.size("vectors") - shape.size
     samples = F.transform(
         F.sequence(F.lit(0), last_start, F.lit(shape.step)),

@@ -64,8 +64,8 @@ class EmbeddingTable:
 
     def create(self, embeddings: DataFrame) -> None:
         """Start the table anew from ``(token, vector)``."""
+        first = never_updated(embeddings).withColumn("replaced", F.lit(None).cast("array<double>"))
         with self._folder.publish() as version:
-            first = never_updated(embeddings).withColumn("replaced", F.lit(None).cast("array<double>"))
             first.write.parquet(f"{version}/vectors")
 
     def merge(self, updates: DataFrame) -> None:
@@ -114,13 +114,14 @@ def affected_windows(
             F.when(old.isNotNull(), checksum_shares(old, shape)).alias("old"),
         )
     )
-    blocks = gather_blocks(_near_touched_keys(with_blocks(lines, shape.size), lexicon))
+    blocked = _near_touched_keys(with_blocks(lines, shape.size), lexicon)
     found = {
         "touched": F.col("touched"),
         "old": F.col("old"),
         "new": checksum_shares(F.col("vector"), shape),
     }
-    known = lexicon.lookup(2 * shape.size, **found).attach(blocks).drop("token")
+    parts = lexicon.lookup(2 * shape.size, **found)
+    known = parts.attach(blocked, arrange=gather_blocks).drop("token")
     windows = cut_windows(known, shape.size, shape.step).where(F.array_contains("touched", True))
     is_added = F.exists("old", F.isnull)
     return windows.select(

@@ -1,12 +1,13 @@
 """Lookups into a table with unique keys, from rows whose keys may be heavily skewed."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from wordloom.plans.lineage import checkpoint
-from wordloom.plans.parallelism import task_count
 
 BROADCAST_LIMIT_SETTING = "spark.wordloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 << 20
@@ -24,15 +25,27 @@ def can_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= broadcast_limit(spark)
 
 
-def frequent_keys(rows: DataFrame, key: str, n_shares: int) -> DataFrame:
-    """The keys that hold more than one of ``n_shares`` equal shares of the rows.
+def broadcast_budgets(rows: DataFrame, key: str) -> DataFrame:
+    """``(key, budget)``: each key's share of the rows, as that share of the broadcast limit.
 
-    There are fewer than ``n_shares`` of them. Columns: ``key_hash``, and ``n_shares``, the shares
-    that the key holds, rounded up.
+    The budgets add up to the limit, so the keys whose data fits their budget can be broadcast
+    together. They are the frequent ones: at the default limit, a key with a kilobyte of data is
+    among them as soon as it is in four rows of a million.
     """
-    counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
-    shares = F.col("count") / counts.agg(F.sum("count")).scalar() * n_shares
-    return counts.select("key_hash", F.ceil(shares).alias("n_shares")).where("n_shares > 1")
+    counts = rows.groupBy(key).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    return counts.select(key, (share * broadcast_limit(rows.sparkSession)).alias("budget"))
+
+
+def _variable_bytes(value: Column, data_type: DataType) -> Column:
+    """The bytes that strings and arrays of numbers add to a row."""
+    if isinstance(data_type, StructType):
+        return sum(_variable_bytes(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, StringType):
+        return 2 * F.zeroifnull(F.octet_length(value)).cast("bigint")
+    if isinstance(data_type, ArrayType):
+        return 8 * F.zeroifnull(F.array_size(value)).cast("bigint")
+    return F.lit(0)
 
 
 class LookupTable(NamedTuple):
@@ -46,24 +59,36 @@ class LookupTable(NamedTuple):
         """The same table computed once, for jobs that join to it many times."""
         return self._replace(table=checkpoint(self.table))
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table; ``how`` is "inner", "left", "left_semi" or "left_anti".
-
-        A table within the broadcast limit is broadcast. A larger one is joined by a shuffle in
-        which each key that would overfill a task is spread over as many tasks as it needs. Copies
-        of one row stay together, so callers collapse them first.
-        """
-        spark, key = rows.sparkSession, self.key
-        if can_broadcast(spark, self.max_bytes):
-            return rows.join(F.broadcast(self.table), key, how)
-
-        hot = F.broadcast(frequent_keys(rows, key, task_count(spark)))
-        n_salts = F.coalesce("n_shares", F.lit(1))
+    def attach(
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add the table's columns to ``arrange(rows)`` by an "inner" or "left" join.
 
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("key_hash", F.xxhash64(key)).join(hot, "key_hash", "left")
-            return marked.select(*side.columns, salt.alias("salt"))
+        A table within the broadcast limit is broadcast whole. Of a larger one, only the keys that
+        fit their ``broadcast_budgets`` are. The rows with other keys are few and free of skew, and
+        only they are shuffled to meet the rest of the table. That reads ``rows`` three times.
 
-        probes = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
-        copies = salted(self.table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return probes.join(copies, [key, "salt"], how).drop("salt")
+        ``arrange`` is the caller's own shuffle, which must pass further columns through. It runs
+        once and before any broadcast data is added, so that data is never shuffled.
+        """
+        key = self.key
+        if can_broadcast(rows.sparkSession, self.max_bytes):
+            return arrange(rows).join(F.broadcast(self.table), key, how)
+
+        values = self.table.drop(key).columns
+        entries = checkpoint(self.table.select(key, F.struct(F.lit(True), *values).alias("entry")))
+        n_bytes = ROW_BYTES + _variable_bytes(F.struct(key, "entry"), entries.schema)
+        budgeted = broadcast_budgets(rows, key).join(entries, key, "left")
+        fitting = budgeted.where(n_bytes <= F.col("budget"))
+        frequent = F.broadcast(checkpoint(fitting.select(key, F.col("entry").alias("shared"))))
+
+        rare_rows = rows.join(frequent, key, "left_anti").join(entries, key, how)
+        frequent_rows = rows.join(frequent, key, "left_semi")
+        together = arrange(rare_rows.unionByName(frequent_rows, allowMissingColumns=True))
+        joined, entry = together.join(frequent, key, "left"), F.coalesce("shared", "entry")
+        matched = joined if how == "left" else joined.where(entry.isNotNull())
+        found = [entry[name].alias(name) for name in values]
+        return matched.select(key, *rows.drop(key).columns, *found)

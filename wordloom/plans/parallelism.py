@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordloom.sources.storage import Location
 
 _SMALL_BYTES_PER_CORE = 32 << 20
+_MAX_SMALL_FILES = 64
 
 
 def task_count(spark: SparkSession) -> int:
@@ -18,17 +19,19 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(scanned: DataFrame) -> DataFrame:
-    """Give every core a share of a small input, and leave a large one unshuffled.
-
-    A Parquet row group is read by a single task, and a small input has fewer than there are cores.
-    """
-    spark, files = scanned.sparkSession, scanned.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(files) < cores:
-        return scanned
+def _has_small_input(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from files too small to keep all cores busy when split by size."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if not 0 < len(files) <= _MAX_SMALL_FILES:
+        return False
     n_bytes = sum(Location(spark, unquote(file)).size() for file in files)
-    return scanned.repartition(cores) if n_bytes < cores * _SMALL_BYTES_PER_CORE else scanned
+    return n_bytes < spark.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small input before heavy work; don't shuffle a large one."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if _has_small_input(rows) else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:

@@ -43,7 +43,7 @@ class Schedule:
     """How training by parameter averaging is paced.
 
     A worker is one replica of the model, not an executor: a task steps many of them in turn, so
-    the trained weights do not depend on the size of the cluster.
+    the size of the cluster affects the trained weights only by rounding.
 
     Attributes:
         batch_size: Examples in one Adam step of one worker.
@@ -79,6 +79,10 @@ class Schedule:
         return 8 * max(1, math.ceil(math.sqrt(n_examples / self.examples_per_worker) / 5))
 
 
+# Averaging only every 32 steps gives a pass several times the optimizer steps in fewer Spark jobs.
+LOCAL_STEPS = Schedule(batch_size=64, local_steps=32)
+
+
 @dataclass(frozen=True)
 class Decoding:
     """When a generated sentence ends: after a stop word, or at ``max_words`` new words."""

@@ -63,7 +63,8 @@ def parse_spaced_lines(lines: DataFrame, dim: int) -> DataFrame:
     key = F.substring_index(line, " ", 1)
     rest = F.substr(line, F.length(key) + 1)
     items = F.array_join(F.array_remove(F.split(rest, "[ ,]"), ""), ",")
-    converts = ~line.contains("\t") & (key != "") & (count_items(items) == dim) & is_number_list(items)
+    is_spaced = ~line.contains("\t") & (key != "")
+    converts = is_spaced & (count_items(items) == dim) & is_number_list(items)
     return lines.where(converts).withColumns({"token": key, "vector": parse_numbers(items)})
 
 

@@ -14,14 +14,17 @@ class Location:
         return self._files.exists(self._path)
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it is missing."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        """The sorted names in this folder, less the hidden ones; none if it is missing."""
+        return sorted(self._entries())
 
     def size(self) -> int:
-        """The bytes in this file or below this folder; 0 if it is missing."""
-        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+        """The bytes in this file, or in the files that ``names`` lists."""
+        return sum(entry.getLen() for entry in self._entries().values())
+
+    def _entries(self) -> dict:
+        listed = self._files.listStatus(self._path) if self.exists() else []
+        named = {entry.getPath().getName(): entry for entry in listed}
+        return {name: entry for name, entry in named.items() if not name.startswith(".")}
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

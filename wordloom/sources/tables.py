@@ -43,9 +43,9 @@ def read_table_stream(
     return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(inbox)
 
 
-def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A few rows that are at hand, such as a job's summary, as a table that needs no Python task."""
+def small_table(spark: SparkSession, rows: list[tuple] | list[dict], schema: str) -> DataFrame:
+    """A few rows at hand, such as a job's summary, as a table that needs no Python task."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(fields))
-    return spark.createDataFrame(table, fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    columns = {name: [record[name] for record in records] for name in fields.names}
+    return spark.createDataFrame(pa.table(columns, to_arrow_schema(fields)), fields)

@@ -55,21 +55,20 @@ def finished_runs(token_lines: DataFrame, span: int) -> DataFrame:
         borders = np.flatnonzero(np.diff(whole & ~whole_before, prepend=False, append=False))
         stretches = [slice(first, end + span - 1) for first, end in borders.reshape(-1, 2)]
         if stretches:
-            rows = [(seq_id, first_pos + part.start, tokens[part], hours[part]) for part in stretches]
+            rows = [(seq_id, first_pos + at.start, tokens[at], hours[at]) for at in stretches]
             yield pd.DataFrame(rows, columns=[*BLOCK_KEY, "tokens", "hours"])
 
     by_block = with_blocks(thin_out(lines, ["seq_id", "pos"]), span).groupBy(*BLOCK_KEY)
-    return by_block.applyInPandasWithState(advance, _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
+    return by_block.applyInPandasWithState(
+        advance, _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout
+    )
 
 
-def stretch_lines(stretches: DataFrame, n_tasks: int | None = None) -> DataFrame:
+def stretch_lines(stretches: DataFrame) -> DataFrame:
     """A batch of ``finished_runs`` as ``(seq_id, block, pos, token, hour_no)``.
 
     Every stretch is a block of its own, so the batch operators on blocks cut exactly the new runs.
-    With ``n_tasks`` the blocks are partitioned for those operators while they are still compact.
     """
-    if n_tasks:
-        stretches = stretches.repartition(n_tasks, *BLOCK_KEY)
     lines = stretches.select(*BLOCK_KEY, F.posexplode(F.arrays_zip("tokens", "hours")))
     return lines.select(
         *BLOCK_KEY,

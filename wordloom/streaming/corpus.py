@@ -10,8 +10,8 @@ from wordloom.model.scoring import example_sums, measure, score_windows
 from wordloom.model.training import train_model
 from wordloom.operators.lexicon import Lexicon
 from wordloom.operators.windows import embed_blocks, window_parts
-from wordloom.plans.parallelism import task_count
-from wordloom.settings import Schedule, WindowShape
+from wordloom.settings import LOCAL_STEPS, Schedule, WindowShape
+from wordloom.sources.metrics_files import write_training_log
 from wordloom.sources.model_store import ModelStore
 from wordloom.sources.tables import small_table
 from wordloom.sources.versions import BatchTable, UpsertTable
@@ -51,7 +51,7 @@ class WindowStream(StreamJob):
         return finished_runs(rows, self._shape.size)
 
     def apply(self, news: DataFrame, batch_id: int) -> None:
-        blocks = stretch_lines(news, task_count(self.spark)).drop("hour_no")
+        blocks = stretch_lines(news).drop("hour_no")
         self._table.add(embed_blocks(blocks, self._parts, self._shape), batch_id)
 
     def result(self) -> DataFrame:
@@ -87,7 +87,7 @@ class CoverageStream(StreamJob):
 
 
 class LossStream(StreamJob):
-    """Scores each example once it is whole, and keeps loss and accuracy by the day of its last line."""
+    """Scores each example once it is whole, and sums up by the day of its last line."""
 
     source_table = "token_lines"
 
@@ -132,7 +132,7 @@ class TrainingStream(StreamJob):
         output_dir: str,
         model: Model,
         feed: VectorFeed,
-        schedule: Schedule = Schedule(),
+        schedule: Schedule = LOCAL_STEPS,
     ):
         super().__init__(spark, output_dir)
         self._first_model, self._feed, self._schedule = model, feed, schedule
@@ -156,21 +156,29 @@ class TrainingStream(StreamJob):
             before, after = measure(examples, self._feed, model, trained)
         finally:
             examples.unpersist()
-        row = (batch_id, after.n_examples, after.n_labels, len(history), trained.step, before.loss, after.loss)
+        row = {
+            "batch_id": batch_id,
+            "n_examples": after.n_examples,
+            "n_labels": after.n_labels,
+            "n_rounds": len(history),
+            "adam_step": trained.step,
+            "loss_before": before.loss,
+            "loss_after": after.loss,
+        }
         schema = (
             "batch_id bigint, n_examples bigint, n_labels bigint, n_rounds bigint,"
             " adam_step bigint, loss_before double, loss_after double"
         )
-        # Training repeats exactly, so a replay after a stop between these two finds its row valid.
+        # Training repeats exactly, so a replay after a stop before the save finds these valid.
+        write_training_log(self.spark, history, f"{self.output_dir}/metrics/batch={batch_id}")
         self._log.add(small_table(self.spark, [row], schema), batch_id)
         save_model(self.store, trained, history, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        """One row per batch. ``loss_before`` is measured on text that the model had not yet seen."""
+        """One row per batch. ``loss_before`` is that on text which the model had not yet seen."""
         return self._log.read()
 
 
 def _new_examples(news: DataFrame, model: Model, feed: VectorFeed) -> DataFrame:
-    spark = news.sparkSession
-    blocks = stretch_lines(news, task_count(spark))
-    return feed.examples_of_blocks(blocks, model.class_table(spark), model.shape)
+    labels = model.class_table(news.sparkSession)
+    return feed.examples_of_blocks(stretch_lines(news), labels, model.shape)

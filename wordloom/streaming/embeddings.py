@@ -16,7 +16,7 @@ def _newest_per_key(rows: DataFrame) -> DataFrame:
 
 
 class EmbeddingStream(StreamJob):
-    """Upserts each batch's valid updates, so that the one issued last wins, and sets the rest aside.
+    """Upserts each batch's valid updates, the one issued last winning, and sets the rest aside.
 
     ``embeddings``, as ``(token, vector)``, start the table of a folder that has none yet.
     """

@@ -26,7 +26,7 @@ class StreamJob(ABC):
         self.output_dir = output_dir
 
     def start(self, rows: DataFrame, **trigger) -> StreamingQuery:
-        """Start or restart on a streaming DataFrame; ``trigger`` is as in ``writeStream.trigger``."""
+        """Start or restart on a stream; ``trigger`` is as in ``writeStream.trigger``."""
         writer = self.track(rows).writeStream.foreachBatch(self._apply_once)
         writer = writer.option("checkpointLocation", f"{self.output_dir}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()

@@ -14,6 +14,7 @@ from wordloom.streaming.job import StreamJob, thin_out
 
 # 2^6 consecutive iterations of a run share one state entry.
 _STRETCH_BITS = 6
+_STATE = "reports binary"
 
 
 def _changed_rounds(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState):
@@ -51,7 +52,7 @@ class MetricsStream(StreamJob):
         last = thin_out(reports, list(REPORT_KEY), highest="report_id")
         stretches = last.withColumn("stretch", F.shiftright("iteration", _STRETCH_BITS))
         return stretches.groupBy("run_id", "stretch").applyInPandasWithState(
-            _changed_rounds, stretches.schema, "reports binary", "append", GroupStateTimeout.NoTimeout
+            _changed_rounds, stretches.schema, _STATE, "append", GroupStateTimeout.NoTimeout
         )
 
     def apply(self, news: DataFrame, batch_id: int) -> None:

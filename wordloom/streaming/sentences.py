@@ -10,7 +10,7 @@ from wordloom.streaming.job import StreamJob, thin_out
 
 
 class SentenceStream(StreamJob):
-    """Continues each prompt id once, however often it arrives, and appends the answer to a table."""
+    """Continues each prompt id once, however often it arrives, and stores the answer."""
 
     source_table = "prompts"
 
