@@ -76,8 +76,9 @@ def test_only_one_configured_mode_is_accepted(config, capsys):
     with pytest.raises(SystemExit):
         cli.main(["train", config, "--local", "--hdfs"])
     assert "not allowed with" in capsys.readouterr().err
-    with pytest.raises(ValueError, match=r"paths\.s3"):
+    with pytest.raises(SystemExit):
         cli.main(["train", config, "--s3"])
+    assert "no section [paths.s3]" in capsys.readouterr().err
 
 
 def test_the_example_configuration_shows_the_defaults():

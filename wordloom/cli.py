@@ -43,7 +43,13 @@ STREAM_JOBS = _jobs_in(streams)
 
 
 def main(argv: list[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if "config" in arguments:
+        try:
+            arguments.config = AppConfig.from_toml(arguments.config.read_text(), arguments.mode)
+        except (OSError, TypeError, ValueError) as error:
+            parser.error(f"cannot use {arguments.config}: {error}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wordloom").setLevel(logging.INFO)
     result = arguments.command(build_session(), arguments)
@@ -54,13 +60,12 @@ def main(argv: list[str] | None = None) -> None:
 
 
 def _from_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    config = AppConfig.from_toml(arguments.config.read_text(), arguments.mode)
     if arguments.prompts:
         prompts = spark.read.parquet(arguments.prompts)
     else:
         numbered = list(enumerate(arguments.prompt))
         prompts = small_table(spark, numbered, "prompt_id bigint, prompt string")
-    return arguments.job(spark, config, prompts)
+    return arguments.job(spark, arguments.config, prompts)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

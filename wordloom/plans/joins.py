@@ -54,10 +54,13 @@ class LookupTable(NamedTuple):
     table: DataFrame
     key: str
     max_bytes: int
+    is_checkpointed: bool = False
 
     def checkpointed(self) -> "LookupTable":
         """The same table computed once, for jobs that join to it many times."""
-        return self._replace(table=checkpoint(self.table))
+        if self.is_checkpointed:
+            return self
+        return self._replace(table=checkpoint(self.table), is_checkpointed=True)
 
     def attach(
         self,
@@ -78,8 +81,9 @@ class LookupTable(NamedTuple):
         if can_broadcast(rows.sparkSession, self.max_bytes):
             return arrange(rows).join(F.broadcast(self.table), key, how)
 
-        values = self.table.drop(key).columns
-        entries = checkpoint(self.table.select(key, F.struct(F.lit(True), *values).alias("entry")))
+        table = self.checkpointed().table
+        values = table.drop(key).columns
+        entries = table.select(key, F.struct(F.lit(True), *values).alias("entry"))
         n_bytes = ROW_BYTES + _variable_bytes(F.struct(key, "entry"), entries.schema)
         budgeted = broadcast_budgets(rows, key).join(entries, key, "left")
         fitting = budgeted.where(n_bytes <= F.col("budget"))

@@ -13,6 +13,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
+    def matches_anything(self) -> bool:
+        """Whether anything exists that fits this path as a glob pattern."""
+        return bool(self._files.globStatus(self._path))
+
     def names(self) -> list[str]:
         """The sorted names in this folder, less the hidden ones; none if it is missing."""
         return sorted(self._entries())

@@ -44,7 +44,7 @@ class VersionedFolder:
         return [Version(int(name[1:].split("-")[0]), f"{self.path}/{name}") for name in names]
 
     def has(self, number: int) -> bool:
-        return any(version.number == number for version in self.versions())
+        return Location(self.spark, f"{self.path}/_committed/v{number:012d}-*").matches_anything()
 
     def current(self) -> Version:
         """The newest committed version."""
@@ -70,7 +70,7 @@ class VersionedFolder:
 
 def resolve(spark: SparkSession, path: str) -> str:
     """The current version of a versioned folder; any other path as it is."""
-    versions = VersionedFolder(spark, path).versions()
+    versions = Location(spark, path).is_folder() and VersionedFolder(spark, path).versions()
     return versions[-1].path if versions else path
 
 
