@@ -8,13 +8,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, broadcast_limit, rows_of, session_settings
+from tests.helpers import assert_same_rows, broadcast_limit, lexicon_of, rows_of, session_settings
 from wordloom.jobs import corpus, embeddings, examples, generation, monitoring, windows
 from wordloom.operators.blocks import gather_blocks, with_blocks
+from wordloom.operators.windows import embedded_windows
 from wordloom.plans.joins import LookupTable, broadcast_budgets
 from wordloom.plans.lineage import shared_folder
 from wordloom.plans.numbering import number_rows
 from wordloom.plans.reduce import partial_sum, tree_sum
+from wordloom.sources.token_files import read_tokens
 
 STATIC_PLAN = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 40}
 
@@ -37,6 +39,12 @@ def test_windows_shuffle_the_corpus_once_without_vectors_or_python(spark, small_
     assert not re.search("Python|Arrow", plan)
 
 
+def test_the_single_sequence_of_token_files_is_shuffled_once(spark, tmp_path, capsys):
+    (tmp_path / "tokens.txt").write_text("a\n" * 20)
+    lines, lexicon = read_tokens(spark, str(tmp_path)), lexicon_of(spark, {"a": [1.0]})
+    assert plan_of(embedded_windows(lines, lexicon), capsys).count("Exchange hash") == 1
+
+
 def test_a_large_lexicon_adds_no_shuffle_of_the_whole_corpus(spark, small_dir, capsys):
     with broadcast_limit(spark, 20_000):
         plan = plan_of(windows.embedded_windows(spark, small_dir, with_vectors=True), capsys)
@@ -87,7 +95,8 @@ def test_a_large_lookup_spreads_hot_keys_and_loses_no_row(spark, how):
 
 def test_rows_are_numbered_across_partitions(spark):
     with session_settings(spark, STATIC_PLAN):
-        numbered = number_rows(spark.range(500), [F.desc("id")], "number", F.col("id"), "running")
+        falling = spark.range(500).orderBy(F.desc("id"))
+        numbered = number_rows(falling, "number", F.col("id"), "running")
     expected = [(499 - n, n, sum(range(499 - n, 500))) for n in range(500)]
     assert_same_rows(numbered.rows, expected)
     assert (numbered.n_rows, numbered.weight) == (500, sum(range(500)))

@@ -12,6 +12,7 @@ from wordloom.jobs import examples, inputs
 from wordloom.jobs.sql import statement
 from wordloom.operators.daily_windows import DailyWindows
 from wordloom.operators.updates import EmbeddingTable
+from wordloom.plans.parallelism import task_count
 from wordloom.sources.model_store import ModelStore
 from wordloom.sources.tables import read_table
 from wordloom.sources.versions import UpsertTable, VersionedFolder, read_stored_table, resolve
@@ -103,11 +104,14 @@ def test_shards_hold_every_example_once_in_a_repeatable_mixed_order(spark, small
     followed = sum((a.seq_id, a.start_pos + 1) == b[:2] for a, b in zip(rows, rows[1:]))
     assert followed < len(rows) / 100
 
-    many_ranges = {"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.enabled": False}
-    with session_settings(spark, many_ranges):
+    n_ranges = task_count(spark) + 3
+    with session_settings(spark, {"spark.sql.shuffle.partitions": n_ranges}):
         again = examples.shard_examples(spark, small_dir, str(tmp_path))
     assert again.orderBy("example_no").collect() == rows
     assert read_stored_table(spark, str(tmp_path)).count() == len(rows)
-    shard = sorted(Path(resolve(spark, str(tmp_path)), "worker_no=3").glob("*.parquet"))
-    stored = [n for path in shard for n in pq.read_table(path)["example_no"].to_pylist()]
-    assert len(shard) == 5 and stored == [row.example_no for row in rows if row.worker_no == 3]
+    folder = Path(resolve(spark, str(tmp_path)))
+    assert len({path.name for path in folder.glob("*/*.parquet")}) == n_ranges
+    for worker_no in range(8):
+        shard = sorted(folder.glob(f"worker_no={worker_no}/*.parquet"))
+        stored = [n for path in shard for n in pq.read_table(path)["example_no"].to_pylist()]
+        assert stored == [row.example_no for row in rows if row.worker_no == worker_no]

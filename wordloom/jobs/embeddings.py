@@ -24,8 +24,7 @@ def embedding_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and corpus lines of each vector width, which shows up mixed widths."""
-    lines, embeddings = inputs.corpus_lines(spark, data_dir), inputs.embeddings(spark, data_dir)
-    return embedding_care.width_profile(lines, embeddings, WindowShape.dim)
+    return embedding_care.width_profile(*inputs.corpus(spark, data_dir), WindowShape.dim)
 
 
 def index_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

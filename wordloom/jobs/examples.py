@@ -9,7 +9,7 @@ from wordloom.jobs import inputs
 from wordloom.operators import examples
 from wordloom.operators.feature_stats import feature_stats
 from wordloom.operators.samples import filter_width, slice_windows
-from wordloom.plans.lineage import checkpoint, fresh_path
+from wordloom.plans.lineage import fresh_path
 from wordloom.plans.parallelism import spread
 from wordloom.settings import Schedule, WindowShape
 from wordloom.sources.tables import read_table
@@ -34,7 +34,7 @@ def shard_examples(
     A shard is the folder ``worker_no=<n>``, whose files hold its examples in order by file name.
     """
     schedule = Schedule()
-    tokens = checkpoint(examples.example_tokens(*inputs.corpus(spark, data_dir)))
+    tokens = examples.example_tokens(*inputs.corpus(spark, data_dir))
     shuffled = examples.shuffle_examples(tokens, schedule.seed).rows
     dealt = examples.deal_examples(shuffled, n_workers, schedule)
     in_order = dealt.sortWithinPartitions("worker_no", "example_no")
@@ -46,12 +46,9 @@ def encoded_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_stats(*inputs.corpus(spark, data_dir))
 
 
-def _vector_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "vector_rows"))
-
-
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slice_windows(filter_width(_vector_rows(spark, data_dir), _DIM, check="first"))
+    rows = read_table(spark, data_dir, "vector_rows")
+    return spread(slice_windows(filter_width(rows, _DIM, check="first")))
 
 
 def add_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +57,8 @@ def add_positions(spark: SparkSession, data_dir: str) -> DataFrame:
         positions.add_positions(F.col("vectors")),
         lambda vector: F.transform(vector, lambda value: F.round(value, 9)),
     )
-    return _vector_rows(spark, data_dir).select("row_id", rounded.alias("encoded"))
+    rows = spread(read_table(spark, data_dir, "vector_rows"))
+    return rows.select("row_id", rounded.alias("encoded"))
 
 
 def slice_samples(spark: SparkSession, data_dir: str, with_vectors: bool = False) -> DataFrame:

@@ -73,7 +73,7 @@ class Model:
         """The model in a table of cells and a table of classes."""
         class_table, layout = _collect_classes(classes, shape, hidden)
         columns = weights.select(*CELL_COLUMNS, *STATE_COLUMNS, "adam_step")
-        stored = _collect_at_most(columns, _max_cells(weights.sparkSession))
+        stored = _collect_if_small(columns, _max_cells(weights.sparkSession))
         places = _places(stored, layout, class_table["class_no"])
         size = max(layout.n_params(), places.max(initial=0) + 1)
         state, steps = np.zeros((3, size)), np.full(size, _ABSENT)
@@ -117,21 +117,20 @@ def _max_cells(spark: SparkSession) -> int:
     return broadcast_limit(spark) // (8 * len(STATE_COLUMNS))
 
 
-def _collect_at_most(rows: DataFrame, max_rows: int) -> pa.Table:
-    table = rows.limit(max(max_rows, 0) + 1).toArrow()
-    if len(table) > max_rows:
+def _collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table:
+    if rows.count() > max_rows:
         raise ValueError(
             f"the model is too large to broadcast: raise {BROADCAST_LIMIT_SETTING}, or train it"
             " with wordloom.model.full_vocabulary, whose output layer stays distributed"
         )
-    return table
+    return rows.toArrow()
 
 
 def _collect_classes(
     classes: DataFrame, shape: WindowShape, hidden: int
 ) -> tuple[pa.Table, Layout]:
     room = _max_cells(classes.sparkSession) - Layout(shape.dim, hidden, 0).n_params()
-    table = _collect_at_most(classes.select("token", "class_no"), room // (hidden + 1))
+    table = _collect_if_small(classes.select("token", "class_no"), room // (hidden + 1))
     if len(table) == 0 or len(table["class_no"].unique()) < len(table):
         raise ValueError("a model needs at least one class, and a different class_no for each")
     return table.sort_by("class_no").combine_chunks(), Layout(shape.dim, hidden, len(table))

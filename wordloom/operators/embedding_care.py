@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import line_token, line_token_id
+from wordloom.operators.bitmaps import position_bitmaps
 from wordloom.operators.lexicon import Lexicon
 from wordloom.operators.vocabulary import token_counts
 from wordloom.sources.embedding_files import valid_lines
@@ -25,17 +26,14 @@ def key_conflicts(embedding_lines: DataFrame) -> DataFrame:
     return by_key.where(F.col("n_lines") > 1)
 
 
-def width_profile(lines: DataFrame, embeddings: DataFrame, dim: int) -> DataFrame:
+def width_profile(lines: DataFrame, lexicon: Lexicon, dim: int) -> DataFrame:
     """Per vector width: its keys, the corpus lines that use them, and how it fits ``dim``."""
-    keys = embeddings.select("token", "width")
     width = F.col("width")
+    bitmaps = position_bitmaps(lexicon.lookup(width=width).attach(lines), "width")
+    n_lines = bitmaps.groupBy(width).agg(F.sum(F.bit_count("present")).alias("n_lines"))
+    n_keys = lexicon.table.groupBy(width).agg(F.count("*").alias("n_keys"))
     fit = F.when(width < dim, "narrow").when(width > dim, "wide").otherwise("exact")
-    return (
-        keys.join(token_counts(lines), "token", "left")
-        .groupBy("width")
-        .agg(F.count("*").alias("n_keys"), F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"))
-        .withColumn("fit", fit)
-    )
+    return n_keys.join(n_lines, "width", "left").fillna(0).withColumn("fit", fit)
 
 
 def prune(lines: DataFrame, lexicon: Lexicon, dim: int) -> DataFrame:

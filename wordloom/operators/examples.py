@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from wordloom.functions.positions import add_positions, checksum_shares
 from wordloom.functions.vectors import window_features
 from wordloom.operators.blocks import cut_windows, gather_blocks, with_blocks
+from wordloom.operators.coverage import example_starts
 from wordloom.operators.lexicon import Lexicon
 from wordloom.operators.vocabulary import index_vocabulary
 from wordloom.operators.windows import sum_of_shares
+from wordloom.plans.joins import ROW_BYTES, can_broadcast
+from wordloom.plans.lineage import checkpoint
 from wordloom.plans.numbering import Numbered, number_rows
+from wordloom.plans.parallelism import task_count
 from wordloom.settings import Schedule, WindowShape
 
 
@@ -81,7 +85,11 @@ def random_key(seed: int, epoch: int = 0) -> Column:
 
 def shuffle_examples(examples: DataFrame, seed: int, epoch: int = 0) -> Numbered:
     """Add ``example_no``: the place in a random order that is the same however rows are stored."""
-    return number_rows(examples, [random_key(seed, epoch), "seq_id", "start_pos"], "example_no")
+    key, n_ranges = random_key(seed, epoch), task_count(examples.sparkSession)
+    # The keys are uniform, so equal ranges of them are even without a pass to sample the borders.
+    range_no = F.shiftright((F.shiftright(key, 32) + 2**31) * n_ranges, 32).cast("int")
+    ranges = examples.repartitionById(n_ranges, range_no)
+    return number_rows(ranges.sortWithinPartitions(key, "seq_id", "start_pos"), "example_no")
 
 
 def deal_examples(shuffled: DataFrame, n_workers: int, schedule: Schedule) -> DataFrame:
@@ -95,18 +103,28 @@ def deal_examples(shuffled: DataFrame, n_workers: int, schedule: Schedule) -> Da
     )
 
 
-def sample_examples(examples: DataFrame, n_examples: int, size: int, seed: int = 0) -> DataFrame:
-    """A uniform, repeatable sample of exactly ``size`` of the ``n_examples`` examples, or all.
+def sample_example_blocks(
+    lines: DataFrame, lexicon: Lexicon, shape: WindowShape, size: int, seed: int = 0
+) -> tuple[DataFrame, int]:
+    """The lines of ``size`` uniformly drawn examples, a block for each, and the number of all.
 
-    The sample is the examples with the lowest random keys. A cut-off that about twice as many keys
-    pass comes first, so only those are sorted, and it is widened if too few happen to pass.
+    The draw is made among the examples' starts, so the corpus is scanned but never shuffled. It
+    takes the lowest random keys. A cut-off that about twice as many pass comes first, so that only
+    those are sorted, and is widened if too few happen to pass.
     """
-    key = random_key(seed)
+    starts, key = example_starts(lines, lexicon, shape), random_key(seed)
+    n_examples = starts.count()
     share = (2 * size + 64) / max(n_examples, 1)
     while share < 1:
-        candidates = examples.where(key < int((share - 0.5) * 2**64))
+        candidates = checkpoint(starts.where(key < int((share - 0.5) * 2**64)))
         if candidates.count() >= size:
-            examples = candidates
+            starts = candidates
             break
         share *= 2
-    return examples.orderBy(key, "seq_id", "start_pos").limit(size)
+
+    drawn = starts.orderBy(key, "seq_id", "start_pos").limit(size)
+    positions = F.explode(F.sequence("start_pos", F.col("start_pos") + shape.size))
+    wanted = drawn.select("seq_id", F.col("start_pos").alias("block"), positions.alias("pos"))
+    if can_broadcast(lines.sparkSession, size * (shape.size + 1) * ROW_BYTES):
+        wanted = F.broadcast(wanted)
+    return lines.join(wanted, ["seq_id", "pos"]), n_examples

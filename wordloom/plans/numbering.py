@@ -19,27 +19,20 @@ class Numbered(NamedTuple):
 
 
 def number_rows(
-    rows: DataFrame,
-    order: list[Column | str],
-    number_as: str,
-    weight: Column | None = None,
-    running_as: str | None = None,
+    ordered: DataFrame, number_as: str, weight: Column | None = None, running_as: str | None = None
 ) -> Numbered:
-    """Number the rows from 0, without gaps, in a total ``order``.
+    """Number from 0, without gaps, rows that are in order across their partitions.
 
-    The rows are range-sorted and checkpointed, which fixes the sampled range borders. One count
-    per range then tells each range where its numbers begin. With ``running_as`` the rows also get
-    the sum of the integer ``weight`` up to and including themselves.
+    ``orderBy`` gives such rows. They are checkpointed, which fixes its sampled range borders, and
+    one count per range then tells each range where its numbers begin. With ``running_as`` the rows
+    also get the sum of the integer ``weight`` up to and including themselves.
     """
-    ranged = checkpoint(
-        rows.orderBy(*order).withColumns(
-            {
-                "_range": F.spark_partition_id(),
-                "_serial": F.monotonically_increasing_id(),
-                "_weight": F.lit(0) if weight is None else weight,
-            }
-        )
-    )
+    marks = {
+        "_range": F.spark_partition_id(),
+        "_serial": F.monotonically_increasing_id(),
+        "_weight": F.lit(0) if weight is None else weight,
+    }
+    ranged = checkpoint(ordered.withColumns(marks))
     summary = ranged.groupBy("_range").agg(F.count("*"), F.min("_serial"), F.sum("_weight"))
     found = {row[0]: row[1:] for row in summary.collect()}
     ranges = [found.get(index, (0, 0, 0)) for index in range(max(found, default=0) + 1)]

@@ -18,4 +18,5 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     Positions run from 0 without gaps. A blank line keeps its place, with the token "".
     """
     lines = read_lines(spark, path).withColumnRenamed("position", "pos")
-    return parse_token_lines(lines.withColumn("seq_id", F.lit(0).cast("bigint")))
+    # A literal 0 would be folded into later grouping keys, and Spark would then shuffle twice.
+    return parse_token_lines(lines.withColumn("seq_id", F.least("pos", F.lit(0))))
