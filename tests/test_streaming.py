@@ -13,7 +13,7 @@ from wordloom.jobs import streams
 from wordloom.jobs.sql import statement
 from wordloom.operators.reports import counted_reports, round_status
 from wordloom.sources.tables import read_table, read_table_stream
-from wordloom.streaming.job import StreamJob
+from wordloom.streaming.job import StreamJob, thin_out
 
 
 @pytest.fixture(autouse=True)
@@ -110,6 +110,12 @@ def test_training_metrics(spark, follow, awkward_dir):
     assert_same_rows(result.select("run_id", "iteration", "slowest_worker"), expected)
 
 
+def test_a_flood_of_retries_is_thinned_out_before_the_shuffle(spark):
+    attempts = spark.range(4000, numPartitions=2).withColumn("key", F.col("id") % 2)
+    kept = thin_out(attempts, ["key"], highest="id")
+    assert_same_rows(kept, [(1998, 0), (1999, 1), (3998, 0), (3999, 1)])
+
+
 def test_state_keeps_only_the_tokens_that_still_wait_for_a_neighbour(spark, awkward_dir, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

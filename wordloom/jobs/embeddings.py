@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.jobs import inputs
-from wordloom.operators import embedding_care, lexicon, vocabulary
+from wordloom.operators import embeddings, lexicon, vocabulary
 from wordloom.operators.updates import EmbeddingTable
 from wordloom.plans.lineage import checkpoint, fresh_path
 from wordloom.settings import WindowShape
@@ -19,12 +19,12 @@ def validate_embedding_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that have several valid lines, whether their vectors differ, and which line wins."""
-    return embedding_care.key_conflicts(read_table(spark, data_dir, "embedding_lines"))
+    return embeddings.key_conflicts(read_table(spark, data_dir, "embedding_lines"))
 
 
 def embedding_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and corpus lines of each vector width, which shows up mixed widths."""
-    return embedding_care.width_profile(*inputs.corpus(spark, data_dir), WindowShape.dim)
+    return embeddings.width_profile(*inputs.corpus(spark, data_dir), WindowShape.dim)
 
 
 def index_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def lookup_embeddings(spark: SparkSession, data_dir: str, with_vectors: bool = F
 def embeddings_by_token_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors of words whose embeddings are keyed by the bracketed ids of the token lines."""
     token_lines = read_table(spark, data_dir, "token_lines")
-    return embedding_care.vectors_by_token_id(token_lines, inputs.lexicon(spark, data_dir))
+    return embeddings.vectors_by_token_id(token_lines, inputs.lexicon(spark, data_dir))
 
 
 def convert_spaced_embeddings(
@@ -58,7 +58,7 @@ def prune_embeddings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write embedding files with only the vectors that the corpus uses, cut to 50 values."""
-    kept = checkpoint(embedding_care.prune(*inputs.corpus(spark, data_dir), WindowShape.dim))
+    kept = checkpoint(embeddings.prune(*inputs.corpus(spark, data_dir), WindowShape.dim))
     write_embeddings(kept, output_dir or fresh_path(spark, "pruned"))
     return kept
 

@@ -76,7 +76,9 @@ class Schedule:
         """
         if self.n_workers is not None:
             return self.n_workers
-        return 8 * max(1, math.ceil(math.sqrt(n_examples / self.examples_per_worker) / 5))
+        # 8/5 of the root of the batches, rounded up to a multiple of 8 so that lanes come out even.
+        root = math.sqrt(n_examples / self.examples_per_worker)
+        return 8 * max(1, math.ceil(root / 5))
 
 
 # Averaging only every 32 steps gives a pass several times the optimizer steps in fewer Spark jobs.
