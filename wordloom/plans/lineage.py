@@ -5,13 +5,16 @@ They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.sources.storage import Location
 
+# Writes rows to shared storage and returns them as read from there.
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -47,6 +50,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: smaller for bulky rows, and readers can skip columns."""
-    path = fresh_path(rows.sparkSession, purpose)
+    return _written(rows, fresh_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """Yield a function like ``store`` whose tables are removed when the block ends."""
+    with scratch_folder(spark, purpose) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

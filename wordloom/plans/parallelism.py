@@ -19,19 +19,19 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def _has_small_input(rows: DataFrame) -> bool:
+def _has_small_input(rows: DataFrame, bytes_per_core: int) -> bool:
     """Whether ``rows`` come from files too small to keep all cores busy when split by size."""
     spark, files = rows.sparkSession, rows.inputFiles()
     if not 0 < len(files) <= _MAX_SMALL_FILES:
         return False
     n_bytes = sum(Location(spark, unquote(file)).size() for file in files)
-    return n_bytes < spark.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE
+    return n_bytes < spark.sparkContext.defaultParallelism * bytes_per_core
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, bytes_per_core: int = _SMALL_BYTES_PER_CORE) -> DataFrame:
     """Give every core a share of a small input before heavy work; don't shuffle a large one."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if _has_small_input(rows) else rows
+    return rows.repartition(cores, *keys) if _has_small_input(rows, bytes_per_core) else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
