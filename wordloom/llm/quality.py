@@ -27,20 +27,22 @@ class Signal(NamedTuple):
     """A ratio of two counts.
 
     ``min_spread`` stands in for the distance between the quartiles where that is smaller, as it is
-    for a signal that is zero in most documents.
+    for a signal that is zero in most documents. ``smoothing`` is added to the denominator, so that
+    one repeated line among three weighs less than a hundred among three hundred.
     """
 
     numerator: str
     denominator: str
     min_spread: float
+    smoothing: int = 0
     two_sided: bool = False
 
 
 SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 0.5, two_sided=True),
     "symbol_rate": Signal("n_symbols", "n_words", 0.025),
-    "dup_line_share": Signal("n_dup_lines", "n_lines", 0.075),
-    "repeat_share": Signal("n_repeat_words", "n_words", 0.075),
+    "dup_line_share": Signal("n_dup_lines", "n_lines", 0.075, smoothing=5),
+    "repeat_share": Signal("n_repeat_words", "n_words", 0.075, smoothing=30),
 }
 
 
@@ -176,9 +178,11 @@ def apply_thresholds(
 
 
 def _value(name: str) -> Column:
-    return F.try_divide(SIGNALS[name].numerator, SIGNALS[name].denominator)
+    signal = SIGNALS[name]
+    return F.try_divide(signal.numerator, F.nullifzero(signal.denominator) + signal.smoothing)
 
 
 def _scope(*columns: str) -> Column:
     """A key for the documents that agree in ``columns``, in which null is a value."""
-    return F.to_json(F.array(*(F.col(name).cast("string") for name in columns)).cast("array<string>"))
+    values = F.array(*(F.col(name).cast("string") for name in columns))
+    return F.to_json(values.cast("array<string>"))
