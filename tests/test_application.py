@@ -1,6 +1,7 @@
 """The command line, from text files to sentences."""
 
 import logging
+import math
 from pathlib import Path
 
 import pytest
@@ -96,6 +97,23 @@ def test_run_a_batch_job(spark, config, awkward_dir, tmp_path):
         cli.main(["run", "corpus_counts", awkward_dir, "--output-dir", str(tmp_path)])
 
 
+def test_options_store_windows_with_their_vectors(spark, config, tmp_path, caplog):
+    lines = [(0, pos, token, awkward.START) for pos, token in enumerate("abac")]
+    vectors = [(0, "a\t5,5,9"), (1, "b\t2")]
+    awkward.write_tables(tmp_path, {"token_lines": lines * 2, "embedding_lines": vectors})
+    command = ["run", "store_encoded_windows", str(tmp_path), "--output-dir", f"{tmp_path}/out"]
+    for size in (5, 2):
+        cli.main([*command, "--option", f"size={size}", "--option", "dim=2"])
+    expected = [
+        (0, 0, ["a", "b"], [[5.0, 6.0], [2 + math.sin(1)]]),
+        (0, 1, ["b", "a"], [[2.0], [5 + math.sin(1), 5 + math.cos(1)]]),
+    ]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/v*"), expected, 0)
+    assert "stored 0 windows" in caplog.text and "stored 2 windows" in caplog.text
+    with pytest.raises(SystemExit, match="no option width"):
+        cli.main([*command, "--option", "width=2"])
+
+
 def test_run_a_stream_once(config, awkward_dir, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -1,5 +1,6 @@
 """Streams give the batch results on shuffled, repeated rows, with a crash in the second batch."""
 
+import re
 from collections import defaultdict
 from datetime import datetime
 
@@ -13,7 +14,8 @@ from wordloom.jobs import streams
 from wordloom.jobs.sql import statement
 from wordloom.operators.reports import counted_reports, round_status
 from wordloom.sources.tables import read_table, read_table_stream
-from wordloom.streaming.job import StreamJob, thin_out
+from wordloom.streaming.arrivals import thin_out
+from wordloom.streaming.job import StreamJob
 
 
 @pytest.fixture(autouse=True)
@@ -110,9 +112,17 @@ def test_training_metrics(spark, follow, awkward_dir):
     assert_same_rows(result.select("run_id", "iteration", "slowest_worker"), expected)
 
 
-def test_a_flood_of_retries_is_thinned_out_before_the_shuffle(spark):
+def test_training_metrics_keep_their_state_without_python(spark, awkward_dir, tmp_path, capsys):
+    job = streams.stream_training_metrics(spark, awkward_dir, str(tmp_path))
+    job.track(read_table_stream(spark, str(tmp_path), job.source_table)).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "partial_max_by" in plan
+    assert not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
     attempts = spark.range(4000, numPartitions=2).withColumn("key", F.col("id") % 2)
-    kept = thin_out(attempts, ["key"], highest="id")
+    kept = thin_out(attempts, ["key"])
     assert_same_rows(kept, [(1998, 0), (1999, 1), (3998, 0), (3999, 1)])
 
 

@@ -12,10 +12,10 @@ from wordloom.functions.positions import positional_encoding, slot_encodings
 from wordloom.functions.vectors import matrix_checksum, window_features
 from wordloom.jobs import corpus, embeddings, windows
 from wordloom.operators.blocks import BLOCK_SIZE
-from wordloom.operators.coverage import count_complete_windows
-from wordloom.operators.examples import next_token_examples
+from wordloom.operators.coverage import corpus_counts, window_size_sweep
+from wordloom.operators.examples import example_tokens, next_token_examples
 from wordloom.operators.samples import filter_width, slice_windows
-from wordloom.operators.windows import embedded_windows, sliding_windows
+from wordloom.operators.windows import complete_windows, embedded_windows, sliding_windows
 from wordloom.sources.tables import small_table
 
 THREE = WindowShape(size=3, dim=2)
@@ -73,7 +73,7 @@ def test_windows_are_whole_across_blocks(spark, letters, size, step, first, miss
     ]
     shape = WindowShape(size=size, dim=2, step=step)
     assert spelled(sliding_windows(lines, shape)) == expected
-    assert count_complete_windows(lines, letters, shape) == len(expected)
+    assert corpus_counts(lines, letters, shape).first().n_complete == len(expected)
 
 
 @pytest.mark.parametrize(
@@ -158,3 +158,17 @@ def test_distinct_counts_are_estimated_within_five_percent(spark, request, table
 def test_impossible_shapes_are_refused(wrong):
     with pytest.raises(ValueError):
         WindowShape(**wrong)
+
+
+@pytest.mark.parametrize("size", [63, 64, 200])
+def test_counts_from_bitmaps_equal_those_of_built_windows_at_any_size(spark, letters, size):
+    broken = "a " * 270 + "? " + "a " * 201 + "_ " + "a " * 64
+    lines = lines_of(spark, broken, "_ " * 5 + "a " * 200)
+    shape = WindowShape(size=size, dim=2)
+    built = [
+        sliding_windows(lines, shape).count(),
+        complete_windows(lines, letters, shape).count(),
+        example_tokens(lines, letters, shape).count(),
+    ]
+    assert list(corpus_counts(lines, letters, shape).first()[-3:]) == built and min(built) > 0
+    assert list(window_size_sweep(lines, letters, (size,), (1,)).first()[2:4]) == built[:2]

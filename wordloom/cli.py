@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from pathlib import Path
 from types import ModuleType
 
@@ -68,17 +70,41 @@ def _from_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
     return arguments.job(spark, arguments.config, prompts)
 
 
+def _option(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is JSON or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
+def _settings_for(job: Callable, options: list[tuple[str, object]]) -> dict:
+    """The options as arguments of ``job``. An object changes fields, as of a schedule."""
+    parameters = inspect.signature(job).parameters
+    defaults = {name: p.default for name, p in parameters.items() if p.default is not p.empty}
+    if unknown := dict(options).keys() - defaults.keys():
+        raise SystemExit(f"{job.__name__} has no option {min(unknown)}, only {list(defaults)}")
+    return {
+        name: replace(defaults[name], **value) if isinstance(value, dict) else value
+        for name, value in options
+    }
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = BATCH_JOBS[arguments.job]
-    if not arguments.output_dir:
-        return job(spark, arguments.data_dir)
-    if "output_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{arguments.job} stores nothing but its result; use --result")
-    return job(spark, arguments.data_dir, output_dir=arguments.output_dir)
+    settings = _settings_for(job, arguments.option)
+    if arguments.output_dir:
+        if "output_dir" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{arguments.job} stores nothing but its result; use --result")
+        settings["output_dir"] = arguments.output_dir
+    return job(spark, arguments.data_dir, **settings)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    job = STREAM_JOBS[arguments.job](spark, arguments.data_dir, arguments.output_dir)
+    make_job = STREAM_JOBS[arguments.job]
+    settings = _settings_for(make_job, arguments.option)
+    job = make_job(spark, arguments.data_dir, arguments.output_dir, **settings)
     trigger = {"availableNow": True} if arguments.once else {"processingTime": arguments.every}
     rows = read_table_stream(spark, arguments.inbox, job.source_table)
     job.start(rows, **trigger).awaitTermination()
@@ -105,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
         if jobs:
             added.add_argument("job", choices=jobs, metavar="job")
             added.add_argument("data_dir", help="the folder of input tables")
+            setting = {"action": "append", "default": [], "type": _option, "metavar": "NAME=VALUE"}
+            added.add_argument("--option", help="a setting, such as with_vectors=true", **setting)
         added.set_defaults(**defaults)
         return added
 

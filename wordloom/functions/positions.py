@@ -10,10 +10,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wordloom.functions.vectors import all_finite, constant, ramp_sum, total
+from wordloom.functions.vectors import all_finite, constant, ramp_sum, total, window_features
 from wordloom.settings import ENCODING_VARIANTS, WindowShape
 
 _WAVELENGTH_BASE = 10000.0
+_MAX_UNROLLED_VALUES = 1024
 
 
 def _divisors(shape: WindowShape) -> list[float]:
@@ -66,6 +67,31 @@ def add_positions(vectors: Column, shape: WindowShape = WindowShape()) -> Column
     return F.transform(vectors, encode)
 
 
+def encoded_window(vectors: str, shape: WindowShape, transposed: bool = False) -> Column:
+    """``add_positions`` of the first ``size`` vectors in a column, or the transpose of that.
+
+    Windows of wide vectors, which are nearly all, are summed by compiled code instead of lambdas.
+    """
+    window = F.slice(vectors, 1, shape.size)
+    general = add_positions(window, shape)
+    if transposed:
+        # As a lambda's argument the window is encoded once, and not once for each slot.
+        sizes = shape.size, shape.dim
+        general = F.transform(F.array(general), lambda rows: window_features(rows, *sizes))[0]
+    if shape.size * shape.dim > _MAX_UNROLLED_VALUES:
+        return general
+
+    sums = [
+        [f"{vectors}[{slot}][{i}] + {offset!r}D" for i, offset in enumerate(encoding)]
+        for slot, encoding in enumerate(slot_encodings(shape))
+    ]
+    rows = (f"array({', '.join(row)})" for row in (zip(*sums) if transposed else sums))
+    # This lambda also keeps the sums out of whole-stage code, where they would make one method that
+    # is too long for the JVM to compile.
+    all_wide = F.forall(window, lambda vector: F.size(vector) >= shape.dim)
+    return F.when(all_wide, F.expr(f"array({', '.join(rows)})")).otherwise(general)
+
+
 def checksum_shares(vector: Column, shape: WindowShape, transposed: bool = False) -> Column:
     """For each slot, what ``vector`` adds to the checksum of an encoded window that holds it there.
 

@@ -15,9 +15,12 @@ from wordloom.streaming.metrics import MetricsStream
 from wordloom.streaming.sentences import SentenceStream
 
 
-def stream_windows(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:
+def stream_windows(
+    spark: SparkSession, data_dir: str, output_dir: str, with_vectors: bool = False
+) -> StreamJob:
     """Append each complete window to a table as soon as its ten lines have arrived."""
-    return WindowStream(spark, output_dir, inputs.lexicon(spark, data_dir))
+    lexicon = inputs.lexicon(spark, data_dir)
+    return WindowStream(spark, output_dir, lexicon, with_vectors=with_vectors)
 
 
 def stream_coverage(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:

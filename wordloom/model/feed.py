@@ -80,6 +80,16 @@ class VectorFeed:
         key_ids, vectors = shared.toArrow().sort_by("key_id").columns
         matrix = vectors.combine_chunks().flatten().to_numpy().reshape(-1, dim)
         self._shared = spark.sparkContext.broadcast((key_ids.to_numpy(), matrix))
+        self.n_shared = len(key_ids)
+
+    def primed(self, usage: DataFrame) -> "VectorFeed":
+        """This feed, or if it shares no key for want of usage, one for the keys of ``usage``.
+
+        A stream has no text to count beforehand, and so primes its feed with its first batch.
+        """
+        if self._all_shared or self.n_shared:
+            return self
+        return VectorFeed(self.lexicon, self._dim, usage)
 
     @property
     def columns(self) -> list[str]:

@@ -28,6 +28,11 @@ def with_blocks(lines: DataFrame, span: int) -> DataFrame:
     return lines.withColumn("block", F.explode(F.sequence(own, own + reach)))
 
 
+def is_own_line() -> Column:
+    """Whether a row of ``with_blocks`` lies in its block, and is not one of the lines before it."""
+    return F.shiftright("pos", _BLOCK_BITS) == F.col("block")
+
+
 def gather_blocks(blocked: DataFrame, for_heavy_work: bool = False) -> DataFrame:
     """Bring the rows of each block together in one partition, and drop their copies."""
     packed = _pack(blocked, F.collect_set)

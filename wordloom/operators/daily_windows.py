@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import line_token
+from wordloom.operators.bitmaps import WORD_BITS, position_bitmaps, word_of
 from wordloom.operators.blocks import BLOCK_KEY, gather_blocks, with_blocks
 from wordloom.operators.lexicon import Lexicon
 from wordloom.operators.windows import embed_blocks, window_parts
 from wordloom.plans.joins import LookupTable
-from wordloom.plans.lineage import scratch_folder
+from wordloom.plans.lineage import checkpoint, scratch_folder
 from wordloom.plans.parallelism import concurrently
 from wordloom.settings import WindowShape
 from wordloom.sources.versions import VersionedFolder
 
-_BLOCKED_SCHEMA = "seq_id bigint, block bigint, pos bigint, token string"
+_BLOCKED_SCHEMA = "seq_id bigint, block bigint, pos bigint, token string, day date"
+_SEEN_SCHEMA = "day date, seq_id bigint, word_no bigint, present bigint"
 _WINDOW_SCHEMA = (
     "seq_id bigint, start_pos bigint, added_on date, tokens array<string>, checksum double"
 )
@@ -27,6 +29,9 @@ class DailyWindows:
     Beside its windows a day stores its *edges*: the lines within a window's reach of a position
     that the day lacks. Only they can share a window with a later line, so later days read the
     edges and never the earlier corpus. A day is committed as a whole and never touched again.
+
+    It also stores one bit per line. Lines that come after their day was committed are told by that
+    from repeated ones, and are committed as a further batch of the same day.
     """
 
     def __init__(
@@ -37,24 +42,19 @@ class DailyWindows:
         with_vectors: bool = False,
     ):
         self._spark = spark
-        self._folder = VersionedFolder(spark, path)
+        self._folder = VersionedFolder(spark, path, keep=None)
         self._shape = shape
         self._with_vectors = with_vectors
 
     def days(self) -> list[date]:
         """The finished days, oldest first."""
-        return [date.fromordinal(version.number) for version in self._folder.versions()]
+        return sorted({date.fromordinal(version.number) for version in self._folder.versions()})
 
     def catch_up(self, token_lines: DataFrame, lexicon: Lexicon) -> list[date]:
-        """Add the unfinished days of ``token_lines``, oldest first, and return them.
-
-        Pass whole days only: lines of a day that is already finished are ignored.
-        """
-        day = F.to_date("written_at")
-        lines = token_lines.where(~day.isin(self.days())).select(
-            "seq_id", "pos", line_token(F.col("line")).alias("token"), day.alias("day")
-        )
-        blocks = self._mark_edges(gather_blocks(with_blocks(lines, self._shape.size)))
+        """Add those of ``token_lines`` that are new, oldest day first, and return their days."""
+        day = F.to_date("written_at").alias("day")
+        lines = token_lines.select("seq_id", "pos", line_token(F.col("line")).alias("token"), day)
+        blocks = self._mark_edges(gather_blocks(with_blocks(self._unseen(lines), self._shape.size)))
         with scratch_folder(self._spark, "days") as staging:
             # One pass sorts the backlog into days, so that each day reads only its own lines.
             parts, _ = concurrently(
@@ -65,7 +65,7 @@ class DailyWindows:
             staged = self._spark.read.schema(blocks.schema).parquet(staging)
             pending = sorted(row.day for row in staged.select("day").distinct().collect())
             for today in pending:
-                self._add_day(today, staged.where(F.col("day") == today).drop("day"), parts)
+                self._add_day(today, staged.where(F.col("day") == today), parts)
         return pending
 
     def read(self) -> DataFrame:
@@ -73,6 +73,21 @@ class DailyWindows:
         vectors = ", vectors array<array<double>>" if self._with_vectors else ""
         return self._read("windows", _WINDOW_SCHEMA + vectors)
 
+    def _unseen(self, lines: DataFrame) -> DataFrame:
+        """The lines that no batch has had. For finished days only bitmaps are compared."""
+        if not (days := self.days()):
+            return lines
+        keys, is_finished = ["day", "seq_id", "word_no"], F.col("day").isin(days)
+        seen = self._read("seen", _SEEN_SCHEMA).groupBy(keys).agg(F.bit_or("present").alias("seen"))
+        compared = position_bitmaps(lines.where(is_finished), "day").join(seen, keys, "left")
+        unseen = F.col("present").bitwiseAND(F.bitwise_not(F.zeroifnull("seen")))
+        late_bits = checkpoint(compared.select(*keys, unseen.alias("late")).where("late != 0"))
+        late_days = [row.day for row in late_bits.select("day").distinct().collect()]
+        suspects = lines.where(F.col("day").isin(late_days)).withColumn("word_no", word_of("pos"))
+        is_late = F.bit_get("late", F.pmod("pos", F.lit(WORD_BITS)).cast("int")) == 1
+        late = suspects.join(late_bits, keys).where(is_late)
+        return lines.where(~is_finished).union(late.select(lines.columns))
+
     def _mark_edges(self, blocks: DataFrame) -> DataFrame:
         reach, pos = self._shape.size - 1, F.col("pos")
         same_day = Window.partitionBy(*BLOCK_KEY, "day").orderBy("pos")
@@ -86,12 +101,14 @@ class DailyWindows:
         lines = new.unionByName(earlier.withColumn("is_new", F.lit(False)))
         windows = embed_blocks(lines, parts, self._shape)
         added = windows.where(F.array_contains("is_new", True)).drop("is_new")
-        dated = added.withColumn("added_on", F.lit(today))
+        dated = added.withColumn("added_on", F.array_max("day")).drop("day")
+        seen = position_bitmaps(blocks, "day").drop("n_rows")
         with self._folder.publish(today.toordinal()) as version:
             concurrently(
                 self._spark,
                 lambda: dated.write.parquet(f"{version}/windows"),
                 lambda: edges.write.parquet(f"{version}/edges"),
+                lambda: seen.write.parquet(f"{version}/seen"),
             )
 
     def _read(self, part: str, schema: str) -> DataFrame:

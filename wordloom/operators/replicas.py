@@ -1,6 +1,6 @@
 """Stored model replicas: one row per worker and cell of a training round."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.vectors import is_finite
@@ -35,20 +35,15 @@ def replica_drift(replicas: DataFrame) -> DataFrame:
     """Per worker and round: its missing and broken cells, and its distance from the mean."""
     cells = _distinct_cells(replicas.select(*_CELL, "worker_no", "weight"))
     finite = F.when(is_finite(F.col("weight")), F.col("weight"))
-    # A cell has one row per worker. That of its lowest worker stands for it in the count of cells.
-    cell = Window.partitionBy(*_CELL)
-    compared = cells.select(
-        *_ROUND,
-        "worker_no",
-        F.abs(finite - F.avg(finite).over(cell)).alias("drift"),
-        (F.col("worker_no") == F.min("worker_no").over(cell)).alias("is_first"),
-    )
-    workers = compared.groupBy(*_ROUND, "worker_no").agg(
+    centres = cells.groupBy(*_CELL).agg(F.avg(finite).alias("centre"))
+    drift = F.abs(finite - F.col("centre"))
+    workers = cells.join(centres, list(_CELL)).groupBy(*_ROUND, "worker_no").agg(
         F.count("*").alias("n_cells"),
-        F.count_if("is_first").alias("n_first"),
-        F.count_if(F.isnull("drift")).alias("n_broken"),
-        F.sqrt(F.avg(F.col("drift") * F.col("drift"))).alias("rms_drift"),
-        F.max("drift").alias("max_drift"),
+        F.count_if(drift.isNull()).alias("n_broken"),
+        F.sqrt(F.avg(drift * drift)).alias("rms_drift"),
+        F.max(drift).alias("max_drift"),
+    )
+    n_missing = (F.col("count") - F.col("n_cells")).alias("n_missing")
+    return workers.join(centres.groupBy(*_ROUND).count(), list(_ROUND)).select(
+        *_ROUND, "worker_no", "n_cells", n_missing, "n_broken", "rms_drift", "max_drift"
     )
-    n_missing = F.sum("n_first").over(Window.partitionBy(*_ROUND)) - F.col("n_cells")
-    return workers.withColumn("n_first", n_missing).withColumnRenamed("n_first", "n_missing")

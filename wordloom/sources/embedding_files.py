@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.vectors import count_items, format_numbers, is_number_list, parse_numbers
+from wordloom.plans.lineage import Stage
 from wordloom.sources.text_files import read_lines, write_lines
 from wordloom.sources.versions import replace_table
 
+_VERDICT = "_is_valid"
+
 
 def _items() -> Column:
     """A line's second tab field without its trailing commas; null if it has no tab."""
@@ -14,6 +17,13 @@ def _items() -> Column:
     return F.when(F.col("line").contains("\t"), F.rtrim(second_field, F.lit(",")))
 
 
+def _is_valid(lines: DataFrame | None = None) -> Column:
+    """Whether ``line`` is valid. Lines read from files have that worked out already."""
+    if lines is not None and _VERDICT in lines.columns:
+        return F.col(_VERDICT)
+    return F.coalesce(is_number_list(_items()), F.lit(False))
+
+
 def valid_lines(lines: DataFrame) -> DataFrame:
     """The rows whose ``line`` is valid, with its ``token``, ``vector`` and ``width`` instead.
 
@@ -25,7 +35,7 @@ def valid_lines(lines: DataFrame) -> DataFrame:
         "vector": parse_numbers(_items()),
         "width": count_items(_items()),
     }
-    return lines.where(is_number_list(_items())).withColumns(parts).drop("line")
+    return lines.where(_is_valid(lines)).withColumns(parts).drop("line", _VERDICT)
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
@@ -41,7 +51,7 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
         .otherwise("bad_number")
     )
     first_bad = F.array_position(F.transform(F.split(items, ","), is_number_list), False) - 1
-    invalid = lines.where(items.isNull() | ~is_number_list(items))
+    invalid = lines.where(~_is_valid(lines)).drop(_VERDICT)
     return invalid.withColumns(
         {"reason": reason, "bad_item": F.when(items != "", first_bad).cast("int")}
     )
@@ -69,14 +79,18 @@ def parse_spaced_lines(lines: DataFrame, dim: int) -> DataFrame:
 
 
 def read_embeddings(
-    spark: SparkSession, path: str, quarantine_path: str | None = None, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    quarantine_path: str | None = None,
+    strict: bool = False,
+    stage: Stage | None = None,
 ) -> DataFrame:
     """Read embedding files into ``(token, vector, width)``, one row per key.
 
     Invalid lines never replace a vector. With ``quarantine_path`` they are stored there with their
     file, line number and reason, and with ``strict`` the first of them raises ``ValueError``.
     """
-    lines = read_lines(spark, path)
+    lines = read_lines(spark, path, stage, line=F.col("line"), **{_VERDICT: _is_valid()})
     if quarantine_path:
         replace_table(invalid_lines(lines), quarantine_path)
     if strict and (bad := invalid_lines(lines).orderBy("position").first()):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import line_token
+from wordloom.plans.lineage import Stage
 from wordloom.sources.text_files import read_lines
 
 
@@ -12,11 +13,12 @@ def parse_token_lines(token_lines: DataFrame) -> DataFrame:
     return token_lines.select("seq_id", "pos", line_token(F.col("line")).alias("token"))
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, stage: Stage | None = None) -> DataFrame:
     """Read token files as the single sequence 0, into ``(seq_id, pos, token)``.
 
     Positions run from 0 without gaps. A blank line keeps its place, with the token "".
     """
-    lines = read_lines(spark, path).withColumnRenamed("position", "pos")
+    lines = read_lines(spark, path, stage, token=line_token(F.col("line")))
     # A literal 0 would be folded into later grouping keys, and Spark would then shuffle twice.
-    return parse_token_lines(lines.withColumn("seq_id", F.least("pos", F.lit(0))))
+    seq_id = F.least("position", F.lit(0))
+    return lines.select(seq_id.alias("seq_id"), F.col("position").alias("pos"), "token")

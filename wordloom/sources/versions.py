@@ -8,10 +8,13 @@ subfolder instead, and counts only once an empty marker file names it::
 
 A writer that stops half way leaves nothing that a reader would see. No folder is renamed, so this
 holds on object stores too. A folder takes one writer at a time.
+
+A superseded version is removed if this run has written it. What was found in a folder is never
+removed, since the library cannot know whose it is or who still reads it.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -20,23 +23,22 @@ from pyspark.sql import DataFrame, SparkSession
 from wordloom.sources.storage import Location
 
 
+# The paths of the versions that this process has made. Each ends in a random id.
+_made_in_this_run: set[str] = set()
+
+
 class Version(NamedTuple):
     number: int
     path: str
 
 
 class VersionedFolder:
-    """A folder of numbered versions.
+    """A folder of numbered versions. A commit retires all but the newest ``keep``, if given."""
 
-    With ``keep``, this object removes the versions that it has written itself once that many
-    newer ones exist. Versions that it found there are never removed.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = 1):
         self.spark = spark
         self.path = path.rstrip("/")
         self._keep = keep
-        self._written: list[str] = []
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
@@ -61,11 +63,16 @@ class VersionedFolder:
         name = f"v{number:012d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         Location(self.spark, f"{self.path}/_committed/{name}").write_text("")
-        self._written.append(name)
-        if self._keep and len(self._written) > self._keep:
-            superseded = self._written.pop(0)
-            Location(self.spark, f"{self.path}/_committed/{superseded}").remove()
-            Location(self.spark, f"{self.path}/{superseded}").remove()
+        _made_in_this_run.add(f"{self.path}/{name}")
+        if self._keep:
+            self.retire(self.versions()[: -self._keep])
+
+    def retire(self, versions: Iterable[Version]) -> None:
+        """Remove those of ``versions`` that this run has written, each after its marker."""
+        for path in _made_in_this_run.intersection(version.path for version in versions):
+            Location(self.spark, f"{self.path}/_committed/{path.rpartition('/')[2]}").remove()
+            Location(self.spark, path).remove()
+            _made_in_this_run.discard(path)
 
 
 def resolve(spark: SparkSession, path: str) -> str:
@@ -88,18 +95,47 @@ def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 class BatchTable:
-    """A Parquet table that grows by numbered batches. Adding a batch twice adds it once."""
+    """A Parquet table that grows by consecutively numbered batches. A replayed batch adds nothing.
+
+    Every ``compact_every``-th batch takes in the batches since the last such, and likewise for the
+    square and the cube of that number. So a row is rewritten three times at most, and a year of
+    batches by the minute lies in fewer than 200 folders.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.folder = VersionedFolder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 16):
+        self.folder = VersionedFolder(spark, path, keep=None)
+        self._compact_every = compact_every
 
     def add(self, rows: DataFrame, number: int) -> None:
-        if not self.folder.has(number):
-            with self.folder.publish(number) as version:
-                rows.write.parquet(version)
+        if self.folder.has(number):
+            return
+        if (first := self._first_covered(number)) < number:
+            live = self._live_versions()
+            # What the last compaction replaced has stayed until now, for readers that were at it.
+            self.folder.retire(set(self.folder.versions()) - set(live))
+            if earlier := [version for version in live if version.number >= first]:
+                rows = rows.unionByName(self._read(earlier))
+        with self.folder.publish(number) as version:
+            self._merged(rows).write.parquet(version)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table, or the part of it that ``narrow`` keeps of the stored rows."""
+        return self._merged(narrow(self._read(self._live_versions())))
+
+    def _first_covered(self, number: int) -> int:
+        """The oldest batch whose rows the version of batch ``number`` holds."""
+        spans = (self._compact_every**level for level in range(4))
+        return number + 1 - max(span for span in spans if (number + 1) % span == 0)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def read(self) -> DataFrame:
-        return self._read(self.folder.versions())
+    def _live_versions(self) -> list[Version]:
+        live = []
+        for version in reversed(self.folder.versions()):
+            if not live or version.number < self._first_covered(live[-1].number):
+                live.append(version)
+        return live
 
     def _read(self, versions: list[Version]) -> DataFrame:
         if not versions:
@@ -122,21 +158,11 @@ class UpsertTable(BatchTable):
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 16,
     ):
-        super().__init__(spark, path)
-        self.folder = VersionedFolder(spark, path, keep=2 * compact_every)
+        super().__init__(spark, path, compact_every)
         self._merge = merge
-        self._compact_every = compact_every
 
-    def add(self, rows: DataFrame, number: int) -> None:
-        if number % self._compact_every == 0 and (earlier := self._live_versions()):
-            rows = rows.unionByName(self._read(earlier))
-        super().add(self._merge(rows), number)
-
-    def read(self) -> DataFrame:
-        return self._merge(self._read(self._live_versions()))
+    def _first_covered(self, number: int) -> int:
+        return number if number % self._compact_every else 0
 
-    def _live_versions(self) -> list[Version]:
-        versions = self.folder.versions()
-        newest = versions[-1].number if versions else 0
-        compacted = newest - newest % self._compact_every
-        return [version for version in versions if version.number >= compacted]
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows)

@@ -8,13 +8,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordloom.functions.text import line_token
 from wordloom.operators.blocks import BLOCK_KEY, BLOCK_SIZE, with_blocks
-from wordloom.streaming.job import thin_out
 
 _STATE = "seen binary, offsets array<int>, tokens array<string>, hours array<bigint>"
 _OUTPUT = "seq_id bigint, block bigint, tokens array<string>, hours array<bigint>"
@@ -64,6 +64,22 @@ def finished_runs(token_lines: DataFrame, span: int) -> DataFrame:
     )
 
 
+def thin_out(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Within each Arrow batch keep the last row per key.
+
+    Custom state has no partial aggregation, and a stream may not aggregate before it. This keeps a
+    flood of copies of one line away from the single Python worker that holds the line's block.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            last = numbered.group_by(keys, use_threads=False).aggregate([("row", "max")])
+            yield batch.take(last["row_max"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def stretch_lines(stretches: DataFrame) -> DataFrame:
     """A batch of ``finished_runs`` as ``(seq_id, block, pos, token, hour_no)``.
 

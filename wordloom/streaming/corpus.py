@@ -100,6 +100,7 @@ class LossStream(StreamJob):
         return finished_runs(rows, self._model.shape.size + 1)
 
     def apply(self, news: DataFrame, batch_id: int) -> None:
+        self._feed = self._feed.primed(stretch_lines(news))
         examples = _new_examples(news, self._model, self._feed).select(
             date_of_hour(F.array_max("hour_no")).alias("written_on"), "labels", *self._feed.columns
         )
@@ -150,6 +151,7 @@ class TrainingStream(StreamJob):
                 return
             model = restore(saved)
 
+        self._feed = self._feed.primed(stretch_lines(news))
         examples = _new_examples(news, model, self._feed).drop("hour_no").persist()
         try:
             trained, history = train_model(model, examples, self._feed, self._schedule, batch_id)

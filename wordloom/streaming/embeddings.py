@@ -7,7 +7,7 @@ from wordloom.operators.updates import never_updated, newest_vector
 from wordloom.plans.parallelism import concurrently
 from wordloom.sources.embedding_files import invalid_lines, valid_lines
 from wordloom.sources.versions import BatchTable, UpsertTable
-from wordloom.streaming.job import StreamJob, thin_out
+from wordloom.streaming.job import StreamJob
 
 
 def _newest_per_key(rows: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ class EmbeddingStream(StreamJob):
             self._table.add(never_updated(embeddings).withColumn("n_updates", F.lit(0)), 0)
 
     def track(self, rows: DataFrame) -> DataFrame:
-        return thin_out(rows, ["update_id"]).dropDuplicates(["update_id"])
+        return rows.dropDuplicates(["update_id"])
 
     def apply(self, news: DataFrame, batch_id: int) -> None:
         updates = valid_lines(news).drop("width").withColumn("n_updates", F.lit(1))

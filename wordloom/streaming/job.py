@@ -1,10 +1,7 @@
 """What all streaming jobs share: a restartable query whose batches take effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +17,7 @@ class StreamJob(ABC):
     """
 
     source_table: str
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
@@ -27,7 +25,8 @@ class StreamJob(ABC):
 
     def start(self, rows: DataFrame, **trigger) -> StreamingQuery:
         """Start or restart on a stream; ``trigger`` is as in ``writeStream.trigger``."""
-        writer = self.track(rows).writeStream.foreachBatch(self._apply_once)
+        writer = self.track(rows).writeStream.outputMode(self.output_mode)
+        writer = writer.foreachBatch(self._apply_once)
         writer = writer.option("checkpointLocation", f"{self.output_dir}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -54,20 +53,3 @@ class StreamJob(ABC):
             self.apply(news, batch_id)
         finally:
             news.unpersist()
-
-
-def thin_out(rows: DataFrame, keys: list[str], highest: str | None = None) -> DataFrame:
-    """Within each Arrow batch keep one row per key: any, or that with the ``highest`` value.
-
-    Stateful operators have no partial aggregation. This step before their shuffle keeps a flood of
-    copies or retries of one row away from the single task that holds its state.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            in_order = batch.sort_by(highest) if highest else batch
-            numbered = pa.table(in_order.select(keys)).append_column("row", [np.arange(len(batch))])
-            last = numbered.group_by(keys, use_threads=False).aggregate([("row", "max")])
-            yield in_order.take(last["row_max"].combine_chunks())
-
-    return rows.mapInArrow(thin, rows.schema)

@@ -1,63 +1,54 @@
 """The state of running training jobs, from a stream of ``worker_reports``."""
 
-from collections.abc import Iterator
+from functools import partial
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordloom.operators.reports import REPORT_KEY, ROUND_KEY, round_status
 from wordloom.sources.versions import UpsertTable
-from wordloom.streaming.job import StreamJob, thin_out
+from wordloom.streaming.job import StreamJob
 
-# 2^6 consecutive iterations of a run share one state entry.
-_STRETCH_BITS = 6
-_STATE = "reports binary"
 
+def _latest(rows: DataFrame, keys: tuple[str, ...], by: str) -> DataFrame:
+    """Per key, the row with the highest ``by``."""
+    values = rows.drop(*keys).columns
+    return rows.groupBy(*keys).agg(*(F.max_by(name, by).alias(name) for name in values))
 
-def _changed_rounds(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState):
-    """Keep each worker's last report, and emit those of the rounds that have got any report."""
-    counted = [pa.ipc.deserialize_pandas(state.get[0], use_threads=False)] if state.exists else []
-    touched = set()
-    for frame in arrived:
-        touched.update(frame["iteration"].unique())
-        in_order = pd.concat([*counted, frame]).sort_values("report_id")
-        counted = [in_order.drop_duplicates(["iteration", "worker_no"], keep="last")]
-    [reports] = counted
-    state.update((pa.ipc.serialize_pandas(reports, preserve_index=False).to_pybytes(),))
-    yield reports[reports["iteration"].isin(touched)]
 
-
-def _last_per_round(rows: DataFrame) -> DataFrame:
-    values = F.struct(*rows.drop(*ROUND_KEY).columns)
-    last = rows.groupBy(*ROUND_KEY).agg(F.max_by(values, "batch_id").alias("last"))
-    return last.select(*ROUND_KEY, "last.*")
+_counted_reports = partial(_latest, keys=REPORT_KEY, by="report_id")
 
 
 class MetricsStream(StreamJob):
-    """Upserts the ``round_status`` of every training round that a batch brings a report for."""
+    """Upserts the ``round_status`` of every training round that a batch brings a report for.
+
+    State is one short row per worker and round, and retries collapse before they are shuffled.
+    """
 
     source_table = "worker_reports"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self._table = UpsertTable(spark, f"{output_dir}/rounds", _last_per_round)
+        self._reports = UpsertTable(spark, f"{output_dir}/reports", _counted_reports)
+        newest_status = partial(_latest, keys=ROUND_KEY, by="batch_id")
+        self._rounds = UpsertTable(spark, f"{output_dir}/rounds", newest_status)
 
     def track(self, rows: DataFrame) -> DataFrame:
-        # pandas can't tell NaN from null, and an infinite score means the same as NaN here.
-        score = F.nanvl("score", F.lit(float("inf"))).alias("score")
-        reports = rows.select(*REPORT_KEY, "report_id", "n_examples", score, "reported_at")
-        last = thin_out(reports, list(REPORT_KEY), highest="report_id")
-        stretches = last.withColumn("stretch", F.shiftright("iteration", _STRETCH_BITS))
-        return stretches.groupBy("run_id", "stretch").applyInPandasWithState(
-            _changed_rounds, stretches.schema, _STATE, "append", GroupStateTimeout.NoTimeout
-        )
+        details = ["report_id", "n_examples", "score", "reported_at"]
+        return _counted_reports(rows.select(*REPORT_KEY, *details))
 
     def apply(self, news: DataFrame, batch_id: int) -> None:
-        changed = round_status(news).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._table.add(changed, batch_id)
+        self._reports.add(news, batch_id)
+        first_run, first_iteration = news.agg(*map(F.min, ROUND_KEY)).first()
+
+        def of_touched_rounds(reports: DataFrame) -> DataFrame:
+            # The bounds reach the Parquet scan, which then skips what older runs have reported.
+            recent = (F.col("run_id") >= first_run) & (F.col("iteration") >= first_iteration)
+            return reports.where(recent).join(news, list(ROUND_KEY), "left_semi")
+
+        changed = round_status(self._reports.read(of_touched_rounds))
+        self._rounds.add(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("batch_id")
+        return self._rounds.read().drop("batch_id")
