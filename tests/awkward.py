@@ -41,6 +41,8 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         "model_weights": _model_weights("current", seed) + _model_weights("previous", seed + 1),
         "documents": _documents(chance),
         "embeddings": _ranked_embeddings(chance),
+        "trunk_weights": _trunk_weights(seed),
+        "word_weights": _word_weights(chance),
     }
 
 
@@ -224,3 +226,22 @@ def _ranked_embeddings(chance: random.Random) -> list[tuple]:
     vectors = [_vector(chance, 64), _vector(chance, 70), [None, *_vector(chance, 63)]]
     vectors += [_vector(chance, 5), [], [INF, *_vector(chance, 63)], None]
     return [*enumerate(vectors), (8, [NAN] * 64), (-1, [1.0])]
+
+
+def _trunk_weights(seed: int) -> list[tuple]:
+    cells = [row[1:5] for row in _model_weights("trunk", seed + 2)]
+    odd = [NAN, INF, -INF, None]
+    return [(*cell[:3], odd[n % 4] if n % 97 == 0 else cell[3]) for n, cell in enumerate(cells)]
+
+
+def _word_weights(chance: random.Random) -> list[tuple]:
+    """Uneven groups with unused numbers between them, and words that tie with a later one."""
+    rows = []
+    for number, token in enumerate([*WIDE, *NARROW, "nobody", "two words", "never used"]):
+        weights = _vector(chance, [100, 100, 103, 60][number % 4]) if number != 5 else None
+        if number % 6 == 1:
+            weights[:3] = [NAN, None, -INF]
+        group_no = {".": 30, "END": 99}.get(token, 3 * (number % 5))
+        rows.append((token, group_no, NAN if number == 7 else chance.gauss(0, 1), weights))
+    twins = [(f"{token}~", *rest) for token, *rest in rows[2::3]]
+    return [(number, *row) for number, row in enumerate(twins + rows)]

@@ -143,6 +143,8 @@ class SlowModel:
 
     def averaging_round(self, examples_by_worker: list[list[list[str]]]) -> None:
         gradients = [g for g in map(self.mean_gradient, examples_by_worker) if g]
+        if not gradients:
+            return
         weight, m, v, step = np.array(list(self.cells.values())).T
         replicas = []
         for gradient in gradients:
@@ -154,6 +156,42 @@ class SlowModel:
         self.load({cell: (*mean, int(t) + 1) for cell, mean, t in zip(self.cells, means, step)})
 
 
+class SlowTwoLevelModel(SlowModel):
+    """The probability of every word at every step. Its ``tokens`` are in code point order."""
+
+    def __init__(self, data_dir: str):
+        super().__init__(data_dir, "no checkpoint")
+
+        def finite(value):
+            return value if value is not None and math.isfinite(value) else 0.0
+
+        words = select(data_dir, "SELECT * EXCLUDE word_id FROM word_weights ORDER BY token")
+        self.tokens, group_nos, biases, weights = map(list, zip(*words))
+        numbers, self.groups = np.unique(group_nos, return_inverse=True)
+        self.classes = [(None, number) for number in numbers]
+        self.biases = np.array(list(map(finite, biases)))
+        self.weights = np.array([[*map(finite, row or []), *[0] * 100][:100] for row in weights])
+        cells = select(data_dir, "SELECT * FROM trunk_weights")
+        self.load({row[:3]: [finite(row[3])] for row in cells})
+
+    def step(self, x, h, c):
+        h, c, of_group, _ = super().step(x, h, c)
+        odds = np.exp((self.weights * h).sum(axis=1) + self.biases)
+        shares = odds / np.bincount(self.groups, odds)[self.groups]
+        return h, c, of_group[self.groups] * shares, shares
+
+    def perplexity_row(self) -> tuple:
+        slots = []
+        for *_, tokens in self.examples:
+            for label, (_, _, p, shares) in zip(tokens[1:], self.run(self.encode(tokens[:10]))[1:]):
+                if label in self.tokens:
+                    k = self.tokens.index(label)
+                    losses = math.log(shares[k] / p[k]), -math.log(shares[k])
+                    slots.append((*losses, p.argmax() == k))
+        *losses, accuracy = np.mean(slots, axis=0).tolist()
+        return len(self.examples), len(slots), *losses, math.exp(sum(losses)), accuracy
+
+
 @cache
 def slow_model(data_dir: str, name: str = "current") -> SlowModel:
     return SlowModel(data_dir, name)

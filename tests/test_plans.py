@@ -1,7 +1,9 @@
 """The properties that let the jobs scale: few shuffles, bounded groups, checked broadcasts."""
 
 import re
+import shutil
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +11,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, broadcast_limit, lexicon_of, rows_of, session_settings
-from wordloom.jobs import corpus, embeddings, examples, generation, monitoring, windows
+from wordloom.jobs import (
+    corpus,
+    embeddings,
+    examples,
+    generation,
+    monitoring,
+    scoring,
+    streams,
+    windows,
+)
+from wordloom.model.feed import VectorFeed
 from wordloom.operators.blocks import gather_blocks, with_blocks
 from wordloom.operators.windows import embedded_windows
 from wordloom.plans.joins import LookupTable, broadcast_budgets
 from wordloom.plans.lineage import shared_folder
 from wordloom.plans.numbering import number_rows
 from wordloom.plans.reduce import partial_sum, tree_sum
+from wordloom.sources.tables import read_table_stream
 from wordloom.sources.token_files import read_tokens
 
 STATIC_PLAN = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 40}
@@ -74,6 +87,43 @@ def test_no_cross_join_and_no_window_over_a_whole_table(spark, small_dir, capsys
     assert not re.search(r"Cartesian|NestedLoop|Sort .*\n.*SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "job", [corpus.sequence_coverage, corpus.unknown_token_impact, corpus.approx_corpus_counts]
+)
+def test_reports_on_a_large_lexicon_look_the_corpus_up_once(spark, small_dir, capsys, job):
+    with broadcast_limit(spark, 20_000), session_settings(spark, STATIC_PLAN):
+        assert plan_of(job(spark, small_dir), capsys).count("FileScan parquet [seq_id") <= 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        generation.predict_next_word,
+        generation.generation_report,
+        generation.predict_full_vocabulary,
+        scoring.sampled_model_score,
+        streams.stream_generate_sentences,
+        streams.stream_model_loss,
+        streams.stream_online_training,
+    ],
+)
+def test_jobs_share_the_frequent_keys_of_a_large_lexicon(spark, awkward_dir, tmp_path, job):
+    with (
+        patch("wordloom.model.feed.can_broadcast", return_value=False),
+        patch.object(VectorFeed, "reader", autospec=True, side_effect=VectorFeed.reader) as reader,
+        session_settings(spark, {"spark.sql.shuffle.partitions": 2}),
+    ):
+        if job.__module__ == streams.__name__:
+            stream, inbox = job(spark, awkward_dir, f"{tmp_path}/out"), tmp_path / "inbox"
+            inbox.mkdir()
+            shutil.copy(f"{awkward_dir}/{stream.source_table}.parquet", inbox)
+            stream.drain(read_table_stream(spark, str(inbox), stream.source_table))
+        else:
+            job(spark, awkward_dir)
+    feeds = [call.args[0] for call in reader.call_args_list]
+    assert feeds and all(feed.n_shared and "own_vectors" in feed.columns for feed in feeds)
+
+
 def test_one_long_sequence_spreads_over_all_tasks(spark):
     lines = spark.range(300_000).select(F.lit(0).alias("seq_id"), F.col("id").alias("pos"))
     with session_settings(spark, STATIC_PLAN):

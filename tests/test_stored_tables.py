@@ -1,21 +1,34 @@
 """Stored outputs are replaced as a whole, survive a stop, and ignore repeated work."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, select, session_settings
-from wordloom.jobs import examples, inputs
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    lexicon_of,
+    rows_of,
+    select,
+    session_settings,
+)
+from wordloom.jobs import examples, inputs, training
 from wordloom.jobs.sql import statement
 from wordloom.operators.daily_windows import DailyWindows
 from wordloom.operators.updates import EmbeddingTable
 from wordloom.plans.parallelism import task_count
 from wordloom.sources.model_store import ModelStore
-from wordloom.sources.tables import read_table
-from wordloom.sources.versions import UpsertTable, VersionedFolder, read_stored_table, resolve
+from wordloom.sources.tables import SCHEMAS, read_table, small_table
+from wordloom.sources.versions import (
+    BatchTable,
+    UpsertTable,
+    VersionedFolder,
+    read_stored_table,
+    resolve,
+)
 
 
 def test_a_failed_save_leaves_the_earlier_model(spark, tmp_path, failing_commit):
@@ -37,19 +50,36 @@ def test_a_model_that_has_lost_a_file_is_refused(spark, tmp_path, lost):
         store.load()
 
 
-def test_a_folder_removes_only_versions_that_it_wrote_itself(spark, tmp_path):
-    def publish(folder: VersionedFolder, times: int) -> None:
-        for _ in range(times):
-            with folder.publish() as version:
-                Path(version).mkdir()
-
-    publish(VersionedFolder(spark, str(tmp_path)), 2)
-    folder = VersionedFolder(spark, str(tmp_path), keep=2)
-    publish(folder, 5)
+def test_a_folder_removes_only_versions_that_this_run_wrote(spark, tmp_path):
+    (tmp_path / "_committed").mkdir()
+    for of_an_earlier_run in ("v000000000000-0000aaaa", "v000000000001-0000bbbb"):
+        (tmp_path / of_an_earlier_run).mkdir()
+        (tmp_path / "_committed" / of_an_earlier_run).touch()
+    for _ in range(5):
+        folder = VersionedFolder(spark, str(tmp_path), keep=2)
+        with folder.publish() as version:
+            Path(version).mkdir()
     assert [version.number for version in folder.versions()] == [0, 1, 5, 6]
     assert len(list(tmp_path.glob("v*"))) == 4
 
 
+def test_no_cell_of_a_replaced_model_stays_on_disk(spark, awkward_dir, tmp_path):
+    loaded = training.save_and_reload_model(spark, awkward_dir, str(tmp_path))
+    on_disk = spark.read.parquet(*map(str, tmp_path.rglob("weights")))
+    assert_same_rows(on_disk, inputs.checkpoint_weights(spark, awkward_dir, "current"), 0)
+    assert_same_rows(on_disk, loaded.drop("token"), 0)
+
+
+def test_appended_batches_are_compacted_and_count_once(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), compact_every=2)
+    for number in [0, 1, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 10]:
+        table.add(spark.range(number, number + 1, numPartitions=1), number)
+    assert_same_rows(table.read(), [(number,) for number in range(11)])
+    # Batch 8 lies in version 9, but stays for its readers until the next compaction.
+    assert [version.number for version in table.folder.versions()] == [7, 8, 9, 10]
+    assert len(list(tmp_path.glob("v*"))) == 4
+
+
 def test_upserts_count_once_through_replays_and_compaction(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
@@ -96,6 +126,21 @@ def test_daily_windows_resume_and_leave_earlier_days_untouched(
     assert written == {path: path.stat().st_mtime_ns for path in written}
 
 
+def test_a_line_that_comes_after_its_day_was_finished_adds_its_windows(spark, tmp_path):
+    rows = [(0, pos, "a", datetime(2025, 1, 1 + pos // 20)) for pos in range(40)]
+    token_lines = small_table(spark, rows, SCHEMAS["token_lines"])
+    table, lexicon = DailyWindows(spark, str(tmp_path)), lexicon_of(spark, {"a": [1.0]})
+    table.catch_up(token_lines.where("pos != 15"), lexicon)
+    assert table.read().count() == 21
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+
+    assert table.catch_up(token_lines, lexicon) == [date(2025, 1, 1)]
+    assert table.catch_up(token_lines, lexicon) == []
+    expected = [(start, date(2025, 1, 1 if start <= 10 else 2)) for start in range(31)]
+    assert_same_rows(table.read().select("start_pos", "added_on"), expected)
+    assert written == {path: path.stat().st_mtime_ns for path in written}
+
+
 def test_shards_hold_every_example_once_in_a_repeatable_mixed_order(spark, small_dir, tmp_path):
     rows = examples.shard_examples(spark, small_dir, str(tmp_path)).orderBy("example_no").collect()
     expected = select(small_dir, "SELECT seq_id, start_pos, tokens FROM examples")

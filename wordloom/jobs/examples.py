@@ -9,7 +9,7 @@ from wordloom.jobs import inputs
 from wordloom.operators import examples
 from wordloom.operators.feature_stats import feature_stats
 from wordloom.operators.samples import filter_width, slice_windows
-from wordloom.plans.lineage import fresh_path
+from wordloom.plans.lineage import fresh_path, scratch_tables
 from wordloom.plans.parallelism import spread
 from wordloom.settings import Schedule, WindowShape
 from wordloom.sources.tables import read_table
@@ -33,12 +33,11 @@ def shard_examples(
 
     A shard is the folder ``worker_no=<n>``, whose files hold its examples in order by file name.
     """
-    schedule = Schedule()
-    tokens = examples.example_tokens(*inputs.corpus(spark, data_dir))
-    shuffled = examples.shuffle_examples(tokens, schedule.seed).rows
-    dealt = examples.deal_examples(shuffled, n_workers, schedule)
-    in_order = dealt.sortWithinPartitions("worker_no", "example_no")
-    return replace_table(in_order, output_dir or fresh_path(spark, "shards"), ("worker_no",))
+    with scratch_tables(spark, "examples") as stage:
+        tokens = stage(examples.example_tokens(*inputs.corpus(spark, data_dir)))
+        dealt = examples.deal_examples(tokens, Schedule(n_workers=n_workers)).rows
+        in_order = dealt.sortWithinPartitions("worker_no", "example_no")
+        return replace_table(in_order, output_dir or fresh_path(spark, "shards"), ("worker_no",))
 
 
 def encoded_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:

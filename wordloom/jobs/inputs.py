@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.model.feed import VectorFeed
+from wordloom.model.full_vocabulary import FullVocabularyModel
 from wordloom.model.parameters import Model
+from wordloom.model.two_level import TwoLevelModel
 from wordloom.operators.lexicon import Lexicon
-from wordloom.operators.prompts import distinct_prompts
+from wordloom.operators.prompts import distinct_prompts, prompt_tokens
 from wordloom.plans.parallelism import concurrently
 from wordloom.settings import WindowShape
 from wordloom.sources.embedding_files import dedupe_embeddings
+from wordloom.sources.model_store import ModelStore
 from wordloom.sources.tables import read_table
 from wordloom.sources.token_files import parse_token_lines
 
@@ -38,6 +41,11 @@ def prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_prompts(read_table(spark, data_dir, "prompts"))
 
 
+def prompt_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prompts' words, by which the feed of a large lexicon chooses the keys to share."""
+    return prompt_tokens(read_table(spark, data_dir, "prompts"))
+
+
 def checkpoint_names(spark: SparkSession, data_dir: str) -> list[str]:
     names = read_table(spark, data_dir, "model_weights").select("model_name").distinct()
     return sorted(row.model_name for row in names.collect())
@@ -53,6 +61,14 @@ def saved_model(spark: SparkSession, data_dir: str, name: str = CURRENT) -> Mode
     return Model.from_tables(checkpoint_weights(spark, data_dir, name), classes)
 
 
+def two_level_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> TwoLevelModel:
+    """What ``train_full_vocabulary`` has saved in ``model_dir``, or else the tables' model."""
+    if model_dir:
+        return FullVocabularyModel.load(ModelStore(spark, model_dir))
+    trunk, words = (read_table(spark, data_dir, f"{part}_weights") for part in ("trunk", "word"))
+    return TwoLevelModel.from_tables(trunk, words)
+
+
 def feed(spark: SparkSession, data_dir: str, usage: DataFrame | None = None) -> VectorFeed:
     return VectorFeed(lexicon(spark, data_dir), WindowShape.dim, usage)
 

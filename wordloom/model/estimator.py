@@ -2,15 +2,26 @@
 
 from pyspark import ml
 from pyspark.ml.param import Param, Params
-from pyspark.sql import DataFrame
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.model.feed import VectorFeed
 from wordloom.model.generation import Generator
 from wordloom.model.parameters import Model
+from wordloom.model.persistence import restore, save_model
 from wordloom.model.training import train_model, training_examples
 from wordloom.operators.lexicon import Lexicon
 from wordloom.operators.vocabulary import most_frequent_classes
 from wordloom.settings import HIDDEN_UNITS, Decoding, Schedule, WindowShape
+from wordloom.sources.model_store import ModelStore
+from wordloom.sources.versions import VersionedFolder
 
 
 class NextWordEstimator(ml.Estimator):
@@ -43,16 +54,72 @@ class NextWordEstimator(ml.Estimator):
         return NextWordModel(model, feed, history)
 
 
-class NextWordModel(ml.Model):
-    """Continues the ``prompt`` of each row with a distinct ``prompt_id``, keeping other columns."""
+class NextWordModel(ml.Model, MLWritable, MLReadable):
+    """Continues the ``prompt`` of each row with a distinct ``prompt_id``, keeping other columns.
 
-    decoding = Param(Params._dummy(), "decoding", "the Decoding that ends a sentence")
+    It is saved and loaded like Spark's own stages, alone or in a pipeline. A save holds the
+    settings, weights, optimizer state, classes and lexicon, so it needs nothing else to answer.
+    """
 
-    def __init__(self, model: Model, feed: VectorFeed, history: list[dict] = ()):
+    output = Param(Params._dummy(), "output", 'what is added: a "sentence" or the "next_word"')
+    max_words = Param(Params._dummy(), "max_words", "the most words that a sentence gains")
+    stop_words = Param(Params._dummy(), "stop_words", "the words after which a sentence ends")
+
+    def __init__(self, model: Model, feed: VectorFeed, history: list[dict] = (), **params):
         super().__init__()
-        self.model, self.history = model, list(history)
+        self.model, self.lexicon, self.history = model, feed.lexicon, list(history)
         self._generator = Generator(model, feed)
-        self._setDefault(decoding=Decoding())
+        self._setDefault(
+            output="sentence", max_words=Decoding.max_words, stop_words=list(Decoding.stop_words)
+        )
+        self._set(**params)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self._generator.generate_sentences(dataset, self.getOrDefault("decoding"))
+        setting = self.getOrDefault
+        if setting("output") == "next_word":
+            return self._generator.predict_next_word(dataset)
+        if setting("output") != "sentence":
+            raise ValueError('output must be "sentence" or "next_word"')
+        decoding = Decoding(setting("max_words"), tuple(setting("stop_words")))
+        return self._generator.generate_sentences(dataset, decoding)
+
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
+
+class _ModelWriter(MLWriter):
+    def __init__(self, stage: NextWordModel):
+        super().__init__()
+        self._stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        stage, store = self._stage, ModelStore(self.sparkSession, f"{path}/model")
+        lexicon = stage.lexicon.table.select("token", "vector")
+        save_model(store, stage.model, stage.history, {"lexicon": lexicon})
+        DefaultParamsWriter.saveMetadata(stage, path, self.sparkSession)
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> NextWordModel:
+        saved = ModelStore(self.sparkSession, f"{path}/model").load()
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        model = restore(saved)
+        feed = VectorFeed(Lexicon.of(saved.tables["lexicon"]), model.shape.dim)
+        stage = NextWordModel(model, feed, saved.details["history"], **metadata["paramMap"])
+        return stage._resetUid(metadata["uid"])
+
+
+def save_workflow(workflow: ml.PipelineModel, path: str) -> None:
+    """Replace the pipeline at ``path`` in one step. Spark's ``overwrite`` would delete it first."""
+    writer = workflow.write()
+    with VersionedFolder(writer.sparkSession, path).publish() as version:
+        writer.save(version)
+
+
+def load_workflow(spark: SparkSession, path: str) -> ml.PipelineModel:
+    """The pipeline that ``save_workflow`` wrote last; an error if it is missing or incomplete."""
+    return ml.PipelineModel.load(VersionedFolder(spark, path).current().path)

@@ -73,8 +73,10 @@ class Network:
         logits += self.b_out
         return logits
 
-    def gradient(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float, int]:
-        """The gradient of the summed loss of the scored labels, that sum, and their number.
+    def gradient(
+        self, inputs: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, float, int, int]:
+        """The gradient of the scored labels' summed loss, that sum, their number and their hits.
 
         ``inputs`` is slots x examples x dim, and ``labels`` slots x examples.
         """
@@ -88,7 +90,9 @@ class Network:
 
         scored = labels != NO_LABEL
         outputs = h[1:][scored]
-        d_logits, loss = cross_entropy(self.logits(outputs), labels[scored])
+        logits = self.logits(outputs)
+        n_hits = np.count_nonzero(logits.argmax(axis=1) == labels[scored])
+        d_logits, loss = cross_entropy(logits, labels[scored])
         d_h = np.zeros((n_slots, n, hidden))
         d_h[scored] = d_logits @ self.w_out.T
 
@@ -113,7 +117,7 @@ class Network:
         np.matmul(h[1:-1].reshape(-1, hidden).T, d_gates[n:], out=d_rec)
         np.matmul(outputs.T, d_logits, out=d_out)
         d_bias[0], d_out_bias[0] = d_gates.sum(axis=0), d_logits.sum(axis=0)
-        return gradient, loss, len(outputs)
+        return gradient, loss, len(outputs), n_hits
 
     def _blocks(self, gates: np.ndarray) -> np.ndarray:
         return gates.reshape(len(gates), 4, self.layout.hidden).swapaxes(0, 1)

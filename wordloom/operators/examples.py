@@ -1,12 +1,14 @@
 """Next-token training examples, and their repeatable random order."""
 
+import math
 from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.positions import add_positions, checksum_shares
-from wordloom.functions.vectors import window_features
+from wordloom.functions.positions import checksum_shares, encoded_window
+from wordloom.functions.vectors import constant
 from wordloom.operators.blocks import cut_windows, gather_blocks, with_blocks
 from wordloom.operators.coverage import example_starts
 from wordloom.operators.lexicon import Lexicon
@@ -18,6 +20,12 @@ from wordloom.plans.numbering import Numbered, number_rows
 from wordloom.plans.parallelism import task_count
 from wordloom.settings import Schedule, WindowShape
 
+EXAMPLE_KEY = ("seq_id", "start_pos")
+
+# A sorting task gets about 400 MB of examples, until there are so many tasks that it must spill.
+_EXAMPLES_PER_RANGE = 1 << 21
+_MAX_RANGES = 1 << 18
+
 
 def example_blocks(lines: DataFrame, shape: WindowShape) -> DataFrame:
     """Assign lines to blocks that hold whole examples: a window and the line after it."""
@@ -67,15 +75,12 @@ def next_token_examples(
     ]
     if with_features:
         found["vectors"] = F.slice(vector, 1, shape.dim)
-        result.append(add_positions(F.slice("vectors", 1, size), shape).alias("features"))
+        result.append(encoded_window("vectors", shape, transposed=True).alias("features"))
 
     indexed = replace(lexicon, table=index_vocabulary(lexicon.table).rows)
     parts = indexed.lookup(size + with_features * shape.dim, **found)
     known = parts.attach(example_blocks(lines, shape), arrange=gather_blocks)
-    examples = cut_examples(known.drop("token"), shape).select("seq_id", "start_pos", *result)
-    if with_features:
-        return examples.withColumn("features", window_features(F.col("features"), size, shape.dim))
-    return examples
+    return cut_examples(known.drop("token"), shape).select("seq_id", "start_pos", *result)
 
 
 def random_key(seed: int, epoch: int = 0) -> Column:
@@ -84,23 +89,37 @@ def random_key(seed: int, epoch: int = 0) -> Column:
 
 
 def shuffle_examples(examples: DataFrame, seed: int, epoch: int = 0) -> Numbered:
-    """Add ``example_no``: the place in a random order that is the same however rows are stored."""
-    key, n_ranges = random_key(seed, epoch), task_count(examples.sparkSession)
-    # The keys are uniform, so equal ranges of them are even without a pass to sample the borders.
+    """Add ``example_no``: the place in a random order that is the same however rows are stored.
+
+    ``examples`` should be stored, as their two key columns are counted first. The keys are uniform,
+    so equal ranges of them are even, and neither a sample nor a copy has to fix the borders.
+    """
+    n_examples, key = examples.count(), random_key(seed, epoch)
+    n_by_size = min(math.ceil(n_examples / _EXAMPLES_PER_RANGE), _MAX_RANGES)
+    n_ranges = max(task_count(examples.sparkSession), n_by_size)
     range_no = F.shiftright((F.shiftright(key, 32) + 2**31) * n_ranges, 32).cast("int")
-    ranges = examples.repartitionById(n_ranges, range_no)
-    return number_rows(ranges.sortWithinPartitions(key, "seq_id", "start_pos"), "example_no")
-
-
-def deal_examples(shuffled: DataFrame, n_workers: int, schedule: Schedule) -> DataFrame:
-    """Add ``round_no`` and ``worker_no``, dealing one batch to each worker in turn."""
-    batch_no = F.expr(f"example_no div {schedule.batch_size}")
-    return shuffled.withColumns(
-        {
-            "round_no": F.expr(f"example_no div {n_workers * schedule.examples_per_worker}"),
-            "worker_no": (batch_no % n_workers).cast("int"),
-        }
-    )
+    counts = dict(examples.groupBy(range_no).count().collect())
+    firsts = accumulate((counts.get(number, 0) for number in range(n_ranges)), initial=0)
+
+    in_order = examples.repartitionById(n_ranges, range_no).sortWithinPartitions(key, *EXAMPLE_KEY)
+    # The lower 33 bits of this id count the rows of a partition.
+    within_range = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    example_no = constant(list(firsts), "array<bigint>")[range_no] + within_range
+    return Numbered(in_order.withColumn("example_no", example_no), n_examples, 0)
+
+
+def deal_examples(examples: DataFrame, schedule: Schedule, epoch: int = 0) -> Numbered:
+    """Add ``example_no``, ``round_no`` and ``worker_no``, dealing batches to workers in turn."""
+    if schedule.shuffle:
+        numbered = shuffle_examples(examples, schedule.seed, epoch)
+    else:
+        numbered = number_rows(examples.orderBy(*EXAMPLE_KEY), "example_no")
+    n_workers, batch_no = schedule.n_workers, F.expr(f"example_no div {schedule.batch_size}")
+    turns = {
+        "round_no": F.expr(f"example_no div {n_workers * schedule.examples_per_worker}"),
+        "worker_no": (batch_no % n_workers).cast("int"),
+    }
+    return numbered._replace(rows=numbered.rows.withColumns(turns))
 
 
 def sample_example_blocks(

@@ -1,6 +1,5 @@
 """The settings that windows, training and generation share, with their defaults."""
 
-import math
 from dataclasses import dataclass
 
 HIDDEN_UNITS = 100
@@ -12,7 +11,7 @@ ENCODING_VARIANTS = {"doubled": 2.0, "standard": 1.0}
 def _require_positive(settings: object, *names: str) -> None:
     for name in names:
         value = getattr(settings, name)
-        if value is not None and value <= 0:
+        if value <= 0:
             raise ValueError(f"{name} must be positive, not {value}")
 
 
@@ -48,16 +47,23 @@ class Schedule:
     Attributes:
         batch_size: Examples in one Adam step of one worker.
         local_steps: Adam steps that a worker takes between two averagings.
-        n_workers: Replicas averaged in a training round; by default chosen from the data.
+        n_workers: Replicas averaged in a training round, and so the most cores that training
+            uses. More workers make a pass quicker but give it fewer optimizer steps; on a large
+            cluster raise this together with ``local_steps``. It never depends on the data.
         learning_rate: Adam's step size.
         seed: Fixes the first weights and the order of the examples.
+        shuffle: Whether examples come in random order, or else as they stand in the corpus.
+        skip_unscored: Whether a batch without scored labels takes no step, and a worker without a
+            step stays out of the average. Otherwise it steps on a zero gradient.
     """
 
     batch_size: int = 32
     local_steps: int = 1
-    n_workers: int | None = None
+    n_workers: int = 16
     learning_rate: float = 0.001
     seed: int = 0
+    shuffle: bool = True
+    skip_unscored: bool = False
 
     def __post_init__(self) -> None:
         _require_positive(self, "batch_size", "local_steps", "n_workers", "learning_rate")
@@ -67,22 +73,10 @@ class Schedule:
         """Examples that one worker uses in one training round."""
         return self.batch_size * self.local_steps
 
-    def workers_for(self, n_examples: int) -> int:
-        """The number of workers for a pass over ``n_examples``.
 
-        By default the workers and the averagings both grow with the square root of the data. More
-        data then buys more optimizer steps, while the fixed cost of the Spark job behind each
-        averaging becomes an ever smaller share of the work.
-        """
-        if self.n_workers is not None:
-            return self.n_workers
-        # 8/5 of the root of the batches, rounded up to a multiple of 8 so that lanes come out even.
-        root = math.sqrt(n_examples / self.examples_per_worker)
-        return 8 * max(1, math.ceil(root / 5))
-
-
-# Averaging only every 32 steps gives a pass several times the optimizer steps in fewer Spark jobs.
-LOCAL_STEPS = Schedule(batch_size=64, local_steps=32)
+# Averaging only every 32 steps gives a pass twice the optimizer steps in a sixteenth of the Spark
+# jobs. A single pass learns most with a larger step size than Adam's usual one.
+LOCAL_STEPS = Schedule(local_steps=32, n_workers=8, learning_rate=0.01)
 
 
 @dataclass(frozen=True)

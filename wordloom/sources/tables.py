@@ -26,6 +26,10 @@ SCHEMAS = {
         "model_name string, tensor string, row_no int, col_no int, weight double, adam_m double,"
         " adam_v double, adam_step bigint"
     ),
+    "trunk_weights": "tensor string, row_no int, col_no int, weight double",
+    "word_weights": (
+        "word_id bigint, token string, group_no int, bias double, weights array<double>"
+    ),
     "documents": "doc_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
