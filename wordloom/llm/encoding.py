@@ -12,7 +12,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
@@ -23,9 +22,9 @@ from wordloom.sources.storage import Location
 # The text that one call of ``Encoder.encode`` should get.
 BATCH_BYTES = 4 << 20
 
-_MAX_REMEMBERED_CHUNKS = 600_000
-_MAX_REMEMBERED_TOKENS = 4_000_000
-_CHUNKS_PER_CALL = 256
+_MAX_REMEMBERED_CHUNKS = 1_500_000
+_MAX_REMEMBERED_TOKENS = 8_000_000
+_CHUNKS_PER_CALL = 512
 # Texts are cut inside this string, so no chunk holds it and it can stand between chunks.
 _SEPARATOR = "\x01 \x01"
 # Tokenizers that merge across a cut, or mark the start of a text, give this away.
@@ -37,12 +36,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's JSON to the executors. A path without a scheme is a local file."""
-    definition = Location(spark, path).read_text() if ":/" in path else Path(path).read_text("utf-8")
-    if not can_broadcast(spark, len(definition)):
-        raise ValueError(f"{path} is beyond the broadcast limit")
-    return spark.sparkContext.broadcast(definition)
+class SharedTokenizer:
+    """A tokenizer's JSON, sent to the executors. A path without a scheme is a local file."""
+
+    def __init__(self, spark: SparkSession, path: str, with_spans: bool = False):
+        text = Location(spark, path).read_text() if ":/" in path else Path(path).read_text("utf-8")
+        if not can_broadcast(spark, len(text)):
+            raise ValueError(f"{path} is beyond the broadcast limit")
+        self._shared = spark.sparkContext.broadcast({"definition": text})
+        self._with_spans = with_spans
+
+    def encoder(self) -> "Encoder":
+        """The Python worker's encoder.
+
+        A worker holds a broadcast value for as long as its tasks use it. Kept there, the encoder
+        and the chunks that it knows serve all tasks of a stage, and are released after it.
+        """
+        of_worker = self._shared.value
+        if "encoder" not in of_worker:
+            of_worker["encoder"] = Encoder(of_worker["definition"], self._with_spans)
+        return of_worker["encoder"]
 
 
 def id_strings(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -80,7 +93,7 @@ def _concatenated(parts: list[Encoded]) -> Encoded:
 
 
 class Encoder:
-    """Encodes the texts of one task without special tokens, padding or truncation."""
+    """Encodes texts without special tokens, padding or truncation."""
 
     def __init__(self, definition: str, with_spans: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -134,12 +147,18 @@ class Encoder:
         if n_known > _MAX_REMEMBERED_CHUNKS or len(self._known.ids) > _MAX_REMEMBERED_TOKENS:
             # Frequent chunks turn up early, so the older half is the one to keep.
             n_known //= 2
-        coded = pa.concat_arrays([self._chunks[:n_known], chunks]).dictionary_encode()
-        self._chunks = coded.dictionary
-        calls = range(n_known, len(self._chunks), _CHUNKS_PER_CALL)
-        learned = [self._encode_apart(self._chunks[at : at + _CHUNKS_PER_CALL]) for at in calls]
+        known, coded = self._chunks[:n_known], chunks.dictionary_encode()
+        in_batch = pc.index_in(known, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[in_batch.drop_null()] = pc.indices_nonzero(in_batch.is_valid())
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = n_known + np.arange(len(new))
+
+        calls = range(0, len(new), _CHUNKS_PER_CALL)
+        learned = [self._encode_apart(new[at : at + _CHUNKS_PER_CALL]) for at in calls]
         self._known = _concatenated([self._known.head(n_known), *learned])
-        return coded.indices.to_numpy()[n_known:]
+        self._chunks = pa.concat_arrays([known, new])
+        return places[coded.indices]
 
     def _encode_apart(self, chunks: pa.Array) -> Encoded:
         """Encode each chunk by itself, but in one call."""

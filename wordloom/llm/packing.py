@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.batches import Batches, by_bytes, offsets_of, ranges
-from wordloom.llm.encoding import BATCH_BYTES, Encoder, id_strings, share_tokenizer
+from wordloom.llm.encoding import BATCH_BYTES, SharedTokenizer, id_strings
 from wordloom.llm.patterns import Pattern, plan_patterns
 from wordloom.llm.rows import texts_by_id
 from wordloom.plans.lineage import store
@@ -30,10 +30,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, not {capacity}")
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value)
+        encoder = tokenizer.encoder()
         for batch in by_bytes(batches, "text", BATCH_BYTES):
             ids, offsets = encoder.encode(batch["text"]).with_end_id(end_id)
             n_pieces = -(-np.diff(offsets) // capacity)

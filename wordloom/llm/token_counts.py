@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.batches import Batches, by_bytes, offsets_of, ranges
-from wordloom.llm.encoding import BATCH_BYTES, Encoded, Encoder, share_tokenizer
+from wordloom.llm.encoding import BATCH_BYTES, Encoded, SharedTokenizer
 from wordloom.llm.rows import as_text, texts_by_id
 
 # Which section gets a token that lies in several: that of its first character, that of its last,
@@ -59,10 +59,10 @@ def count_tokens(
     """
     if crossing not in CROSSING_RULES:
         raise ValueError(f"crossing must be one of {CROSSING_RULES}")
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path, with_spans=True)
 
     def attribute(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value, with_spans=True)
+        encoder = tokenizer.encoder()
         for batch in by_bytes(batches, "text", BATCH_BYTES // 2):
             yield _attributed(batch, encoder.encode(batch["text"]), crossing)
 

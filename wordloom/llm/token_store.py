@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.batches import Batches, by_bytes, offsets_of
-from wordloom.llm.encoding import BATCH_BYTES, Encoder, id_strings, share_tokenizer
+from wordloom.llm.encoding import BATCH_BYTES, SharedTokenizer, id_strings
 from wordloom.llm.files import SharedFolder
 from wordloom.llm.rows import texts_by_id
 from wordloom.llm.wavelet import WaveletMatrix
@@ -145,7 +145,8 @@ def write_token_store(
     ties. Other columns are ignored.
     """
     spark = docs.sparkSession
-    tokenizer, folder = share_tokenizer(spark, tokenizer_path), SharedFolder(spark, f"{path}/shards")
+    tokenizer = SharedTokenizer(spark, tokenizer_path)
+    folder = SharedFolder(spark, f"{path}/shards")
 
     def write_shard(documents: dict[int, np.ndarray]) -> pa.RecordBatch:
         doc_ids = np.fromiter(documents, np.int64)
@@ -161,7 +162,7 @@ def write_token_store(
         return pa.RecordBatch.from_pylist([entry])
 
     def write_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder, documents, n_tokens = Encoder(tokenizer.value), {}, 0
+        encoder, documents, n_tokens = tokenizer.encoder(), {}, 0
         for batch in by_bytes(batches, "text", BATCH_BYTES):
             ids, offsets = encoder.encode(batch["text"]).with_end_id(end_id)
             for doc_id, tokens in zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):

@@ -72,12 +72,15 @@ class WaveletMatrix:
 
         n_planes = (len(alphabet) - 1).bit_length()
         words = np.zeros((n_planes, len(tokens) // 64 + 1), "<u8")
-        for row, shift in zip(words, reversed(range(n_planes))):
-            ones = codes & (1 << shift) != 0
-            packed = np.packbits(ones, bitorder="little")
-            row.view(np.uint8)[: len(packed)] = packed
-            sides = (zip(_strides(codes), _strides(side)) for side in (~ones, ones))
-            codes = np.concatenate([part.compress(mask) for side in sides for part, mask in side])
+        with_a_one = np.empty_like(codes)
+        for row, shift in zip(words.view(np.uint8), reversed(range(n_planes))):
+            n_zeros = n_ones = 0
+            for part in _strides(codes):
+                bits = (part & (1 << shift)).astype(bool)
+                _put(row, (n_zeros + n_ones) // 8, np.packbits(bits, bitorder="little"))
+                n_ones = _put(with_a_one, n_ones, part.compress(bits))
+                n_zeros = _put(codes, n_zeros, part.compress(~bits))
+            codes[n_zeros:] = with_a_one[:n_ones]
         return cls(len(tokens), alphabet.astype("<u4"), words.ravel())
 
     def tokens(self) -> np.ndarray:
@@ -130,3 +133,9 @@ class WaveletMatrix:
 
 def _strides(values: np.ndarray) -> list[np.ndarray]:
     return [values[start : start + _STRIDE] for start in range(0, len(values), _STRIDE)]
+
+
+def _put(target: np.ndarray, start: int, values: np.ndarray) -> int:
+    """Copy ``values`` to ``start`` and return where they end."""
+    target[start : start + len(values)] = values
+    return start + len(values)
