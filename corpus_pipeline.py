@@ -6,6 +6,8 @@ Every stage leaves out rows without an id, takes rows that share one as one docu
 ``one_row_per_id``), reads texts of any length whole, and turns no rows into no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from wordloom.llm.rows import one_row_per_id
 from wordloom.llm.simhash import near_duplicate_groups
 from wordloom.llm.suffix_dedup import remove_repeated_passages
 from wordloom.plans.lineage import fresh_path, store
+from wordloom.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,3 +82,11 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = store(rejected.select("doc_id"), "rejected-ids")
     docs = one_row_per_id(docs)
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder, which gets a Parquet table per stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir).show()

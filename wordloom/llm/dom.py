@@ -43,7 +43,8 @@ _HEADER_NAMES = frozenset("header masthead banner".split())
 _FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination footer contentinfo sidebar"
     " complementary widget related recommended share sharing social newsletter subscribe form"
-    " search cookie cookies consent notice alert dialog modal popup comment comments replies".split()
+    " search cookie cookies consent notice alert dialog modal popup"
+    " comment comments replies".split()
 )
 _ARTICLE_NAMES = frozenset("article main entry post story".split())
 

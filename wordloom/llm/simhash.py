@@ -46,8 +46,8 @@ def near_duplicate_groups(
     ring = Ring(max_distance)
     signed = store(fingerprints(docs, shingle_words), "fingerprints")
     with scratch_tables(docs.sparkSession, "simhash") as stage:
-        by_fingerprint = signed.groupBy("fingerprint")
-        classes = stage(by_fingerprint.agg(F.min("doc_id").alias("node"), F.count("*").alias("size")))
+        smallest_id, size = F.min("doc_id").alias("node"), F.count("*").alias("size")
+        classes = stage(signed.groupBy("fingerprint").agg(smallest_id, size))
         buckets = _bounded_buckets(classes.drop("size"), ring, max_bucket, stage)
         gathered = buckets.repartition("bucket").sortWithinPartitions("bucket")
         links = gathered.mapInArrow(ring.spanning_links, "node bigint, neighbour bigint")
@@ -90,7 +90,8 @@ class Ring:
     def __init__(self, max_distance: int):
         self.max_distance = max_distance
         self.n_segments = max_distance + 1
-        self._segments = np.array_split(np.uint64(1) << np.arange(BITS, dtype="u8"), self.n_segments)
+        bits = np.uint64(1) << np.arange(BITS, dtype=np.uint64)
+        self._segments = np.array_split(bits, self.n_segments)
         masks = np.array([segment.sum() for segment in self._segments])
         # Row l - 1 holds, for each first segment, the bits of the chain of length l.
         self._chains = np.cumsum([np.roll(masks, -step) for step in range(self.n_segments)], axis=0)
@@ -137,7 +138,8 @@ class Ring:
 def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Merge the sets of each pair, where ``root`` names every element's smallest fellow."""
     while not np.array_equal(root[left], root[right]):
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        lower, higher = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, higher, lower)
         while not np.array_equal(root, root[root]):
             root[:] = root[root]
 

@@ -66,7 +66,7 @@ def count_tokens(
         for batch in by_bytes(batches, "text", BATCH_BYTES // 2):
             yield _attributed(batch, encoder.encode(batch["text"]), crossing)
 
-    cleaned = F.transform(sections, lambda s: _section(s["name"], F.greatest(s["length"], F.lit(0))))
+    cleaned = F.transform(sections, lambda section: _section(section["name"], section["length"]))
     sectioned = docs.select("doc_id", "text", F.coalesce(cleaned, F.array()).alias("sections"))
     return texts_by_id(sectioned, "sections").mapInArrow(attribute, _COUNTS)
 
@@ -81,7 +81,8 @@ def totals_by_section(counts: DataFrame) -> DataFrame:
 
 
 def _section(name: Column, length: Column) -> Column:
-    return F.struct(name.cast("string").alias("name"), length.cast("long").alias("length"))
+    length = F.greatest(length.cast("long"), F.lit(0))
+    return F.struct(name.cast("string").alias("name"), length.alias("length"))
 
 
 def _attributed(batch: pa.RecordBatch, tokens: Encoded, crossing: str) -> pa.RecordBatch:
@@ -91,7 +92,7 @@ def _attributed(batch: pa.RecordBatch, tokens: Encoded, crossing: str) -> pa.Rec
     first_section = offsets_of(n_sections.to_numpy())
     row = np.repeat(np.arange(len(batch)), n_sections.to_numpy())
     edges = offsets_of(sections.field("length").to_numpy())
-    start, end = (np.minimum(e - edges[first_section[row]], n_chars[row]) for e in (edges[:-1], edges[1:]))
+    start, end = np.minimum([edges[:-1], edges[1:]] - edges[first_section[row]], n_chars[row])
 
     # Each text ends in one more interval, for what lies behind its sections.
     text_offsets = offsets_of(n_chars)

@@ -105,7 +105,8 @@ class TokenStore:
                 "place": found - shard.offsets[document],
             }
 
-        return self._from_shards(self.manifest, find, "position bigint, doc_id bigint, place bigint")
+        schema = "position bigint, doc_id bigint, place bigint"
+        return self._from_shards(self.manifest, find, schema)
 
     def tokens_between(self, start: int, end: int) -> DataFrame:
         """``(position, token_id)`` from ``start`` up to ``end``, opening only the shards there."""
@@ -152,8 +153,9 @@ def write_token_store(
         doc_ids = np.fromiter(documents, np.int64)
         offsets = offsets_of([len(ids) for ids in documents.values()])
         tokens = np.concatenate([documents.pop(doc_id) for doc_id in doc_ids.tolist()])
+        shard = Shard(doc_ids, offsets, WaveletMatrix.of(tokens))
         entry = {
-            "file": folder.put(Shard(doc_ids, offsets, WaveletMatrix.of(tokens)).to_bytes(), ".wlm"),
+            "file": folder.put(shard.to_bytes(), ".wlm"),
             "first_doc_id": doc_ids[0],
             "last_doc_id": doc_ids[-1],
             "n_docs": len(doc_ids),

@@ -65,7 +65,7 @@ class Archive:
         self._folder = SharedFolder(spark, f"{path}/bundles")
 
     def records(self) -> DataFrame:
-        """``(record_id, page_id, url, record_type, refers_to, payload)`` from a scan of all bundles.
+        """``(record_id, page_id, url, record_type, refers_to, payload)`` from all bundles.
 
         A revisit has no payload; ``refers_to`` is the id of the record that holds it.
         """
@@ -83,7 +83,7 @@ class Archive:
         return dealt.mapInArrow(scan, from_arrow_schema(_RECORDS))
 
     def fetch(self, wanted: DataFrame, by: str = "record_id") -> DataFrame:
-        """The ``records`` with the ``record_id`` or ``page_id`` of ``wanted``, from their frames."""
+        """The ``records`` with the ``record_id`` or ``page_id`` of ``wanted``, by seeking."""
         folder = self._folder
 
         def seek(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -96,7 +96,7 @@ class Archive:
                         yield pa.RecordBatch.from_pylist(found, _RECORDS)
 
         places = self.index.join(wanted.select(by), by, "left_semi").repartition("bundle")
-        in_order = places.sortWithinPartitions("bundle", "frame").select("bundle", "frame", "offset")
+        in_order = places["bundle", "frame", "offset"].sortWithinPartitions("bundle", "frame")
         return in_order.mapInArrow(seek, from_arrow_schema(_RECORDS))
 
     def payload_report(self) -> DataFrame:
@@ -120,10 +120,8 @@ class Archive:
             F.max(F.when(F.col("record_type") == "response", F.col("page_id"))).alias("response"),
         )
         joined = join_groups(records.select("page_id", "record_type", "holder"), holders, "holder")
-        refers_to = F.when(F.col("record_type") == "revisit", F.col("response"))
-        return joined.select(
-            "page_id", "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")
-        )
+        refers_to = F.when(F.col("record_type") == "revisit", F.col("response")).alias("refers_to")
+        return joined.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
 def write_archive(
