@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,10 @@ from wordloom.llm.spans import covered_length, span
 from wordloom.plans.joins import ROW_BYTES, broadcast_limit
 from wordloom.plans.lineage import scratch_tables, store
 
-# After lower-casing: runs of a-z, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The bytes of a lower-cased word: digits, a-z and anything beyond ASCII.
+_WORD_BYTES = [*(digits + ascii_lowercase).encode(), *range(0x80, 0x100)]
+# Java looks single characters up in a table, but tests ranges one after the other.
+_WORD = "[" + "".join(rf"\x{byte:02X}" for byte in _WORD_BYTES) + "]+"
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,13 @@ def find_contamination(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    """The words of ``text``, in a form in which they are equal if they differ only in A-Z case.
+
+    With UTF-8 read as Latin-1, ``lower`` changes A-Z and shifts some lead bytes, which merges no
+    two characters. That is several times quicker than ``translate``.
+    """
+    bytewise = F.decode(text.cast("binary"), "ISO-8859-1")
+    return F.regexp_extract_all(F.lower(bytewise), F.lit(_WORD), 0)
 
 
 def _shingle(words: str, position: str, width: int) -> Column:
