@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wordloom.llm.rows import as_text, texts_by_id
 from wordloom.llm.spans import covered_length, span
 from wordloom.plans.joins import ROW_BYTES, broadcast_limit
-from wordloom.plans.lineage import scratch_tables, store
+from wordloom.plans.lineage import Stage, scratch_tables, store
 
 # The bytes of a lower-cased word: digits, a-z and anything beyond ASCII.
 _WORD_BYTES = [*(digits + ascii_lowercase).encode(), *range(0x80, 0x100)]
@@ -72,20 +72,21 @@ def find_contamination(
         widths = windows.select(F.least(F.size("window"), F.lit(rule.shingle_words))).distinct()
         found = sorted(width for [width] in widths.collect()) or [rule.shingle_words]
         shingles = _document_shingles(texts_by_id(docs), found)
-        prefixes = store(_prefixes(windows, shingles, rule), "benchmark-prefixes")
-
-    start, window = F.col("start"), F.col("window")
-    occurs = _is_contained(window, F.col("stretch"), rule)
-    by_document = _candidates(shingles, prefixes).groupBy("doc_id", "n_words").agg(
-        F.sort_array(F.collect_set(F.when(occurs, span(start, F.size(window))))).alias("hits"),
-        F.flatten(F.collect_set(F.when(occurs, F.col("item_ids")))).alias("item_ids"),
-    )
+        prefixes = stage(_prefixes(windows, shingles, rule, stage))
+        blocks = _broadcast_blocks(prefixes, F.size("window") + F.size("item_ids"))
+        by_block = [store(_hits(shingles, block, rule), "benchmark-hits") for block in blocks]
+
+    merged = [
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+        for name in ("hits", "item_ids")
+    ]
+    by_document = reduce(DataFrame.union, by_block).groupBy("doc_id", "n_words").agg(*merged)
     measured = by_document.select(
         "doc_id",
         F.col("n_words").cast("long"),
         covered_length(F.col("hits")).alias("n_hit"),
         "hits",
-        F.sort_array(F.array_distinct("item_ids")).alias("item_ids"),
+        "item_ids",
     )
     enough = 100 * F.col("n_hit") >= rule.hit_percent * F.col("n_words")
     return measured.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
@@ -131,7 +132,9 @@ def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     return positions.select("doc_id", "words", "position", shingle.alias("shingle"))
 
 
-def _prefixes(windows: DataFrame, shingles: DataFrame, rule: OverlapRule) -> DataFrame:
+def _prefixes(
+    windows: DataFrame, shingles: DataFrame, rule: OverlapRule, stage: Stage
+) -> DataFrame:
     """``(shingle, offset, window, item_ids)`` for the prefix shingles that the corpus has."""
     window = F.col("window")
     offsets = windows.withColumn(
@@ -143,9 +146,9 @@ def _prefixes(windows: DataFrame, shingles: DataFrame, rule: OverlapRule) -> Dat
         _shingle("window", "offset", rule.shingle_words).alias("shingle"),
         (rule.n_shingles(window) - rule.n_required(window) + 1).alias("prefix_length"),
     )
-    blocks = _broadcast_blocks(members.select("shingle").distinct(), F.lit(ROW_BYTES))
-    sightings = (shingles.select("shingle").join(block, "shingle") for block in blocks)
-    frequencies = reduce(DataFrame.union, sightings).groupBy("shingle").count()
+    blocks = _broadcast_blocks(members.select("shingle").distinct(), n_values=F.lit(0))
+    counts = [stage(shingles.join(block, "shingle").groupBy("shingle").count()) for block in blocks]
+    frequencies = reduce(DataFrame.union, counts)
 
     by_rarity = Window.partitionBy("window_id").orderBy(F.asc_nulls_first("count"), "offset")
     ranked = members.join(frequencies, "shingle", "left").withColumn(
@@ -155,26 +158,25 @@ def _prefixes(windows: DataFrame, shingles: DataFrame, rule: OverlapRule) -> Dat
     return prefixes.join(windows, "window_id").select("shingle", "offset", "window", "item_ids")
 
 
-def _candidates(shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Windows beside the document stretch that they might be, and a row for every document."""
+def _hits(shingles: DataFrame, prefixes: DataFrame, rule: OverlapRule) -> DataFrame:
+    """``(doc_id, n_words, hits, item_ids)`` for every document, against one block of prefixes."""
     start, length, n_words = F.col("position") - F.col("offset"), F.size("window"), F.size("words")
     fits = (length <= n_words) & start.between(0, n_words - length)
-
-    def probe(block: DataFrame) -> DataFrame:
-        prefix = block.withColumnRenamed("shingle", "prefix")
-        joined = shingles.join(prefix, (F.col("shingle") == F.col("prefix")) & fits, "left")
-        return joined.where(F.isnotnull("prefix") | (F.zeroifnull("position") == 0)).select(
-            "doc_id",
-            n_words.alias("n_words"),
-            start.alias("start"),
-            F.slice("words", start + 1, length).alias("stretch"),
-            "window",
-            "item_ids",
-        )
-
-    n_values = length + F.size("item_ids")
-    n_bytes = ROW_BYTES + 16 * n_values + F.octet_length(F.to_json(F.struct("window", "item_ids")))
-    return reduce(DataFrame.union, map(probe, _broadcast_blocks(prefixes, n_bytes)))
+    prefixes = prefixes.withColumnRenamed("shingle", "prefix")
+    joined = shingles.join(prefixes, (F.col("shingle") == F.col("prefix")) & fits, "left")
+    candidates = joined.where(F.isnotnull("prefix") | (F.zeroifnull("position") == 0)).select(
+        "doc_id",
+        n_words.alias("n_words"),
+        span(start, length).alias("hit"),
+        F.slice("words", start + 1, length).alias("stretch"),
+        "window",
+        "item_ids",
+    )
+    occurs = _is_contained(F.col("window"), F.col("stretch"), rule)
+    return candidates.groupBy("doc_id", "n_words").agg(
+        F.collect_set(F.when(occurs, F.col("hit"))).alias("hits"),
+        F.flatten(F.collect_set(F.when(occurs, F.col("item_ids")))).alias("item_ids"),
+    )
 
 
 def _is_contained(window: Column, stretch: Column, rule: OverlapRule) -> Column:
@@ -189,8 +191,12 @@ def _is_contained(window: Column, stretch: Column, rule: OverlapRule) -> Column:
     return F.size(in_place) >= rule.n_required(window)
 
 
-def _broadcast_blocks(table: DataFrame, row_bytes: Column) -> Iterator[DataFrame]:
-    """``table`` in blocks within the broadcast limit. Each block costs one scan of the corpus."""
+def _broadcast_blocks(table: DataFrame, n_values: Column) -> Iterator[DataFrame]:
+    """``table``, with ``n_values`` array elements in a row, in blocks within the broadcast limit.
+
+    Each block costs one scan of the corpus, whose result is stored before the next is broadcast.
+    """
+    row_bytes = ROW_BYTES + 16 * n_values + F.octet_length(F.to_json(F.struct(table.columns)))
     [n_bytes] = table.agg(F.zeroifnull(F.sum(row_bytes))).first()
     n_blocks = max(math.ceil(n_bytes / broadcast_limit(table.sparkSession)), 1)
     block_of_row = F.pmod(F.xxhash64(*table.columns), F.lit(n_blocks))
