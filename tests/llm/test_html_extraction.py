@@ -23,6 +23,10 @@ UNNAMED_LAYOUTS = [
     "<div class=z>{replies}</div></div><div>{legal}</div>",
     "<h1>The site</h1><div id=c><h1>{title}</h1>{sections}<ul>{menu}</ul></div><p>{legal}",
     "<div>{menu}</div><div class=t><h1>{title}</h1>{divs}</div><div class=u>{varying}</div>",
+    "<div class=c1>{varying}</div><div class=c2><h1>{title}</h1>{body}</div><div id=c3>{replies}",
+    "<div class=b>{varying}</div><div class=b><h1>{title}</h1>{body}</div><div class=b>{replies}",
+    "<div id=p{number}><h1>{title}</h1>{body}<h3>Your views</h3><ul><li>{varying}</ul></div>",
+    "<div><h1>{title}</h1>{wrapped}</div><div><p>{legal}</div>",
 ]
 NAMED_LAYOUTS = [
     "<header><h1>The site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1>"
@@ -42,6 +46,8 @@ def page(layout: str, number: int) -> tuple[str, str]:
         title=title,
         body="".join(f"<p>{part}</p>" for part in parts),
         divs="".join(f"<div>{part}</div>" for part in parts),
+        number=number,
+        wrapped="".join(f"<div><p>{part}</div>" for part in parts),
         sections="".join(f"<section><p>{part}</section>" for part in parts),
         menu="".join(f"<li><a href=/>{prose(7000 + number + n, 2)}</a>" for n in range(9)),
         replies="".join(f"<div class=r><p>{reply}</div>" for reply in replies),
@@ -69,6 +75,12 @@ def test_a_lone_page_and_its_copies_keep_their_article(layout, numbers):
     assert extracted(pages) == list(articles)
 
 
+def test_two_articles_may_share_a_headline_and_a_line():
+    texts = [prose(seed, 12) for seed in range(2)]
+    pages = [f"<article><h1>Update</h1><p>{text}<p>More soon.</article>" for text in texts]
+    assert extracted(pages) == [f"Update {text} More soon." for text in texts]
+
+
 def test_a_site_may_have_several_layouts():
     layouts = [UNNAMED_LAYOUTS[0], *NAMED_LAYOUTS]
     pages, articles = zip(*(page(layouts[number % 3], number) for number in range(15)))

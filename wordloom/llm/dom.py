@@ -1,7 +1,7 @@
 """Any HTML as a tree of block elements and text blocks.
 
 An element is ``[label, children]`` and a block is ``[text, characters in links]``, so a tree is
-plain JSON. A label is the tag, followed by the words of the element's id and first class.
+plain JSON. A label is the tag, followed by the element's first class or else its id.
 """
 
 import re
@@ -69,6 +69,11 @@ def tag_of(label: str) -> str:
     return label.partition(" ")[0]
 
 
+def kind_of(label: str) -> str:
+    """A label less the numbers and codes in it, which may differ from page to page."""
+    return " ".join([tag_of(label), *_names(label.partition(" ")[2])])
+
+
 class _Open(NamedTuple):
     """An element whose end is still to come. ``children`` are those of its nearest block."""
 
@@ -138,7 +143,7 @@ class _TreeBuilder(HTMLParser):
         children = parent.children
         if tag in _BLOCK_TAGS and not is_unseen:
             children = []
-            parent.children.append([" ".join([tag, *_names(element_id, *classes[:1])]), children])
+            parent.children.append([" ".join([tag, *classes, *element_id.split()][:2]), children])
         in_link = parent.in_link or (tag == "a" and "href" in attributes)
         in_article = parent.in_article or not names.isdisjoint(_ARTICLE_NAMES)
         self._open.append(_Open(tag, children, names, is_unseen, in_link, in_article))

@@ -9,12 +9,12 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from wordloom.llm.dom import FLOW_TAGS, is_block, tag_of
+from wordloom.llm.dom import FLOW_TAGS, is_block, kind_of, tag_of
 
 # A slot is template or a menu if this share of its blocks recurs, or of its characters are links.
 # A single text is template if this share of the pages has it, and at least so many.
 TEMPLATE_SHARE = 0.8
-MIN_TEMPLATE_PAGES = 3
+MIN_TEMPLATE_PAGES = 6
 # Pages whose varying words overlap by more than this are copies, and prove nothing to be template.
 COPY_SIMILARITY = 0.5
 # How much more a container counts for a headline, and again for being an article or main element.
@@ -22,6 +22,8 @@ MARKUP_WEIGHT = 10
 # Siblings are aligned one by one up to so many; more with one tag are a list.
 MAX_SIBLINGS = 16
 
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+
 
 class Block(NamedTuple):
     page: int
@@ -34,26 +36,16 @@ class Slot:
     """A node of the template, with the text that pages have there."""
 
     def __init__(self, label: str, page: int, elements: list[tuple[tuple, list]]):
-        """The slot of sibling ``elements``, given as their places in the page and children.
-
-        Paragraphs, list items and elements of one name repeat, so they fold into one slot each.
-        """
-        self.label, self.tag, self.parent = label, tag_of(label), None
+        """The slot of sibling ``elements``, given as their places in the page and children."""
+        self.label, self.kind, self.tag, self.parent = label, kind_of(label), tag_of(label), None
         self.n_elements, self.blocks = {page: len(elements)}, []
         groups = defaultdict(list)
         for place, children in elements:
-            n_alike = Counter(tag_of(node[0]) for node in children if not is_block(node))
-            n_seen = Counter()
-            for index, node in enumerate(children):
+            for index, (node, key) in enumerate(zip(children, _slot_keys(children))):
                 if is_block(node):
                     self.blocks.append(Block(page, (*place, index), *node))
-                    continue
-                name, tag = node[0], tag_of(node[0])
-                is_list = n_alike[tag] > MAX_SIBLINGS
-                n_seen[name] += not (is_list or tag in FLOW_TAGS or name != tag)
-                if is_list and len(groups) > MAX_SIBLINGS and (name, 0) not in groups:
-                    name = tag
-                groups[name, n_seen[name]].append(((*place, index), node[1]))
+                else:
+                    groups[key].append(((*place, index), node[1]))
         self._adopt([Slot(name, page, members) for (name, _), members in groups.items()])
 
     def _adopt(self, children: list["Slot"]) -> None:
@@ -90,14 +82,41 @@ class Slot:
     def _is_part(self) -> bool:
         if self.parent is None:
             return False
-        leaves = [slot.label for slot in self.parent.children if not slot.children]
-        is_paragraph = not self.children and leaves.count(self.label) > 1
+        has_twin = sum(slot._shape() == self._shape() for slot in self.parent.children) > 1
+        below_headline = any(slot.tag == "h1" for slot in self.parent.children)
+        is_paragraph = has_twin and (below_headline or not self.children)
         return self.tag in FLOW_TAGS or is_paragraph or max(self.n_elements.values()) > 1
 
+    def _shape(self) -> tuple:
+        return self.kind, {child.kind for child in self.children}
+
+
+def _slot_keys(siblings: list) -> Iterator[tuple | None]:
+    """For each node, a label and a number. Elements that agree in both fold into one slot.
+
+    Paragraphs, list items and elements of one name repeat, and so fold. Unnamed containers and one
+    that holds a headline stay apart, and are told from each other by the tree matching.
+    """
+    elements = [node for node in siblings if not is_block(node)]
+    n_alike, n_seen = Counter(tag_of(label) for label, _ in elements), Counter()
+    n_names = len({label for label, _ in elements})
+    for node in siblings:
+        if is_block(node):
+            yield None
+            continue
+        label, tag = node[0], tag_of(node[0])
+        if n_alike[tag] > MAX_SIBLINGS:
+            yield (tag if n_names > MAX_SIBLINGS else label), 0
+            continue
+        has_headline = any(not is_block(child) and tag_of(child[0]) == "h1" for child in node[1])
+        folds = tag in FLOW_TAGS or (label != tag and not has_headline)
+        n_seen[label] += 1
+        yield label, 0 if folds else n_seen[label]
+
 
 def match_trees(a: Slot, b: Slot, known: dict) -> tuple[int, list[tuple[int, int]]]:
     """The size of the largest top-down matching that keeps order, and its pairs of children."""
-    if a.label != b.label:
+    if a.kind != b.kind:
         return 0, []
     if (a, b) not in known:
         best = [[0] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
@@ -115,9 +134,10 @@ def match_trees(a: Slot, b: Slot, known: dict) -> tuple[int, list[tuple[int, int
                 i += 1
             else:
                 j += 1
-        # Equal text counts as one more node, which tells look-alike siblings apart.
+        # Equal names and equal text each count as a node, which tells look-alike siblings apart.
+        same_name = a.label == b.label != a.tag
         same_text = bool(a.blocks and b.blocks) and a.blocks[0].text == b.blocks[0].text
-        known[a, b] = 1 + same_text + best[0][0], pairs
+        known[a, b] = 1 + same_name + same_text + best[0][0], pairs
     return known[a, b]
 
 
@@ -130,14 +150,10 @@ def main_texts(trees: list[list]) -> list[str]:
 
     texts = {}
     for container in _ranked_containers(content):
-        by_page = {page: [] for page in container.n_elements if page not in texts}
-        for slot in container.walk():
-            for block in content.get(slot, []):
-                if block.page in by_page:
-                    by_page[block.page].append(block)
-        for page, blocks in by_page.items():
-            in_order = sorted(blocks + _headline(content, blocks))
-            texts[page] = " ".join(block.text for block in in_order)
+        for page, blocks in _articles_in(container, content).items():
+            if page not in texts:
+                in_order = sorted(blocks + _headline(content, blocks))
+                texts[page] = " ".join(block.text for block in in_order)
     return [texts.get(page, "") for page in range(len(trees))]
 
 
@@ -149,10 +165,7 @@ def _varying_blocks(template: Slot, n_pages: int) -> dict[Slot, list[Block]]:
         for block in blocks:
             holders[block.text].add(block.page)
 
-    def distinct_prose(slot: Slot) -> int:
-        return sum({b.text: len(b.text) - b.link_chars for b in slot.blocks}.values())
-
-    body = max(filled, key=distinct_prose, default=template)
+    body = max(filled, key=lambda slot: _distinct_prose(slot.blocks), default=template)
     words = defaultdict(set)
     for block in body.blocks:
         words[block.page].update(block.text.split())
@@ -173,7 +186,8 @@ def _varying_blocks(template: Slot, n_pages: int) -> dict[Slot, list[Block]]:
         n_recurring = sum(block.text in recurring for block in slot.blocks)
         n_linked = sum(block.link_chars for block in slot.blocks) * (slot.tag != "h1")
         n_chars = sum(len(block.text) for block in slot.blocks)
-        is_template = slot is not body and n_recurring >= TEMPLATE_SHARE * len(slot.blocks)
+        is_own = slot is body or (slot.tag == "h1" and slot.container().tag == "article")
+        is_template = not is_own and n_recurring >= TEMPLATE_SHARE * len(slot.blocks)
         return is_template or n_linked >= TEMPLATE_SHARE * n_chars
 
     return {
@@ -200,6 +214,32 @@ def _ranked_containers(content: dict[Slot, list[Block]]) -> list[Slot]:
     return sorted(prose, key=weight, reverse=True)
 
 
+def _articles_in(container: Slot, content: dict[Slot, list[Block]]) -> dict[int, list[Block]]:
+    """Each page's varying blocks in a container.
+
+    A heading of the template after the last paragraph ends the article: it opens a further part of
+    the page, such as the readers' replies.
+    """
+    slots = list(container.walk())
+    body = max((content.get(slot, []) for slot in slots), key=_distinct_prose)
+    last_paragraph, ends = {block.page: block for block in sorted(body)}, {}
+    for slot in slots:
+        if slot.tag in _SUBHEADINGS:
+            for heading in set(slot.blocks) - set(content.get(slot, [])):
+                if heading > last_paragraph.get(heading.page, heading):
+                    ends[heading.page] = min(heading, ends.get(heading.page, heading))
+
+    articles = {page: [] for page in container.n_elements}
+    for block in (block for slot in slots for block in content.get(slot, [])):
+        if block.page not in ends or block < ends[block.page]:
+            articles[block.page].append(block)
+    return articles
+
+
+def _distinct_prose(blocks: list[Block]) -> int:
+    return sum({block.text: len(block.text) - block.link_chars for block in blocks}.values())
+
+
 def _headline(content: dict[Slot, list[Block]], article: list[Block]) -> list[Block]:
     """The last varying h1 before an article that has none of its own."""
     if not article:
