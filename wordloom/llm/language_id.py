@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.llm.batches import Batches, by_bytes
@@ -155,10 +155,16 @@ def _estimate(counts: DataFrame, settings: ModelSettings, stage: Stage) -> dict[
     shorter = extended.distinct().groupBy("lang", F.substr("gram", F.lit(2)).alias("gram")).count()
     grams = stage(longest.union(shorter).withColumn("width", F.length("gram")))
 
-    kept = stage(_discounted(grams, settings.max_grams))
-    if not can_broadcast(counts.sparkSession, kept.count() * _BYTES_PER_GRAM):
+    levels = stage(_levels(grams, settings.max_grams))
+    [n_kept] = levels.agg(F.zeroifnull(F.sum("n_kept"))).first()
+    if not can_broadcast(counts.sparkSession, n_kept * _BYTES_PER_GRAM):
         raise ValueError("the language models are beyond the broadcast limit; lower max_grams")
-    table = kept.toArrow()
+    # A context has at most one row per character.
+    of_context = Window.partitionBy("lang", F.left("gram", F.col("width") - 1))
+    totalled = grams.withColumn("total", F.sum("n").over(of_context))
+    kept = totalled.join(F.broadcast(levels), ["lang", "width"]).where("n >= min_count")
+    share = (F.col("n") - F.col("discount")) / F.col("total")
+    table = kept.select("lang", "width", "gram", share.alias("share")).toArrow()
 
     def level(lang: str, width: int) -> Level:
         rows = table.filter((pc.field("lang") == lang) & (pc.field("width") == width))
@@ -168,26 +174,24 @@ def _estimate(counts: DataFrame, settings: ModelSettings, stage: Stage) -> dict[
     return {lang: [level(lang, width) for width in widths] for lang in languages}
 
 
-def _discounted(grams: DataFrame, max_grams: int) -> DataFrame:
-    """``(lang, width, gram, share)`` for the most frequent grams of each language and width."""
-    n, of_level = F.col("n"), Window.partitionBy("lang", "width")
+def _levels(grams: DataFrame, max_grams: int) -> DataFrame:
+    """Per language and width: its ``discount``, and the ``min_count`` of its ``n_kept`` grams."""
+    of_level = Window.partitionBy("lang", "width")
 
-    def seen(times: int):
-        return F.sum(F.when(n == times, F.col("count")).otherwise(0)).over(of_level) + 1
+    def seen(times: int) -> Column:
+        return F.sum(F.when(F.col("n") == times, F.col("count")).otherwise(0)).over(of_level) + 1
 
-    by_count = grams.groupBy("lang", "width", "n").count().select(
-        "lang",
-        "width",
-        "n",
-        (seen(1) / (seen(1) + 2 * seen(2))).alias("discount"),
-        F.sum("count").over(of_level.orderBy(F.desc("n"))).alias("n_as_frequent"),
+    # Counts are rounded down to four significant bits, so a level has under 500 of them.
+    n_dropped = F.greatest(F.length(F.bin("n")) - 4, F.lit(0))
+    rounded = F.col("n") - F.col("n") % F.pow(2, n_dropped).cast("long")
+    by_count = grams.groupBy("lang", "width", rounded.alias("n")).count().withColumns(
+        {
+            "discount": seen(1) / (seen(1) + 2 * seen(2)),
+            "n_as_frequent": F.sum("count").over(of_level.orderBy(F.desc("n"))),
+        }
     )
-    # A context has at most one row per character.
-    of_context = Window.partitionBy("lang", F.left("gram", F.col("width") - 1))
-    totalled = grams.withColumn("total", F.sum(n).over(of_context))
-    kept = totalled.join(by_count.where(F.col("n_as_frequent") <= max_grams), ["lang", "width", "n"])
-    share = (n - F.col("discount")) / F.col("total")
-    return kept.select("lang", "width", "gram", share.alias("share"))
+    kept = by_count.where(F.col("n_as_frequent") <= max_grams).groupBy("lang", "width", "discount")
+    return kept.agg(F.min("n").alias("min_count"), F.sum("count").alias("n_kept"))
 
 
 def _calibration_bins(examples: DataFrame, models: dict[str, list[Level]]) -> DataFrame:
