@@ -15,7 +15,7 @@ from wordloom.llm import encoding
 from wordloom.llm.encoding import Encoder, tokenizer_file
 from wordloom.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 
-FRAGMENTS = [*" \n\t\r.,'aZs7é\xa0\x85\x1c\x01 　᠎́Σİ😀", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!#-'aZs7éж\xa0\x85\x1c\x01 　᠎́Σİ😀", "'ll", "<|endoftext|>"]
 TEXTS = st.one_of(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), st.text())
 
 
@@ -47,8 +47,14 @@ def test_any_text(name, texts):
     assert_encodes_like_the_library(definition_of(name), texts)
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_every_character_before_a_cut(name):
+    texts = [f"a{character}. {character}  b" for character in map(chr, range(0x3100))]
+    assert_encodes_like_the_library(definition_of(name), texts)
+
+
 def test_forgetting_chunks_changes_nothing(monkeypatch):
-    monkeypatch.setattr(encoding, "_MAX_REMEMBERED_CHUNKS", 50)
+    monkeypatch.setattr(encoding, "_MAX_REMEMBERED_BYTES", 2000)
     for seed in range(4):
         assert_encodes_like_the_library(definition_of(BYTE_TOKENIZER), [prose(seed, 900)])
 

@@ -6,6 +6,7 @@ and each distinct chunk is encoded once. The ids are those of encoding every tex
 """
 
 import os
+import string
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,16 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from wordloom.llm.batches import offsets_of, ranges, utf8_of
+from wordloom.llm.batches import offsets_of, utf8_of
 from wordloom.plans.joins import can_broadcast
 from wordloom.sources.storage import Location
 
 # The text that one call of ``Encoder.encode`` should get.
 BATCH_BYTES = 4 << 20
 
-_MAX_REMEMBERED_CHUNKS = 1_500_000
-_MAX_REMEMBERED_TOKENS = 8_000_000
+_MAX_REMEMBERED_BYTES = 64 << 20
 _CHUNKS_PER_CALL = 512
+# Marks that are no part of contractions or of the usual special tokens.
+_PUNCTUATION = '!"#$%&()*+,-.:;=?@'
 # Texts are cut inside this string, so no chunk holds it and it can stand between chunks.
 _SEPARATOR = "\x01 \x01"
 # Tokenizers that merge across a cut, or mark the start of a text, give this away.
@@ -79,35 +81,23 @@ class Encoded(NamedTuple):
         ids = np.insert(self.ids, self.offsets[1:], end_id)
         return ids, self.offsets + np.arange(len(self.offsets))
 
-    def head(self, n_texts: int) -> "Encoded":
-        end = self.offsets[n_texts]
-        return Encoded(self.ids[:end], self.offsets[: n_texts + 1], self.spans[:end])
-
-
-def _concatenated(parts: list[Encoded]) -> Encoded:
-    return Encoded(
-        np.concatenate([part.ids for part in parts]),
-        offsets_of(np.concatenate([np.diff(part.offsets) for part in parts])),
-        np.concatenate([part.spans for part in parts]),
-    )
-
 
 class Encoder:
     """Encodes texts without special tokens, padding or truncation."""
 
     def __init__(self, definition: str, with_spans: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._with_spans = with_spans
+        self._with_spans, self._cutter = with_spans, _Cutter()
         self._load(definition)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = _PROBE + "".join(f"a {token}  b{token}, " for token in added)
-        expected = self._encode_whole(probe)
+        probe = _PROBE + "".join(f"a {token}  b{token}s, " for token in [*added, *_PUNCTUATION])
+        ids, spans = self._encode_whole(probe)
 
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
-        self._chunks, self._known = pa.array([], pa.large_string()), expected.head(0)
-        by_chunks = self._encode_by_chunks(pa.array([probe]))
-        self.uses_chunks = all(map(np.array_equal, by_chunks, expected))
+        self._known = self._encode_apart(pa.array([], pa.large_string()))
+        found = self._encode_by_chunks(pa.array([probe]))
+        self.uses_chunks = np.array_equal(found.ids, ids) and np.array_equal(found.spans, spans)
         if not self.uses_chunks:
             self._load(definition)
 
@@ -115,85 +105,92 @@ class Encoder:
         """Encode one or more texts, none of them null."""
         if self.uses_chunks:
             return self._encode_by_chunks(texts)
-        return _concatenated([self._encode_whole(text) for text in texts.to_pylist()])
+        ids, spans = zip(*map(self._encode_whole, texts.to_pylist()))
+        return Encoded(np.concatenate(ids), offsets_of(list(map(len, ids))), np.concatenate(spans))
 
     def _load(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def _encode_whole(self, text: str) -> Encoded:
+    def _encode_whole(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         tokenizer = self._tokenizer
         encode = tokenizer.encode_batch if self._with_spans else tokenizer.encode_batch_fast
         [encoding] = encode([text], add_special_tokens=False)
         spans = np.array(encoding.offsets if self._with_spans else [], np.int32).reshape(-1, 2)
-        return Encoded(np.array(encoding.ids, np.uint32), np.array([0, len(encoding)]), spans)
+        return np.array(encoding.ids, np.uint32), spans
 
     def _encode_by_chunks(self, texts: pa.Array) -> Encoded:
-        chunks, first_chunks = _cut_into_chunks(texts)
-        codes = self._remember(chunks)
-        starts = self._known.offsets[codes]
-        n_tokens = self._known.offsets[codes + 1] - starts
-        tokens, spans = ranges(starts, n_tokens), self._known.spans
+        chunks, first_chunks = self._cutter.cut(texts)
+        rows = self._remember(chunks)
+        ids, spans = self._known["ids"].take(rows), np.zeros(0, np.int32)
+        offsets = ids.offsets.to_numpy()
         if self._with_spans:
             before = offsets_of(pc.utf8_length(chunks).to_numpy())
             in_text = before[:-1] - np.repeat(before[first_chunks[:-1]], np.diff(first_chunks))
-            spans = spans.take(tokens, axis=0) + np.repeat(in_text.astype("i4"), n_tokens)[:, None]
-        return Encoded(self._known.ids[tokens], offsets_of(n_tokens)[first_chunks], spans)
+            spans = np.repeat(in_text.astype(np.int32), 2 * np.diff(offsets))
+            spans += self._known["spans"].take(rows).values.to_numpy()
+        return Encoded(ids.values.to_numpy(), offsets[first_chunks], spans.reshape(-1, 2))
 
     def _remember(self, chunks: pa.Array) -> np.ndarray:
-        """Encode the chunks that are new, and return every chunk's place among the known ones."""
-        n_known = len(self._chunks)
-        if n_known > _MAX_REMEMBERED_CHUNKS or len(self._known.ids) > _MAX_REMEMBERED_TOKENS:
+        """Encode the chunks that are new, and return every chunk's row among the known ones."""
+        known, coded = self._known, chunks.dictionary_encode()
+        if known.nbytes > _MAX_REMEMBERED_BYTES:
             # Frequent chunks turn up early, so the older half is the one to keep.
-            n_known //= 2
-        known, coded = self._chunks[:n_known], chunks.dictionary_encode()
-        in_batch = pc.index_in(known, coded.dictionary)
-        places = np.full(len(coded.dictionary), -1)
-        places[in_batch.drop_null()] = pc.indices_nonzero(in_batch.is_valid())
-        new = coded.dictionary.filter(places < 0)
-        places[places < 0] = n_known + np.arange(len(new))
+            known = known[: len(known) // 2]
+        in_batch = pc.index_in(known["chunk"], coded.dictionary)
+        rows = np.full(len(coded.dictionary), -1)
+        rows[in_batch.drop_null()] = pc.indices_nonzero(in_batch.is_valid())
+        new = coded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(known) + np.arange(len(new))
 
         calls = range(0, len(new), _CHUNKS_PER_CALL)
         learned = [self._encode_apart(new[at : at + _CHUNKS_PER_CALL]) for at in calls]
-        self._known = _concatenated([self._known.head(n_known), *learned])
-        self._chunks = pa.concat_arrays([known, new])
-        return places[coded.indices]
+        self._known = pa.concat_batches([known, *learned])
+        return rows[coded.indices]
 
-    def _encode_apart(self, chunks: pa.Array) -> Encoded:
-        """Encode each chunk by itself, but in one call."""
-        ids, _, spans = self._encode_whole(_SEPARATOR.join([*chunks.to_pylist(), ""]))
+    def _encode_apart(self, chunks: pa.Array) -> pa.RecordBatch:
+        """Each ``chunk`` with its ``ids`` and ``spans``, as if encoded alone but in one call."""
+        ids, spans = self._encode_whole(_SEPARATOR.join([*chunks.to_pylist(), ""]))
         is_token = ids != self._separator_id
         n_tokens = np.diff(np.flatnonzero(~is_token), prepend=-1) - 1
+        offsets = offsets_of(n_tokens)
+        columns = {"chunk": chunks, "ids": pa.LargeListArray.from_arrays(offsets, ids[is_token])}
         if self._with_spans:
             before = offsets_of(pc.utf8_length(chunks).to_numpy() + len(_SEPARATOR))[:-1]
             spans = spans[is_token] - np.repeat(before.astype(np.int32), n_tokens)[:, None]
-        return Encoded(ids[is_token], offsets_of(n_tokens), spans)
-
-
-def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All chunks of the texts, and the offsets of the texts among them.
-
-    A cut lies where ASCII white space follows anything but white space, and where a full stop or a
-    comma follows one of a-z.
-    """
-    data, text_offsets = utf8_of(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero((data == ord(" ")) | (data - np.uint8(ord("\t")) <= 4))
-    last, second_last = (data.take(spaces - back, mode="clip") for back in (1, 2))
-    is_cut[spaces[~_ends_of_white_space()[second_last, last]]] = True
-    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    is_cut[stops[data[stops - 1] - np.uint8(ord("a")) < 26]] = True
-    is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, text_offsets)
-
-
-def _ends_of_white_space() -> np.ndarray:
-    """By the last two bytes of some UTF-8 text, whether it may end in white space."""
-    table = np.zeros((256, 256), bool)
-    for space in filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))):
-        *leading, last = space.encode()
-        table[leading[-1] if leading else slice(None), last] = True
-    return table
+            columns["spans"] = pa.LargeListArray.from_arrays(2 * offsets, spans.ravel())
+        return pa.record_batch(columns)
+
+
+class _Cutter:
+    """Cuts before ASCII white space that follows no white space, and punctuation after a letter."""
+
+    def __init__(self):
+        # Tables by a byte, and by the two bytes before it.
+        self._is_space = np.isin(np.arange(256), list(string.whitespace.encode()))
+        self._may_begin = self._is_space | np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+        self._after_space, self._after_letter = np.zeros((2, 256, 256), bool)
+        for character in map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1)):
+            *leading, last = character.encode()
+            ending = leading[-1] if leading else slice(None), last
+            if character.isspace():
+                self._after_space[ending] = True
+            # The lower case of "İ" ends in a mark, which joins the punctuation after it.
+            elif character.lower().isalpha() and len(leading) < 2:
+                self._after_letter[ending] = True
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All chunks of the texts, and the offsets of the texts among them."""
+        data, text_offsets = utf8_of(texts)
+        places = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._may_begin), bool))
+        second_last, last = (data.take(places - back, mode="clip") for back in (2, 1))
+        ending = second_last.astype(np.intp) << 8 | last
+        after_space, after_letter = self._after_space.take(ending), self._after_letter.take(ending)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[places] = np.where(self._is_space.take(data[places]), ~after_space, after_letter)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
+        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+        return chunks, np.searchsorted(cuts, text_offsets)
