@@ -29,7 +29,7 @@ from wordloom.plans.lineage import scratch_tables, store
 # An anchor at word ``position`` is picked by the windows that start at ``first`` to ``last``. Its
 # context is all the words of those windows.
 _ANCHORS = "seed bigint, context bigint, doc_id bigint, position int, first int, last int"
-_VERDICTS = "doc_id bigint, start int, end int, digest binary"
+_RANGES = "doc_id bigint, start int, end int, digest binary"
 _CUT = "text string, n_removed_words bigint, removed array<struct<start: bigint, end: bigint>>"
 _WORD = re.compile(r"\S+", re.ASCII)
 
@@ -178,7 +178,7 @@ def _repeats_among(suffixes: DataFrame, rule: PassageRule) -> DataFrame:
     suffix_array = suffixes.repartition("seed", salt).sortWithinPartitions("seed", "suffix")
     settled = F.isnull("digest")
     rivals = Window.partitionBy("digest", F.when(settled, F.col("doc_id")))
-    ranked = suffix_array.mapInArrow(compare, _VERDICTS).withColumn(
+    ranked = suffix_array.mapInArrow(compare, _RANGES).withColumn(
         "rank", F.row_number().over(rivals.orderBy("doc_id", "start"))
     )
     return ranked.where(settled | (F.col("rank") > 1)).select("doc_id", "start", "end")
