@@ -8,7 +8,7 @@ from wordloom.plans.lineage import Stage
 from wordloom.sources.text_files import read_lines, write_lines
 from wordloom.sources.versions import replace_table
 
-_VERDICT = "_is_valid"
+_VALIDITY = "_is_valid"
 
 
 def _items() -> Column:
@@ -17,10 +17,10 @@ def _items() -> Column:
     return F.when(F.col("line").contains("\t"), F.rtrim(second_field, F.lit(",")))
 
 
-def _is_valid(lines: DataFrame | None = None) -> Column:
+def _is_valid(lines: DataFrame) -> Column:
     """Whether ``line`` is valid. Lines read from files have that worked out already."""
-    if lines is not None and _VERDICT in lines.columns:
-        return F.col(_VERDICT)
+    if _VALIDITY in lines.columns:
+        return F.col(_VALIDITY)
     return F.coalesce(is_number_list(_items()), F.lit(False))
 
 
@@ -35,7 +35,7 @@ def valid_lines(lines: DataFrame) -> DataFrame:
         "vector": parse_numbers(_items()),
         "width": count_items(_items()),
     }
-    return lines.where(_is_valid(lines)).withColumns(parts).drop("line", _VERDICT)
+    return lines.where(_is_valid(lines)).withColumns(parts).drop("line", _VALIDITY)
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
         .otherwise("bad_number")
     )
     first_bad = F.array_position(F.transform(F.split(items, ","), is_number_list), False) - 1
-    invalid = lines.where(~_is_valid(lines)).drop(_VERDICT)
+    invalid = lines.where(~_is_valid(lines)).drop(_VALIDITY)
     return invalid.withColumns(
         {"reason": reason, "bad_item": F.when(items != "", first_bad).cast("int")}
     )
@@ -90,7 +90,7 @@ def read_embeddings(
     Invalid lines never replace a vector. With ``quarantine_path`` they are stored there with their
     file, line number and reason, and with ``strict`` the first of them raises ``ValueError``.
     """
-    lines = read_lines(spark, path, stage, line=F.col("line"), **{_VERDICT: _is_valid()})
+    lines = read_lines(spark, path, stage, line=F.col("line"), **{_VALIDITY: _is_valid()})
     if quarantine_path:
         replace_table(invalid_lines(lines), quarantine_path)
     if strict and (bad := invalid_lines(lines).orderBy("position").first()):
