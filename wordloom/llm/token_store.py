@@ -16,9 +16,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.functions.vectors import constant
 from wordloom.llm.batches import Batches, by_bytes, offsets_of
 from wordloom.llm.encoding import BATCH_BYTES, SharedTokenizer, id_strings
 from wordloom.llm.files import SharedFolder
@@ -177,9 +178,25 @@ def write_token_store(
             yield write_shard(documents)
 
     with scratch_tables(spark, "token-shards") as stage:
-        in_order = texts_by_id(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        shards = stage(in_order.mapInArrow(write_shards, _SHARDS))
+        shards = stage(_in_id_order(texts_by_id(docs)).mapInArrow(write_shards, _SHARDS))
         placed = number_rows(shards.orderBy("first_doc_id"), "shard", F.col("n_tokens"), "end").rows
         manifest = placed.withColumn("start", F.col("end") - F.col("n_tokens"))
         manifest.write.parquet(f"{path}/manifest")
     return TokenStore(spark, path)
+
+
+def _in_id_order(docs: DataFrame) -> DataFrame:
+    """Sorted ranges of ids. ``orderBy`` would read all text once more to sample their borders."""
+    n_ranges = task_count(docs.sparkSession)
+    shares = constant([number / n_ranges for number in range(n_ranges)], "array<double>")
+    accuracy = max(10 * n_ranges, 10_000)
+    [borders] = docs.agg(F.percentile_approx("doc_id", shares, accuracy)).first()
+    first_ids = constant(borders or [], "array<bigint>")
+
+    def bisect(found: Column, step: Column) -> Column:
+        reaches = F.get(first_ids, found + step) <= F.col("doc_id")
+        return F.when(reaches, found + step).otherwise(found)
+
+    steps = F.lit([1 << bit for bit in reversed(range(n_ranges.bit_length()))])
+    ranges = docs.repartitionById(n_ranges, F.aggregate(steps, F.lit(0), bisect))
+    return ranges.sortWithinPartitions("doc_id")

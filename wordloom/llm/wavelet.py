@@ -86,16 +86,20 @@ class WaveletMatrix:
     def tokens(self) -> np.ndarray:
         """The whole sequence, by undoing the moves from the lowest plane up."""
         codes = np.zeros(self.n_tokens, np.min_scalar_type(len(self.alphabet)))
+        moved = np.empty_like(codes)
         for shift, plane in enumerate(reversed(self._planes)):
-            ones = np.unpackbits(plane.words.view(np.uint8), count=len(codes), bitorder="little")
             codes[plane.n_zeros :] |= 1 << shift
-            moved, codes, n_placed = codes, np.empty_like(codes), 0
-            for side in (~ones.view(bool), ones.view(bool)):
-                for part, mask in zip(_strides(codes), _strides(side)):
-                    places = np.flatnonzero(mask)
-                    part[places] = moved[n_placed : n_placed + len(places)]
-                    n_placed += len(places)
-        return np.concatenate([self.alphabet.take(part) for part in _strides(codes)])
+            moved, codes = codes, moved
+            sides, packed = np.split(moved, [plane.n_zeros]), plane.words.view(np.uint8)
+            for part in _strides(codes):
+                bits = np.unpackbits(packed, count=len(part), bitorder="little").view(bool)
+                packed = packed[_STRIDE // 8 :]
+                for bit, places in enumerate([np.flatnonzero(~bits), np.flatnonzero(bits)]):
+                    part[places], sides[bit] = np.split(sides[bit], [len(places)])
+        tokens = np.empty(self.n_tokens, self.alphabet.dtype)
+        for part, of_codes in zip(_strides(tokens), _strides(codes)):
+            part[:] = self.alphabet.take(of_codes)
+        return tokens
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The tokens at ``positions``."""
