@@ -17,11 +17,13 @@ def _items() -> Column:
     return F.when(F.col("line").contains("\t"), F.rtrim(second_field, F.lit(",")))
 
 
+def _check_line() -> Column:
+    return F.coalesce(is_number_list(_items()), F.lit(False))
+
+
 def _is_valid(lines: DataFrame) -> Column:
     """Whether ``line`` is valid. Lines read from files have that worked out already."""
-    if _VALIDITY in lines.columns:
-        return F.col(_VALIDITY)
-    return F.coalesce(is_number_list(_items()), F.lit(False))
+    return F.col(_VALIDITY) if _VALIDITY in lines.columns else _check_line()
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def read_embeddings(
     Invalid lines never replace a vector. With ``quarantine_path`` they are stored there with their
     file, line number and reason, and with ``strict`` the first of them raises ``ValueError``.
     """
-    lines = read_lines(spark, path, stage, line=F.col("line"), **{_VALIDITY: _is_valid()})
+    lines = read_lines(spark, path, stage, line=F.col("line"), **{_VALIDITY: _check_line()})
     if quarantine_path:
         replace_table(invalid_lines(lines), quarantine_path)
     if strict and (bad := invalid_lines(lines).orderBy("position").first()):
