@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wordloom.jobs.sql import with_terms
 from wordloom.operators.lexicon import Lexicon
 from wordloom.plans.joins import BROADCAST_LIMIT_SETTING
-from wordloom.sources.tables import SCHEMAS, small_table
+from wordloom.sources.tables import small_table
 
 
 def run_sql(data_dir: str, statement: str):
     """The Arrow result of a complete DuckDB statement over the tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return database.sql(statement).to_arrow_table()
 
 
