@@ -7,6 +7,7 @@ and each distinct chunk is encoded once. The ids are those of encoding every tex
 
 import os
 import string
+from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,13 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from wordloom.llm.batches import offsets_of, utf8_of
+from wordloom.llm.batches import Batches, by_bytes, offsets_of, utf8_of
 from wordloom.plans.joins import can_broadcast
 from wordloom.sources.storage import Location
 
-# The text that one call of ``Encoder.encode`` should get.
-BATCH_BYTES = 4 << 20
-
+_BATCH_BYTES = 4 << 20
 _MAX_REMEMBERED_BYTES = 64 << 20
 _CHUNKS_PER_CALL = 512
 # Marks that are no part of contractions or of the usual special tokens.
@@ -48,16 +47,19 @@ class SharedTokenizer:
         self._shared = spark.sparkContext.broadcast({"definition": text})
         self._with_spans = with_spans
 
-    def encoder(self) -> "Encoder":
-        """The Python worker's encoder.
+    def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, "Encoded"]]:
+        """A task's rows in slices, each with the tokens of its column ``text``.
 
-        A worker holds a broadcast value for as long as its tasks use it. Kept there, the encoder
-        and the chunks that it knows serve all tasks of a stage, and are released after it.
+        A Python worker holds a broadcast value for as long as its tasks use it. Kept there, the
+        encoder and the chunks that it knows serve all tasks of a stage.
         """
         of_worker = self._shared.value
         if "encoder" not in of_worker:
             of_worker["encoder"] = Encoder(of_worker["definition"], self._with_spans)
-        return of_worker["encoder"]
+        for batch in by_bytes(batches, "text", _BATCH_BYTES // (1 + self._with_spans)):
+            yield batch, of_worker["encoder"].encode(batch["text"])
+        # The worker may now idle beside a stage that needs the memory.
+        pa.default_memory_pool().release_unused()
 
 
 def id_strings(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

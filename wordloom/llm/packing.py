@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.batches import Batches, by_bytes, offsets_of, ranges
-from wordloom.llm.encoding import BATCH_BYTES, SharedTokenizer, id_strings
+from wordloom.llm.batches import Batches, offsets_of, ranges
+from wordloom.llm.encoding import SharedTokenizer, id_strings
 from wordloom.llm.patterns import Pattern, plan_patterns
 from wordloom.llm.rows import texts_by_id
 from wordloom.plans.lineage import store
@@ -33,9 +33,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer.encoder()
-        for batch in by_bytes(batches, "text", BATCH_BYTES):
-            ids, offsets = encoder.encode(batch["text"]).with_end_id(end_id)
+        for batch, encoded in tokenizer.encode(batches):
+            ids, offsets = encoded.with_end_id(end_id)
             n_pieces = -(-np.diff(offsets) // capacity)
             row, piece = np.repeat(np.arange(len(batch)), n_pieces), ranges(0, n_pieces)
             borders = np.append(offsets[row] + piece * capacity, len(ids))

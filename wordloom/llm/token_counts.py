@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.batches import Batches, by_bytes, offsets_of, ranges
-from wordloom.llm.encoding import BATCH_BYTES, Encoded, SharedTokenizer
+from wordloom.llm.batches import Batches, offsets_of, ranges
+from wordloom.llm.encoding import Encoded, SharedTokenizer
 from wordloom.llm.rows import as_text, texts_by_id
 
 # Which section gets a token that lies in several: that of its first character, that of its last,
@@ -62,9 +62,8 @@ def count_tokens(
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path, with_spans=True)
 
     def attribute(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer.encoder()
-        for batch in by_bytes(batches, "text", BATCH_BYTES // 2):
-            yield _attributed(batch, encoder.encode(batch["text"]), crossing)
+        for batch, encoded in tokenizer.encode(batches):
+            yield _attributed(batch, encoded, crossing)
 
     cleaned = F.transform(sections, lambda section: _section(section["name"], section["length"]))
     sectioned = docs.select("doc_id", "text", F.coalesce(cleaned, F.array()).alias("sections"))

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.vectors import constant
-from wordloom.llm.batches import Batches, by_bytes, offsets_of
-from wordloom.llm.encoding import BATCH_BYTES, SharedTokenizer, id_strings
+from wordloom.llm.batches import Batches, offsets_of
+from wordloom.llm.encoding import SharedTokenizer, id_strings
 from wordloom.llm.files import SharedFolder
 from wordloom.llm.rows import texts_by_id
 from wordloom.llm.wavelet import WaveletMatrix
@@ -165,9 +165,9 @@ def write_token_store(
         return pa.RecordBatch.from_pylist([entry])
 
     def write_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder, documents, n_tokens = tokenizer.encoder(), {}, 0
-        for batch in by_bytes(batches, "text", BATCH_BYTES):
-            ids, offsets = encoder.encode(batch["text"]).with_end_id(end_id)
+        documents, n_tokens = {}, 0
+        for batch, encoded in tokenizer.encode(batches):
+            ids, offsets = encoded.with_end_id(end_id)
             for doc_id, tokens in zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):
                 documents[doc_id] = tokens
                 n_tokens += len(tokens)
