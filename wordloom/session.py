@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -14,10 +16,17 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task's summed replicas then come back with its status, and not through the block store.
+    "spark.task.maxDirectResultSize": "8m",
 }
 
+# Short Python tasks finish sooner over Unix sockets. Their paths must be short, which the working
+# folders of cluster managers often are not, so only a single-machine session turns them on.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("wordloom").config(map=_SETTINGS | (settings or {}))
+    defaults = _SETTINGS | (_LOCAL_SETTINGS if (master or "").startswith("local") else {})
+    builder = SparkSession.builder.appName("wordloom").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
