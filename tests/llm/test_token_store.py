@@ -63,6 +63,15 @@ def test_odd_documents_come_back_in_order_from_many_shards(spark, like_a_cluster
     assert_same_rows(last_tokens, list(enumerate(stream))[-1500:])
 
 
+def test_a_larger_corpus_gets_more_tasks_of_even_size(spark, tmp_path):
+    doc_ids = [number**3 for number in range(30_000)]
+    docs, tokenizer = documents(spark, dict.fromkeys(doc_ids, "")), tokenizer_file(BYTE_TOKENIZER)
+    store = write_token_store(docs, str(tmp_path), tokenizer, 2, docs_per_task=1250)
+    sizes = [shard.n_docs for shard in store.manifest.collect()]
+    assert len(sizes) >= 24 and max(sizes) < 1.5 * 1250
+    assert dict(store.documents().select("start", "doc_id").collect()) == dict(enumerate(doc_ids))
+
+
 def test_no_documents(spark, tmp_path):
     docs = documents(spark, [])
     store = write_token_store(docs, str(tmp_path), tokenizer_file(BYTE_TOKENIZER), 2)

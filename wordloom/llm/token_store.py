@@ -9,6 +9,7 @@ A shard is one Zstandard frame of little-endian numbers: the header, the documen
 (64 bits each), the bit planes (64-bit words) and the alphabet (32 bits each).
 """
 
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -35,6 +36,10 @@ _HEADER = "<8sQQQ"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _SHARDS = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint"
 
+# Every task holds the borders of all ranges. So many ids for each make them even to some percent.
+_MAX_RANGES = 100_000
+_IDS_PER_BORDER = 256
+
 
 class Shard(NamedTuple):
     """Documents whose tokens lie at ``offsets[i:i + 2]`` of the matrix."""
@@ -137,14 +142,20 @@ class TokenStore:
 
 
 def write_token_store(
-    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = 1 << 23
+    docs: DataFrame,
+    path: str,
+    tokenizer_path: str,
+    end_id: int,
+    shard_tokens: int = 1 << 23,
+    docs_per_task: int = 50_000,
 ) -> TokenStore:
     """Encode ``docs``, append ``end_id`` to each, and store them in doc_id order at a new ``path``.
 
     A shard is closed at the first document that brings it to ``shard_tokens``, so a text of any
     length stays whole. A null or empty text is just the end id, equal texts are each stored, and no
     rows give an empty store. Null and repeated ids follow ``one_row_per_id``, so the order has no
-    ties. Other columns are ignored.
+    ties. Other columns are ignored. A task sorts and encodes about ``docs_per_task`` documents, or
+    fewer if cores would stand idle; that moves the borders of shards, but no id and no position.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_path)
@@ -178,19 +189,28 @@ def write_token_store(
             yield write_shard(documents)
 
     with scratch_tables(spark, "token-shards") as stage:
-        shards = stage(_in_id_order(texts_by_id(docs)).mapInArrow(write_shards, _SHARDS))
+        in_order = _in_id_order(texts_by_id(docs), docs_per_task)
+        shards = stage(in_order.mapInArrow(write_shards, _SHARDS))
         placed = number_rows(shards.orderBy("first_doc_id"), "shard", F.col("n_tokens"), "end").rows
         manifest = placed.withColumn("start", F.col("end") - F.col("n_tokens"))
         manifest.write.parquet(f"{path}/manifest")
     return TokenStore(spark, path)
 
 
-def _in_id_order(docs: DataFrame) -> DataFrame:
-    """Sorted ranges of ids. ``orderBy`` would read all text once more to sample their borders."""
-    n_ranges = task_count(docs.sparkSession)
+def _in_id_order(docs: DataFrame, docs_per_range: int) -> DataFrame:
+    """Sorted ranges of ids. ``orderBy`` would read all text once more to sample their borders.
+
+    One task merges the quantiles that become the borders, so only a bounded draw of ids enters
+    them. Every document falls into a range wherever the borders lie.
+    """
+    n_docs = docs.count()
+    n_by_size = min(math.ceil(n_docs / docs_per_range), _MAX_RANGES)
+    n_ranges = max(task_count(docs.sparkSession), n_by_size)
+    one_in = max(n_docs // (n_ranges * _IDS_PER_BORDER), 1)
+    drawn = docs.select("doc_id").where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
     shares = constant([number / n_ranges for number in range(n_ranges)], "array<double>")
     accuracy = max(10 * n_ranges, 10_000)
-    [borders] = docs.agg(F.percentile_approx("doc_id", shares, accuracy)).first()
+    [borders] = drawn.agg(F.percentile_approx("doc_id", shares, accuracy)).first()
     first_ids = constant(borders or [], "array<bigint>")
 
     def bisect(found: Column, step: Column) -> Column:
