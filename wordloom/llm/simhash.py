@@ -8,7 +8,7 @@ make the shuffle keys, longer ones prune within a bucket, and only then are all
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count, repeat
+from itertools import count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ BITS = 64
 HASH_SEED = 42
 # The second segment of a chain may differ in one bit, so all but one of its parts are equal.
 _PARTS_OF_SECOND_SEGMENT = 4
+# An unpacked hash takes 64 bytes, so the bits of a long text are counted in blocks.
+_HASHES_PER_BLOCK = 1 << 14
 
 
 def near_duplicate_groups(
@@ -69,10 +71,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     def fingerprint(text: bytes) -> bytes:
         words = text.lower().split()
-        columns = [words[step:] for step in range(min(shingle_words, len(words)))]
+        columns = [islice(words, step, None) for step in range(min(shingle_words, len(words)))]
         digests = map(xxhash.xxh64_intdigest, map(b" ".join, zip(*columns)), repeat(HASH_SEED))
-        bits = np.unpackbits(np.fromiter(digests, np.uint64).view(np.uint8)).reshape(-1, BITS)
-        return np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2).tobytes()
+        return _majority_bits(np.fromiter(digests, np.uint64))
 
     def sign(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
@@ -84,6 +85,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return texts_by_id(docs).mapInArrow(sign, "doc_id bigint, fingerprint bigint")
 
 
+def _majority_bits(hashes: np.ndarray) -> bytes:
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), _HASHES_PER_BLOCK):
+        bits = np.unpackbits(hashes[start : start + _HASHES_PER_BLOCK].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+    return np.packbits(votes > len(hashes) // 2).tobytes()
+
+
 class Ring:
     """The segments of a fingerprint, and the chains that begin at each."""
 
