@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tests.helpers import (
     session_settings,
 )
 from wordloom.jobs import examples, inputs, training
+from wordloom.jobs import windows as window_jobs
 from wordloom.jobs.sql import statement
 from wordloom.operators.daily_windows import DailyWindows
 from wordloom.operators.updates import EmbeddingTable
@@ -160,3 +162,18 @@ def test_shards_hold_every_example_once_in_a_repeatable_mixed_order(spark, small
         shard = sorted(folder.glob(f"worker_no={worker_no}/*.parquet"))
         stored = [n for path in shard for n in pq.read_table(path)["example_no"].to_pylist()]
         assert stored == [row.example_no for row in rows if row.worker_no == worker_no]
+
+
+def test_stored_windows_take_a_fraction_of_their_raw_size(spark, tmp_path):
+    chance, start = np.random.default_rng(0), datetime(2024, 1, 1)
+    vectors = chance.normal(size=(500, 50)).tolist()
+    tables = {
+        "embedding_lines": [(n, f"w{n}\t{','.join(map(str, v))}") for n, v in enumerate(vectors)],
+        "token_lines": [(0, pos, f"w{chance.integers(500)}", start) for pos in range(4000)],
+    }
+    for name, rows in tables.items():
+        small_table(spark, rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        stored = window_jobs.store_encoded_windows(spark, str(tmp_path), f"{tmp_path}/out")
+    n_bytes = sum(file.stat().st_size for file in (tmp_path / "out").rglob("*.parquet"))
+    assert stored.count() == 3991 and n_bytes < 3991 * 10 * 50 * 8 / 4
