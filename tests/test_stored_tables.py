@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
+    broadcast_limit,
     lexicon_of,
     rows_of,
     select,
@@ -177,3 +179,13 @@ def test_stored_windows_take_a_fraction_of_their_raw_size(spark, tmp_path):
         stored = window_jobs.store_encoded_windows(spark, str(tmp_path), f"{tmp_path}/out")
     n_bytes = sum(file.stat().st_size for file in (tmp_path / "out").rglob("*.parquet"))
     assert stored.count() == 3991 and n_bytes < 3991 * 10 * 50 * 8 / 4
+
+
+def test_days_do_not_each_broadcast_the_whole_lexicon(spark, tmp_path):
+    rows = [(0, pos, "w1", datetime(2025, 1, 1 + pos // 20)) for pos in range(40)]
+    lexicon = lexicon_of(spark, {f"w{number}": [1.0] for number in range(100)})
+    table = DailyWindows(spark, str(tmp_path))
+    with broadcast_limit(spark, 30_000), patch.object(F, "broadcast", wraps=F.broadcast) as sent:
+        table.catch_up(small_table(spark, rows, SCHEMAS["token_lines"]), lexicon)
+    assert [call.args[0].count() for call in sent.call_args_list] == [1, 1]
+    assert table.read().count() == 31

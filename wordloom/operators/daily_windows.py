@@ -59,7 +59,7 @@ class DailyWindows:
             # One pass sorts the backlog into days, so that each day reads only its own lines.
             parts, _ = concurrently(
                 self._spark,
-                window_parts(lexicon, self._shape, self._with_vectors).checkpointed,
+                window_parts(lexicon, self._shape, self._with_vectors).for_batches,
                 lambda: blocks.write.partitionBy("day").parquet(staging),
             )
             staged = self._spark.read.schema(blocks.schema).parquet(staging)
