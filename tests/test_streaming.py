@@ -3,18 +3,28 @@
 import re
 from collections import defaultdict
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.brute_force import mean_of, slow_model, slow_scores
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, select, session_settings
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    broadcast_limit,
+    lexicon_of,
+    rows_of,
+    select,
+    session_settings,
+)
 from wordloom.jobs import streams
 from wordloom.jobs.sql import statement
 from wordloom.operators.reports import counted_reports, round_status
 from wordloom.sources.tables import read_table, read_table_stream
 from wordloom.streaming.arrivals import thin_out
+from wordloom.streaming.corpus import WindowStream
 from wordloom.streaming.job import StreamJob
 
 
@@ -141,3 +151,15 @@ def test_state_keeps_only_the_tokens_that_still_wait_for_a_neighbour(spark, awkw
     assert waiting_after("with_a_gap.parquet", lines[:200] + lines[201:]) == [(4 * 9,)]
     assert waiting_after("all_again.parquet", lines) == [(2 * 9,)]
     assert job.result().count() == len(lines) - 9
+
+
+def test_a_batch_does_not_broadcast_the_whole_lexicon(spark, tmp_path):
+    inbox, rows = tmp_path / "inbox", [(0, pos, "w1", awkward.START) for pos in range(20)]
+    inbox.mkdir()
+    awkward.write_rows(inbox / "0.parquet", "token_lines", rows)
+    lexicon = lexicon_of(spark, {f"w{number}": [1.0] for number in range(100)})
+    with broadcast_limit(spark, 30_000), patch.object(F, "broadcast", wraps=F.broadcast) as sent:
+        job = WindowStream(spark, f"{tmp_path}/out", lexicon)
+        job.drain(read_table_stream(spark, str(inbox), "token_lines"))
+    assert [call.args[0].count() for call in sent.call_args_list] == [1]
+    assert job.result().count() == 11

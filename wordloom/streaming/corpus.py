@@ -44,7 +44,7 @@ class WindowStream(StreamJob):
     ):
         super().__init__(spark, output_dir)
         self._shape = shape
-        self._parts = window_parts(lexicon, shape, with_vectors).checkpointed()
+        self._parts = window_parts(lexicon, shape, with_vectors).for_batches()
         self._table = BatchTable(spark, f"{output_dir}/windows")
 
     def track(self, rows: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ class CoverageStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, lexicon: Lexicon):
         super().__init__(spark, output_dir)
-        self._keys = lexicon.lookup(known=F.lit(1)).checkpointed()
+        self._keys = lexicon.lookup(known=F.lit(1)).for_batches()
         self._table = _totals_table(spark, f"{output_dir}/hours", "written_on", "written_hour")
 
     def track(self, rows: DataFrame) -> DataFrame:
