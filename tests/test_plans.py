@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -170,3 +171,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("job", [windows.strided_windows])
+def test_a_larger_corpus_is_cut_in_more_tasks(spark, awkward_dir, monkeypatch, job):
+    expected, n_tasks = rows_of(job(spark, awkward_dir)), 2 * spark.sparkContext.defaultParallelism
+    n_bytes = Path(awkward_dir, "token_lines.parquet").stat().st_size
+    monkeypatch.setattr("wordloom.operators.blocks._STORED_BYTES_PER_TASK", n_bytes // n_tasks)
+    result = job(spark, awkward_dir)
+    assert result.rdd.getNumPartitions() >= n_tasks
+    assert_same_rows(result, expected)
