@@ -173,7 +173,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("job", [windows.strided_windows])
+@pytest.mark.parametrize("job", [windows.strided_windows, windows.refresh_windows])
 def test_a_larger_corpus_is_cut_in_more_tasks(spark, awkward_dir, monkeypatch, job):
     expected, n_tasks = rows_of(job(spark, awkward_dir)), 2 * spark.sparkContext.defaultParallelism
     n_bytes = Path(awkward_dir, "token_lines.parquet").stat().st_size
