@@ -4,10 +4,12 @@ A key's winning update is its valid one with the latest ``issued_at``, ties to t
 ``update_id``. That holds however the updates are ordered, grouped or repeated.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.positions import checksum_shares
+from wordloom.functions.positions import packed_shares, unpack_share
 from wordloom.operators.blocks import BLOCK_KEY, cut_windows, gather_blocks, with_blocks
 from wordloom.operators.lexicon import Lexicon
 from wordloom.operators.windows import sum_of_shares
@@ -111,25 +113,26 @@ def affected_windows(
             "token",
             new.alias("vector"),
             (~new.eqNullSafe(old)).alias("touched"),
-            F.when(old.isNotNull(), checksum_shares(old, shape)).alias("old"),
+            F.when(old.isNotNull(), packed_shares(old, shape)).alias("old"),
         )
     )
     blocked = _near_touched_keys(with_blocks(lines, shape.size), lexicon)
     found = {
         "touched": F.col("touched"),
         "old": F.col("old"),
-        "new": checksum_shares(F.col("vector"), shape),
+        "new": packed_shares(F.col("vector"), shape),
     }
     parts = lexicon.lookup(2 * shape.size, **found)
     known = parts.attach(blocked, arrange=gather_blocks).drop("token")
     windows = cut_windows(known, shape.size, shape.step).where(F.array_contains("touched", True))
     is_added = F.exists("old", F.isnull)
+    checksum = partial(sum_of_shares, size=shape.size, share_at=partial(unpack_share, shape=shape))
     return windows.select(
         "seq_id",
         "start_pos",
         F.when(is_added, "added").otherwise("changed").alias("change"),
-        F.when(~is_added, sum_of_shares(F.col("old"), shape.size)).alias("old_checksum"),
-        sum_of_shares(F.col("new"), shape.size).alias("new_checksum"),
+        F.when(~is_added, checksum(F.col("old"))).alias("old_checksum"),
+        checksum(F.col("new")).alias("new_checksum"),
     )
 
 
