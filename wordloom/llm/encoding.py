@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from wordloom.llm.batches import Batches, by_bytes, offsets_of, utf8_of
+from wordloom.llm.batches import Batches, by_bytes, offsets_of, release_memory, utf8_of
 from wordloom.plans.joins import can_broadcast
 from wordloom.sources.storage import Location
 
@@ -58,8 +58,7 @@ class SharedTokenizer:
             of_worker["encoder"] = Encoder(of_worker["definition"], self._with_spans)
         for batch in by_bytes(batches, "text", _BATCH_BYTES // (1 + self._with_spans)):
             yield batch, of_worker["encoder"].encode(batch["text"])
-        # The worker may now idle beside a stage that needs the memory.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def id_strings(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

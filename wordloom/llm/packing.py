@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.batches import Batches, offsets_of, ranges
+from wordloom.llm.batches import Batches, offsets_of, ranges, small_batches
 from wordloom.llm.encoding import SharedTokenizer, id_strings
 from wordloom.llm.patterns import Pattern, plan_patterns
 from wordloom.llm.rows import texts_by_id
@@ -58,7 +58,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     placed in ``(doc_id, piece)`` order, so the result does not depend on partitions. No rows give
     no rows. A length outside 1 to ``capacity`` is an error.
     """
-    pieces = store(pieces, "pieces")
+    with small_batches(pieces.sparkSession):
+        pieces = store(pieces, "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(pieces.groupBy(fitting).count().collect())
     if None in counts:

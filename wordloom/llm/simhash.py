@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.batches import Batches, by_bytes, whole_groups
+from wordloom.llm.batches import Batches, by_bytes, release_memory, small_batches, whole_groups
 from wordloom.llm.components import connected_components
 from wordloom.llm.groups import join_groups
 from wordloom.llm.rows import texts_by_id
@@ -46,7 +46,8 @@ def near_duplicate_groups(
     if not 0 <= max_distance <= 8 or max_bucket < 2**max_distance:
         raise ValueError("need 0 <= max_distance <= 8 and max_bucket >= 2 ** max_distance")
     ring = Ring(max_distance)
-    signed = store(fingerprints(docs, shingle_words), "fingerprints")
+    with small_batches(docs.sparkSession):
+        signed = store(fingerprints(docs, shingle_words), "fingerprints")
     with scratch_tables(docs.sparkSession, "simhash") as stage:
         smallest_id, size = F.min("doc_id").alias("node"), F.count("*").alias("size")
         classes = stage(signed.groupBy("fingerprint").agg(smallest_id, size))
@@ -81,6 +82,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "fingerprint": np.frombuffer(packed, np.int64)}
             )
+        release_memory()
 
     return texts_by_id(docs).mapInArrow(sign, "doc_id bigint, fingerprint bigint")
 

@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import document_tokens
-from wordloom.llm.batches import Batches, by_bytes, gram_hashes, offsets_of, run_starts
+from wordloom.llm.batches import (
+    Batches,
+    by_bytes,
+    gram_hashes,
+    offsets_of,
+    release_memory,
+    run_starts,
+    small_batches,
+)
 from wordloom.llm.groups import join_groups
 from wordloom.llm.rows import texts_by_id
 from wordloom.plans.lineage import scratch_tables, store
@@ -97,9 +105,12 @@ def _anchors_of_repeated_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame
     """The anchors whose seed is picked more than once, with how often as ``size``."""
 
     def pick(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (_anchors(batch, rule) for batch in by_bytes(batches, "text"))
+        for batch in by_bytes(batches, "text"):
+            yield _anchors(batch, rule)
+        release_memory()
 
-    with scratch_tables(texts.sparkSession, "minimisers") as stage:
+    spark = texts.sparkSession
+    with scratch_tables(spark, "minimisers") as stage, small_batches(spark):
         anchors = stage(texts.select("doc_id", "text").mapInArrow(pick, _ANCHORS))
         seeds = stage(anchors.groupBy("seed").agg(F.count("*").alias("size")).where("size > 1"))
         return store(join_groups(anchors, seeds, "seed").where("size > 1"), "repeated-seeds")
@@ -173,6 +184,7 @@ def _repeats_among(suffixes: DataFrame, rule: PassageRule) -> DataFrame:
     def compare(blocks: Batches) -> Iterator[pa.RecordBatch]:
         for block in by_bytes(blocks, "suffix"):
             yield from _verdicts(block, rule)
+        release_memory()
 
     salt = F.when(F.col("size") > rule.max_run, F.xxhash64("doc_id", "position"))
     suffix_array = suffixes.repartition("seed", salt).sortWithinPartitions("seed", "suffix")
