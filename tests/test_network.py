@@ -1,5 +1,7 @@
 """The network's arithmetic on one batch."""
 
+import tracemalloc
+
 import numpy as np
 
 from wordloom.model.network import Layout, Network
@@ -18,3 +20,23 @@ def test_a_step_runs_over_one_unbroken_block_per_gate():
     drive = network.drive(inputs)
     assert drive.shape == (4, 6, 5) and drive.flags.c_contiguous
     np.testing.assert_allclose(network.step(drive, h, c), [emit * np.tanh(next_c), next_c])
+
+
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_gradients_reuse_their_working_memory_and_still_add_up():
+    layout, chance = Layout(dim=50, hidden=100, n_classes=200), np.random.default_rng(0)
+    network = Network(layout, chance.normal(0, 0.1, layout.n_params() + 3))
+    inputs, labels = chance.normal(size=(10, 64, 50)), chance.integers(-50, 200, (10, 64)).clip(-1)
+    whole, *_ = network.gradient(inputs, labels)
+    assert peak_bytes(lambda: network.gradient(inputs, labels)) < 2 << 20
+    parts = [network.gradient(inputs[:, at], labels[:, at])[0] for at in np.s_[:1, 1:23, 23:]]
+    np.testing.assert_allclose(sum(parts), whole, rtol=0, atol=1e-12)
+    assert not whole[-3:].any()
