@@ -49,6 +49,17 @@ def test_all_tasks_get_every_sum_from_two_files_each(tmp_path, length):
     assert len(list(tmp_path.iterdir())) == 6
 
 
+def test_a_task_does_not_read_its_own_files_back(tmp_path, monkeypatch):
+    publish = Exchange._publish
+
+    def publish_and_empty(self, step: str, values: np.ndarray) -> None:
+        publish(self, step, values)
+        (tmp_path / f"{step}-0-0").write_bytes(b"")
+
+    monkeypatch.setattr(Exchange, "_publish", publish_and_empty)
+    assert Exchange(tmp_path, 0, 1).sum(np.arange(3.0)).tolist() == [0, 1, 2]
+
+
 def test_an_exchange_needs_cores_consent_and_a_mounted_folder(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     assert can_exchange(spark, cores) and not can_exchange(spark, cores + 1)
