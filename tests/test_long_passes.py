@@ -5,11 +5,12 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, session_settings
 from wordloom import Schedule
 from wordloom.jobs import inputs
-from wordloom.model import averaging
+from wordloom.model import averaging, training
 from wordloom.model.training import train_model, train_resumably, training_examples
 from wordloom.plans import exchange
 from wordloom.plans.exchange import EXCHANGE_SETTING, Exchange, can_exchange
@@ -109,3 +110,18 @@ def test_a_long_pass_takes_local_steps(setup, monkeypatch):
     expected = train_model(*setup, schedule, epoch=1)
     make_passes_long(monkeypatch)
     assert_same_training(train_model(*setup, schedule, epoch=1), expected)
+
+
+def test_spare_cores_measure_a_model_while_the_next_is_trained(setup, monkeypatch):
+    def run(n_spare: int) -> tuple[list, int]:
+        monkeypatch.setattr(training, "spare_slots", lambda *_: n_spare)
+        scoring.reset_mock()
+        epochs = training.train_epochs(*setup, schedule, F.col("seq_id") % 2 == 0, n_epochs=2)
+        figures = [value for epoch in epochs for value in epoch.train + epoch.valid]
+        return figures, scoring.call_count
+
+    schedule, scoring = Schedule(local_steps=64, n_workers=2), Mock(wraps=training.score_windows)
+    monkeypatch.setattr(training, "score_windows", scoring)
+    expected, n_passes = run(n_spare=0)
+    assert n_passes == 1
+    assert run(n_spare=1) == (pytest.approx(expected, rel=1e-12), 3)

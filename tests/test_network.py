@@ -4,7 +4,7 @@ import tracemalloc
 
 import numpy as np
 
-from wordloom.model.network import Layout, Network
+from wordloom.model.network import Layout, Network, adam_step
 
 
 def test_a_step_runs_over_one_unbroken_block_per_gate():
@@ -40,3 +40,11 @@ def test_gradients_reuse_their_working_memory_and_still_add_up():
     parts = [network.gradient(inputs[:, at], labels[:, at])[0] for at in np.s_[:1, 1:23, 23:]]
     np.testing.assert_allclose(sum(parts), whole, rtol=0, atol=1e-12)
     assert not whole[-3:].any()
+
+
+def test_adam_steps_a_replica_where_it_lies():
+    weights, m, v, gradient, rate = np.random.default_rng(0).random((5, 100_000))
+    state = np.stack([weights, m, v])
+    m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
+    assert peak_bytes(lambda: adam_step(state, gradient, rate, out=state)) < gradient.nbytes
+    np.testing.assert_allclose(state, [weights - rate * m / (np.sqrt(v) + 1e-8), m, v], atol=1e-12)
