@@ -1,6 +1,7 @@
 """A long pass takes a job per stage, and gives the model that a job per round gives."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from unittest.mock import Mock
 
 import numpy as np
@@ -125,3 +126,16 @@ def test_spare_cores_measure_a_model_while_the_next_is_trained(setup, monkeypatc
     expected, n_passes = run(n_spare=0)
     assert n_passes == 1
     assert run(n_spare=1) == (pytest.approx(expected, rel=1e-12), 3)
+
+
+@pytest.mark.parametrize("skip_unscored", [False, True])
+def test_lanes_of_single_steps_build_no_whole_replicas(setup, monkeypatch, skip_unscored):
+    # Three lanes, the last with one worker, and cells that are absent or at different steps.
+    model, examples, feed = setup
+    model = replace(model, steps=np.arange(len(model.steps)) % 5 - 1)
+    few = examples.orderBy("seq_id", "start_pos").limit(2 * 160 + 70)
+    schedule = Schedule(n_workers=5, skip_unscored=skip_unscored)
+    expected = train_model(model, few, feed, schedule)
+    make_passes_long(monkeypatch)
+    monkeypatch.setattr(averaging, "_train_lane", None)
+    assert_same_training(train_model(model, few, feed, schedule), expected)
