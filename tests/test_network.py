@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 
 from wordloom.model.network import Layout, Network, adam_step
+from wordloom.model.scoring import hidden_states
 
 
 def test_a_step_runs_over_one_unbroken_block_per_gate():
@@ -48,3 +49,20 @@ def test_adam_steps_a_replica_where_it_lies():
     m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
     assert peak_bytes(lambda: adam_step(state, gradient, rate, out=state)) < gradient.nbytes
     np.testing.assert_allclose(state, [weights - rate * m / (np.sqrt(v) + 1e-8), m, v], atol=1e-12)
+
+
+def test_examples_of_distinct_tokens_run_like_single_steps_in_little_memory():
+    layout, chance = Layout(dim=50, hidden=100, n_classes=2), np.random.default_rng(0)
+    network = Network(layout, chance.normal(0, 0.1, layout.n_params()))
+    vectors, encodings = chance.normal(size=(3000, 50)), chance.normal(size=(10, 50))
+    rows, states = np.arange(3000).reshape(10, -1), np.empty((10, 300, 100))
+
+    def run() -> None:
+        for chunk, outputs in hidden_states(network, vectors, rows, encodings):
+            states[:, chunk] = outputs
+
+    assert peak_bytes(run) < 4 << 20
+    h, c = None, 0.0
+    for slot, encoding in enumerate(encodings):
+        h, c = network.step(network.drive(vectors[rows[slot]] + encoding), h, c)
+        np.testing.assert_allclose(states[slot], h, rtol=0, atol=1e-13)
